@@ -40,26 +40,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     written below it so lineage stays short and lost executors only cost a
     re-read.  The folder must be set by the deployment.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediates")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as checkpoint folder only when the session names none."""
+    sc = spark.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one materialised table."""
     return f"{checkpoint_root(spark)}/sluice-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    sc = spark.sparkContext
+    return bool(sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
+
+
+def materialize(df: DataFrame, name: str, small: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     This cuts lineage (a recomputation restarts from the written table) and
-    gives the optimizer exact statistics for join planning.
+    gives the optimizer exact statistics for join planning.  A ``small``
+    result (an aggregate such as a registry) is cached instead when the
+    session names no checkpoint folder.
     """
     spark = df.sparkSession
+    if small and not has_checkpoint_root(spark):
+        return df.cache()
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from sluice.session import build_session
+from sluice.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +25,7 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
