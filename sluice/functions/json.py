@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A JSON string literal, possessive so long values cannot backtrack.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
@@ -36,12 +37,12 @@ BARE_NUMBER = (
 NUMBER_MARK = "\ue000"
 MARKED_NUMBER = '"' + NUMBER_MARK + r'(-?[0-9][0-9.eE+-]*+)"'
 
+# A struct without fields: the parser checks a value's syntax and skips it.
+SKIPPED = T.StructType([])
+
 # Parser options that make from_json refuse what JSON does not allow.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-JSON_BLANK = r"^[ \t\r\n]+|[ \t\r\n]+$"
-
-
 def quote_bare_numbers(text: Column, mark: bool = True) -> Column:
     """Turn every bare JSON number into a string holding its written text.
 
@@ -68,25 +69,16 @@ def is_single_object(text: Column) -> Column:
     """True when ``text`` is one JSON object with nothing but blanks around it.
 
     Meant for lines that ``from_json`` already accepted as an object, which
-    proves the first object is well formed; this adds the check that nothing
-    follows it.  Strings are collapsed first, so only structure is left; the
-    line must end with ``}`` and its brackets must close for the first time
-    at the very end.
+    proves the first object is well formed; the parser ignores whatever
+    follows it.  Trailing text is caught by parsing the line twice more,
+    wrapped as the only element of an array and as the only value of an
+    object: after the first object the array parser stops only at ``]`` and
+    the object parser only at ``}``, so no trailing text passes both checks.
+    Parsing into a struct without fields only checks syntax and is cheap.
     """
-    shape = F.regexp_replace(F.regexp_replace(text, STRING_LITERAL, '""'), JSON_BLANK, "")
-    brackets = F.regexp_replace(shape, r"[^\[\]{}]", "")
-    depth_walk = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closes")),
-        lambda acc, ch: F.struct(
-            (acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("depth"),
-            (acc["closes"] + F.when((acc["depth"] == 1) & ch.isin("}", "]"), 1).otherwise(0)).alias("closes"),
-        ),
-    )
-    closes_once = F.when(brackets.isin("{}", "{{}}"), F.lit(True)).otherwise(
-        (depth_walk["closes"] == 1) & (depth_walk["depth"] == 0)
-    )
-    return shape.endswith("}") & closes_once
+    as_element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(SKIPPED), STRICT)
+    as_member = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), T.MapType(T.StringType(), SKIPPED), STRICT)
+    return F.coalesce((F.size(as_element) == 1) & (F.size(as_member) == 1), F.lit(False))
 
 
 def last_wins(m: Column) -> Column:

@@ -10,36 +10,36 @@ from sluice.functions.keys import is_valid_key
 from sluice.functions.time import window_start
 from sluice.operators import evolve as E
 from sluice.operators import parse as P
+from sluice.plans.silver import messages, records
 from sluice.session import materialize
-from sluice.sources.tables import ad_logs, schema_state
+from sluice.sources.tables import schema_state
 
 OUTCOME_LANDED = "landed"
 OUTCOME_REJECTED = "rejected"
 
 
-def learned_registry(raw: DataFrame) -> DataFrame:
+def learned_registry(recs: DataFrame) -> DataFrame:
     """Registry learned over all readable messages, written once and re-read.
 
     Writing it cuts the lineage back to the raw scan and gives the size
     check of the later broadcast an exact, cheap row count.
     """
-    return materialize(E.learn_registry(P.flattened_records(raw)).select(*E.REGISTRY_COLUMNS), "registry", small=True)
+    return materialize(E.learn_registry(recs).select(*E.REGISTRY_COLUMNS), "registry", small=True)
 
 
-def aligned_records(raw: DataFrame, registry: DataFrame) -> DataFrame:
-    """Distinct readable messages aligned to their type's schema as of their batch."""
-    recs = P.records(raw)
+def aligned_records(recs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Readable messages aligned to their type's schema as of their batch."""
     return E.drop_type_field(E.align(E.join_learned_schema(recs, registry)))
 
 
 def observed_keys(spark: SparkSession, root: str) -> DataFrame:
     """Distinct field names per event type and micro-batch."""
-    return E.observed_keys(P.records(ad_logs(spark, root)))
+    return E.observed_keys(records(spark, root))
 
 
 def valid_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every observed field name, whether it may become a learned column."""
-    recs = P.records(ad_logs(spark, root))
+    recs = records(spark, root)
     keys = recs.select(F.explode(F.map_keys("fields")).alias("field_key"))
     return keys.groupBy("field_key").agg(F.count(F.lit(1)).alias("records")).select(
         "field_key", is_valid_key(F.col("field_key")).alias("valid"), "records"
@@ -48,33 +48,31 @@ def valid_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def new_keys(spark: SparkSession, root: str) -> DataFrame:
     """Valid keys per type that the stored registry lacks, at the batch they first occur."""
-    raw = ad_logs(spark, root)
-    added = E.new_columns(P.flattened_records(raw), schema_state(spark, root))
+    added = E.new_columns(records(spark, root), schema_state(spark, root))
     return added.select("event_type", F.col("first_batch").alias("batch_id"), F.col("column_name").alias("field_key"))
 
 
 def order_new_columns(spark: SparkSession, root: str) -> DataFrame:
     """Learned columns from an empty start with their rank within the first batch."""
-    reg = E.learn_registry(P.flattened_records(ad_logs(spark, root)))
+    reg = E.learn_registry(records(spark, root))
     return reg.select("event_type", "column_name", "first_batch", "rank_in_batch", "position")
 
 
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     """The learned schema registry from an empty start."""
-    reg = E.learn_registry(P.flattened_records(ad_logs(spark, root)))
+    reg = E.learn_registry(records(spark, root))
     return reg.select("event_type", P.evolving_label(F.col("event_type")).alias("label"), "column_name", "first_batch", "position")
 
 
 def resume_evolving(spark: SparkSession, root: str) -> DataFrame:
     """The registry after continuing the stored state over the logs."""
-    raw = ad_logs(spark, root)
-    reg = E.resume_registry(P.flattened_records(raw), schema_state(spark, root))
+    reg = E.resume_registry(records(spark, root), schema_state(spark, root))
     return reg.select("event_type", "column_name", "position", "first_batch")
 
 
 def schema_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change lines for every (batch, type) whose schema grew."""
-    reg = E.learn_registry(P.flattened_records(ad_logs(spark, root)))
+    reg = E.learn_registry(records(spark, root))
     return E.schema_changes(reg)
 
 
@@ -85,42 +83,40 @@ def change_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_at_batch(spark: SparkSession, root: str, batch: int = 24000) -> DataFrame:
     """Each type's schema as it stood after ``batch``."""
-    reg = E.learn_registry(P.flattened_records(ad_logs(spark, root)))
+    reg = E.learn_registry(records(spark, root))
     return E.registry_at_batch(reg, batch)
 
 
 def join_learned_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct readable message with its type's columns as of its batch."""
-    raw = ad_logs(spark, root)
-    joined = E.join_learned_schema(P.records(raw), learned_registry(raw))
+    recs = records(spark, root)
+    joined = E.join_learned_schema(recs, learned_registry(recs))
     return joined.select(*MESSAGE_KEY, "event_type", "batch_id", "columns")
 
 
 def align_to_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct readable message projected onto its learned columns."""
-    raw = ad_logs(spark, root)
-    out = aligned_records(raw, learned_registry(raw))
+    recs = records(spark, root)
+    out = aligned_records(recs, learned_registry(recs))
     return out.select(*MESSAGE_KEY, P.evolving_label(F.col("event_type")).alias("label"), "columns", "cells")
 
 
 def drop_type_field(spark: SparkSession, root: str) -> DataFrame:
     """File columns and rows without the type key, and the published message."""
-    raw = ad_logs(spark, root)
-    out = aligned_records(raw, learned_registry(raw))
+    recs = records(spark, root)
+    out = aligned_records(recs, learned_registry(recs))
     return out.select(*MESSAGE_KEY, "file_columns", "file_cells", "row_text", "message")
 
 
 def format_messages(spark: SparkSession, root: str) -> DataFrame:
     """Published message text of every aligned record."""
-    raw = ad_logs(spark, root)
-    out = aligned_records(raw, learned_registry(raw))
+    recs = records(spark, root)
+    out = aligned_records(recs, learned_registry(recs))
     return out.select(*MESSAGE_KEY, "message", F.size("columns").alias("n_pairs"))
 
 
-def evolving_outcomes(raw: DataFrame, registry: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Every distinct message: rejected with a reason, or aligned and rendered."""
-    parsed = P.distinct_messages(P.flatten_args(P.parse_logs(raw)))
-    parsed = parsed.withColumn("event_type", P.event_type(F.col("fields")))
+def evolving_outcomes(parsed: DataFrame, registry: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Every distinct parsed message: rejected with a reason, or aligned and rendered."""
     out = E.drop_type_field(E.align(E.join_learned_schema(parsed, registry)))
     ok = F.col("reason").isNull()
     return (
@@ -134,26 +130,24 @@ def evolving_outcomes(raw: DataFrame, registry: DataFrame, seconds: int = WINDOW
 
 def clean_evolving(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every distinct message under the evolving cleaner."""
-    raw = ad_logs(spark, root)
-    out = evolving_outcomes(raw, learned_registry(raw))
+    parsed = messages(spark, root)
+    out = evolving_outcomes(parsed, learned_registry(records(spark, root)))
     return out.select(*MESSAGE_KEY, "outcome", "reason", "label", "batch_id", "window_start", "row_text", "message")
 
 
-def landed_lines(raw: DataFrame, registry: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+def landed_lines(parsed: DataFrame, registry: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Distinct landed lines per label and window, with how many messages wrote each."""
-    out = evolving_outcomes(raw, registry, seconds).where(F.col("outcome") == OUTCOME_LANDED)
+    out = evolving_outcomes(parsed, registry, seconds).where(F.col("outcome") == OUTCOME_LANDED)
     return out.groupBy("label", "window_start", F.col("row_text").alias("line")).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def land_by_type(spark: SparkSession, root: str) -> DataFrame:
     """The evolving cleaner's landed text lines per label and landing window."""
-    raw = ad_logs(spark, root)
-    return landed_lines(raw, learned_registry(raw))
+    return landed_lines(messages(spark, root), learned_registry(records(spark, root)))
 
 
 def read_landed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines read back into named fields with the final registry."""
-    raw = ad_logs(spark, root)
-    registry = learned_registry(raw)
-    lines = landed_lines(raw, registry).select("label", "window_start", "line")
+    registry = learned_registry(records(spark, root))
+    lines = landed_lines(messages(spark, root), registry).select("label", "window_start", "line")
     return E.split_landed_line(lines, registry, sep=EVOLVING_SEPARATOR)

@@ -11,28 +11,26 @@ from sluice.functions.text import csv_line, join_cells
 from sluice.functions.time import ctime_millis, window_start
 from sluice.operators import conform as C
 from sluice.operators import parse as P
-from sluice.sources.tables import ad_logs, event_schemas
+from sluice.plans.silver import messages, records
+from sluice.sources.tables import event_schemas
 
 OUTCOME_LANDED = "landed"
 OUTCOME_QUARANTINED = "quarantined"
 OUTCOME_REJECTED = "rejected"
 
 
-def checked_records(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct readable messages with their schema and conformance columns."""
-    recs = P.records(raw)
+def checked_records(recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Readable messages with their schema and conformance columns."""
     return C.conform(C.lookup_schema(recs, catalog))
 
 
-def fixed_outcomes(raw: DataFrame, catalog: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Every distinct message with its outcome under the declared catalog.
+def fixed_outcomes(parsed: DataFrame, catalog: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Every distinct parsed message with its outcome under the declared catalog.
 
-    One pass: parse, deduplicate by message, look the schema up by broadcast
-    and derive the landed row, the published message and the drift.
-    Rejected messages keep their reason and get no label, row or message.
+    One pass over the parsed messages: look the schema up by broadcast and
+    derive the landed row, the published message and the drift.  Rejected
+    messages keep their reason and get no label, row or message.
     """
-    parsed = P.distinct_messages(P.flatten_args(P.parse_logs(raw)))
-    parsed = parsed.withColumn("event_type", P.event_type(F.col("fields")))
     checked = C.with_fixed_rows(C.conform(C.lookup_schema(parsed, catalog)))
     ok = F.col("reason").isNull()
     outcome = (
@@ -52,27 +50,31 @@ def fixed_outcomes(raw: DataFrame, catalog: DataFrame, seconds: int = WINDOW_SEC
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return ad_logs(spark, root), event_schemas(spark, root)
+    return records(spark, root), event_schemas(spark, root)
+
+
+def _outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return fixed_outcomes(messages(spark, root), event_schemas(spark, root))
 
 
 def lookup_schema(spark: SparkSession, root: str) -> DataFrame:
     """Declared schema of every distinct readable message."""
-    raw, catalog = _inputs(spark, root)
-    return C.lookup_schema(P.records(raw), catalog).select(*MESSAGE_KEY, "schema_name", "known", "declared")
+    recs, catalog = _inputs(spark, root)
+    return C.lookup_schema(recs, catalog).select(*MESSAGE_KEY, "schema_name", "known", "declared")
 
 
 def extra_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per message, the keys beyond its declared schema (its drift)."""
-    raw, catalog = _inputs(spark, root)
-    return checked_records(raw, catalog).select(
+    recs, catalog = _inputs(spark, root)
+    return checked_records(recs, catalog).select(
         *MESSAGE_KEY, "schema_name", "extra", F.size("extra").alias("n_extra")
     )
 
 
 def pad_missing(spark: SparkSession, root: str) -> DataFrame:
     """Per message, the record completed with 'null' for lacking declared fields."""
-    raw, catalog = _inputs(spark, root)
-    recs = C.lookup_schema(P.records(raw), catalog)
+    recs, catalog = _inputs(spark, root)
+    recs = C.lookup_schema(recs, catalog)
     return recs.select(
         *MESSAGE_KEY,
         C.pad(F.col("fields"), F.col("declared")).alias("padded"),
@@ -82,29 +84,29 @@ def pad_missing(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_empty(spark: SparkSession, root: str) -> DataFrame:
     """Per message, the padded record with '' replaced by 'null'."""
-    raw, catalog = _inputs(spark, root)
-    return checked_records(raw, catalog).select(
+    recs, catalog = _inputs(spark, root)
+    return checked_records(recs, catalog).select(
         *MESSAGE_KEY, F.col("normalized").alias("fields"), C.count_empty(F.col("padded")).alias("n_replaced")
     )
 
 
 def split_conforming(spark: SparkSession, root: str) -> DataFrame:
     """Per message, whether it lands (no drift, known type) or is quarantined."""
-    raw, catalog = _inputs(spark, root)
-    return checked_records(raw, catalog).select(*MESSAGE_KEY, "schema_name", "conforming", "side")
+    recs, catalog = _inputs(spark, root)
+    return checked_records(recs, catalog).select(*MESSAGE_KEY, "schema_name", "conforming", "side")
 
 
 def order_fields(spark: SparkSession, root: str) -> DataFrame:
     """Conforming records as positional rows, fields sorted by name."""
-    raw, catalog = _inputs(spark, root)
-    rows = C.with_fixed_rows(checked_records(raw, catalog)).where("conforming")
+    recs, catalog = _inputs(spark, root)
+    rows = C.with_fixed_rows(checked_records(recs, catalog)).where("conforming")
     return rows.select(*MESSAGE_KEY, F.col("event_type").alias("label"), "cells", "row_text")
 
 
 def format_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows as quoted CSV next to the plain comma-joined text."""
-    raw, catalog = _inputs(spark, root)
-    rows = C.with_fixed_rows(checked_records(raw, catalog)).where("conforming")
+    recs, catalog = _inputs(spark, root)
+    rows = C.with_fixed_rows(checked_records(recs, catalog)).where("conforming")
     return rows.select(*MESSAGE_KEY, csv_line(F.col("cells")).alias("csv_line"), join_cells(F.col("cells"), FIXED_SEPARATOR).alias("plain_line"))
 
 
@@ -118,15 +120,15 @@ def schema_fields(catalog: DataFrame, schema_name: str) -> list[str]:
 
 def typed_table(spark: SparkSession, root: str, schema_name: str = "App.Show") -> DataFrame:
     """Conforming records of one declared type as a table of named string columns."""
-    raw, catalog = _inputs(spark, root)
+    recs, catalog = _inputs(spark, root)
     fields = schema_fields(catalog, schema_name)
-    conforming = checked_records(raw, catalog).where(F.col("conforming") & (F.col("schema_name") == schema_name))
+    conforming = checked_records(recs, catalog).where(F.col("conforming") & (F.col("schema_name") == schema_name))
     return C.typed_table(conforming, fields, MESSAGE_KEY)
 
 
-def typed_long(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+def typed_long(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Conforming records in long form: one row per message and declared field."""
-    conforming = checked_records(raw, catalog).where("conforming")
+    conforming = checked_records(recs, catalog).where("conforming")
     return conforming.select(
         "schema_name", *MESSAGE_KEY, F.posexplode("declared").alias("field_pos", "field_name"), "normalized"
     ).select("schema_name", *MESSAGE_KEY, "field_pos", "field_name", F.element_at("normalized", F.col("field_name")).alias("value"))
@@ -134,14 +136,14 @@ def typed_long(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def export_typed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every declared schema except the fallback, in long form."""
-    raw, catalog = _inputs(spark, root)
-    return typed_long(raw, catalog).select("schema_name", *MESSAGE_KEY, "field_name", "value")
+    recs, catalog = _inputs(spark, root)
+    return typed_long(recs, catalog).select("schema_name", *MESSAGE_KEY, "field_name", "value")
 
 
 def route_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Conforming records per catalog route, with empty routes as zero."""
-    raw, catalog = _inputs(spark, root)
-    counts = checked_records(raw, catalog).where("conforming").groupBy("schema_name").agg(F.count(F.lit(1)).alias("records"))
+    recs, catalog = _inputs(spark, root)
+    counts = checked_records(recs, catalog).where("conforming").groupBy("schema_name").agg(F.count(F.lit(1)).alias("records"))
     routes = catalog.where(F.col("match_rule") != C.RULE_OTHERWISE).select(
         "schema_name", P.fixed_label(F.col("event_type")).alias("label")
     )
@@ -152,16 +154,14 @@ def route_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_fixed(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every distinct message under the fixed cleaner."""
-    raw, catalog = _inputs(spark, root)
-    return fixed_outcomes(raw, catalog).select(
+    return _outcomes(spark, root).select(
         *MESSAGE_KEY, "outcome", "reason", "label", "window_start", "extra", "row_text", "message"
     )
 
 
 def kafka_messages(spark: SparkSession, root: str, out_topic: str = "adlog-clean") -> DataFrame:
     """What the fixed cleaner publishes: one unkeyed message per readable record."""
-    raw, catalog = _inputs(spark, root)
-    out = fixed_outcomes(raw, catalog).where(F.col("outcome") != OUTCOME_REJECTED)
+    out = _outcomes(spark, root).where(F.col("outcome") != OUTCOME_REJECTED)
     return out.select(
         F.col("topic").alias("source_topic"),
         F.col("kafka_partition").alias("source_partition"),
@@ -174,8 +174,7 @@ def kafka_messages(spark: SparkSession, root: str, out_topic: str = "adlog-clean
 
 def preview(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """The first ``n`` published messages of each micro-batch."""
-    raw, catalog = _inputs(spark, root)
-    out = fixed_outcomes(raw, catalog).where(F.col("outcome") != OUTCOME_REJECTED)
+    out = _outcomes(spark, root).where(F.col("outcome") != OUTCOME_REJECTED)
     order = Window.partitionBy("batch_id").orderBy("arrival_ts", "topic", "kafka_partition", "kafka_offset")
     return (
         out.select("batch_id", *MESSAGE_KEY, "arrival_ts", "message")
@@ -185,9 +184,9 @@ def preview(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     )
 
 
-def quarantined(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+def quarantined(outcomes: DataFrame) -> DataFrame:
     """Quarantined records with their drift, as the quarantine sink writes them."""
-    out = fixed_outcomes(raw, catalog).where(F.col("outcome") == OUTCOME_QUARANTINED)
+    out = outcomes.where(F.col("outcome") == OUTCOME_QUARANTINED)
     return out.select(
         *MESSAGE_KEY,
         "window_start",
@@ -198,14 +197,12 @@ def quarantined(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
-    raw, catalog = _inputs(spark, root)
-    return quarantined(raw, catalog)
+    return quarantined(_outcomes(spark, root))
 
 
 def conformance_summary(spark: SparkSession, root: str) -> DataFrame:
     """Landed, quarantined and rejected counts per landing window and label."""
-    raw, catalog = _inputs(spark, root)
-    out = fixed_outcomes(raw, catalog)
+    out = _outcomes(spark, root)
 
     def count(o: str):
         return F.count(F.when(F.col("outcome") == o, 1)).alias(o)
@@ -218,14 +215,12 @@ def conformance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per micro-batch and outcome, each Kafka record counted once."""
-    raw, catalog = _inputs(spark, root)
-    return fixed_outcomes(raw, catalog).groupBy("batch_id", "outcome").agg(F.count(F.lit(1)).alias("messages"))
+    return _outcomes(spark, root).groupBy("batch_id", "outcome").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def latest_event_date(spark: SparkSession, root: str) -> DataFrame:
     """Date each landed window by the latest client time of its records."""
-    raw, catalog = _inputs(spark, root)
-    out = fixed_outcomes(raw, catalog).where(F.col("outcome") == OUTCOME_LANDED)
+    out = _outcomes(spark, root).where(F.col("outcome") == OUTCOME_LANDED)
     millis = ctime_millis(F.element_at("fields", F.lit("ctime")))
     agg = out.groupBy("label", "window_start").agg(F.max(millis).alias("_max_ms"))
     return agg.select(
