@@ -55,7 +55,7 @@ def rank_columns(first: DataFrame, offset: DataFrame | None = None) -> DataFrame
     )
     if offset is not None:
         ranked = ranked.join(offset, ranked["event_type"].eqNullSafe(offset["_base_type"]), "left").withColumn(
-            "position", F.col("position") + F.coalesce(F.col("_base"), F.lit(0))
+            "position", (F.col("position") + F.coalesce(F.col("_base"), F.lit(0))).cast("int")
         ).drop("_base_type", "_base")
     return ranked
 
