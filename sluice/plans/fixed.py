@@ -229,3 +229,27 @@ def latest_event_date(spark: SparkSession, root: str) -> DataFrame:
         F.timestamp_millis("_max_ms").alias("max_ctime"),
         F.to_date(F.timestamp_millis("_max_ms")).alias("event_date"),
     )
+
+
+def reprocess_quarantined(parsed: DataFrame, catalog: DataFrame, updated: DataFrame) -> DataFrame:
+    """Re-check the records quarantined under ``catalog`` against ``updated``.
+
+    Records that landed under the original catalog are not touched.  A
+    quarantined record now conforming gets status 'landed' and its row under
+    the updated schema; the rest stay quarantined with their remaining drift.
+    """
+    before = fixed_outcomes(parsed, catalog).where(F.col("outcome") == OUTCOME_QUARANTINED)
+    again = C.with_fixed_rows(C.conform(C.lookup_schema(before.select(*parsed.columns), updated)))
+    status = F.when(F.col("conforming"), F.lit("landed")).otherwise(F.lit("still_quarantined"))
+    return again.select(
+        *MESSAGE_KEY,
+        P.fixed_label(F.col("event_type")).alias("label"),
+        status.alias("status"),
+        "extra",
+        F.when(F.col("conforming"), F.col("row_text")).alias("row_text"),
+    )
+
+
+def reprocess_quarantine(spark: SparkSession, root: str, updated: DataFrame) -> DataFrame:
+    """Quarantined messages of the fixed cleaner re-checked against an updated catalog."""
+    return reprocess_quarantined(messages(spark, root), event_schemas(spark, root), updated)

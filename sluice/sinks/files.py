@@ -104,3 +104,22 @@ def write_typed_tables(conforming: DataFrame, schemas: list[tuple[str, list[str]
         table.write.mode("overwrite").parquet(path)
         written[name] = path
     return written
+
+
+def merge_reprocessed(
+    spark, landed_root: str, quarantine_root: str, reprocessed: DataFrame, out_landed: str, out_quarantine: str, key: list[str]
+) -> None:
+    """Move newly conforming records from the quarantine into the landed table.
+
+    An upsert keyed by message: the new landed table is the old one without
+    those messages plus their new rows, and the new quarantine table is the
+    old one without them.  Parquet has no in-place merge, so both tables are
+    written as new versions; other quarantined rows are carried over as they are.
+    """
+    moved = reprocessed.where(F.col("status") == "landed")
+    landed = spark.read.parquet(landed_root)
+    kept = landed.join(moved.select(*key), key, "left_anti")
+    new_rows = moved.select(*key, "label", "row_text")
+    kept.unionByName(new_rows, allowMissingColumns=True).write.mode("errorifexists").parquet(out_landed)
+    quarantine = spark.read.parquet(quarantine_root)
+    quarantine.join(moved.select(*key), key, "left_anti").write.mode("errorifexists").parquet(out_quarantine)
