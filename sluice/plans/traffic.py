@@ -327,3 +327,47 @@ def drift_alerts(spark: SparkSession, root: str) -> DataFrame:
     return first.select(
         "event_type", "field_key", F.col("_f.batch_id").alias("alert_batch"), "_f.alert_ts", "_f.example_log_id", "_f.records_in_batch"
     )
+
+
+# Reference SQL (DuckDB) for the reports that need no JSON parsing; the
+# tables are views named after them.
+INGEST_RAW_LOGS_SQL = """
+SELECT topic, kafka_partition, kafka_offset, log_id, msg_key, value, arrival_ts, batch_id,
+       CAST(timezone('UTC', arrival_ts) AS DATE) AS ingest_date
+FROM (SELECT DISTINCT * FROM ad_logs)
+"""
+
+KAFKA_SOURCE_SQL = """
+SELECT DISTINCT topic, kafka_partition AS "partition", kafka_offset AS "offset", msg_key AS "key",
+       value, arrival_ts AS "timestamp", batch_id
+FROM ad_logs WHERE topic IN ('adlog-sdk')
+"""
+
+DEDUPE_LOGS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM ad_logs),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY arrival_ts, topic, kafka_partition, kafka_offset) AS rn,
+         count(*) OVER (PARTITION BY log_id) AS copies
+  FROM m)
+SELECT log_id, topic, kafka_partition, kafka_offset, msg_key, value, arrival_ts, batch_id, copies FROM r WHERE rn = 1
+"""
+
+BATCH_THROUGHPUT_SQL = """
+WITH per AS (
+  SELECT batch_id, topic, kafka_partition, kafka_offset, count(*) AS n,
+         max(coalesce(strlen(value), 0)) AS b, min(arrival_ts) AS mi, max(arrival_ts) AS ma
+  FROM ad_logs GROUP BY batch_id, topic, kafka_partition, kafka_offset)
+SELECT batch_id, topic, sum(n) AS "rows", count(*) AS messages, sum(n) - count(*) AS replayed,
+       sum(b) AS bytes, min(mi) AS min_arrival, max(ma) AS max_arrival
+FROM per GROUP BY batch_id, topic
+"""
+
+HOT_DEVICE_KEYS_SQL = """
+WITH per AS (
+  SELECT msg_key, count(DISTINCT log_id) AS messages, count(DISTINCT kafka_partition) AS partitions
+  FROM ad_logs WHERE msg_key IS NOT NULL GROUP BY msg_key),
+tot AS (SELECT count(DISTINCT log_id) AS n FROM ad_logs)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, msg_key) AS INTEGER) AS "rank", msg_key, messages,
+       messages / n AS share, partitions
+FROM per, tot ORDER BY messages DESC, msg_key LIMIT 10
+"""

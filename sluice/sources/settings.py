@@ -88,3 +88,50 @@ def settings_problems(settings: DataFrame) -> DataFrame:
 def validate_settings(spark: SparkSession, root: str) -> DataFrame:
     """Every settings problem of every deployment; a clean deployment gives no rows."""
     return settings_problems(load_settings(spark, root))
+
+
+# Reference SQL (DuckDB) for the effective settings and their problems.
+LOAD_SETTINGS_SQL = r"""
+WITH t AS (SELECT DISTINCT deployment, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS l FROM job_settings),
+a AS (
+  SELECT deployment, line_no,
+         regexp_replace(regexp_extract(l, '^([^=:]*)[=:]', 1), '^\s+|\s+$', '', 'g') AS setting,
+         regexp_replace(regexp_extract(l, '^[^=:]*[=:](.*)$', 1), '^\s+|\s+$', '', 'g') AS value
+  FROM t WHERE l <> '' AND NOT starts_with(l, '#') AND NOT starts_with(l, '!') AND regexp_matches(l, '[=:]'))
+SELECT deployment, setting, arg_max(value, line_no) AS value, CAST(max(line_no) AS INTEGER) AS line_no
+FROM a GROUP BY deployment, setting
+"""
+
+VALIDATE_SETTINGS_SQL = (
+    "WITH s AS ("
+    + LOAD_SETTINGS_SQL
+    + r"""),
+d AS (SELECT DISTINCT deployment FROM s),
+req(name) AS (VALUES ('batchDuration'), ('writeFileWindowLength'), ('zkQuorum'), ('group'), ('topics'),
+                     ('numThreads'), ('outputBrokerList'), ('topicForOutPut'), ('ErrorDataDir'), ('CheckpointDir')),
+ints(name) AS (VALUES ('batchDuration'), ('writeFileWindowLength'), ('numThreads')),
+w AS (
+  SELECT deployment,
+         max(value) FILTER (WHERE setting = 'batchDuration') AS bd,
+         max(value) FILTER (WHERE setting = 'writeFileWindowLength') AS wl,
+         max(value) FILTER (WHERE setting = 'zkQuorum') AS zk,
+         max(value) FILTER (WHERE setting = 'outputBrokerList') AS ob,
+         max(value) FILTER (WHERE setting = 'topicForOutPut') AS tp,
+         max(value) FILTER (WHERE setting = 'topics') AS ts
+  FROM s GROUP BY deployment)
+SELECT d.deployment, 'missing:' || req.name AS problem
+FROM d CROSS JOIN req LEFT JOIN s ON s.deployment = d.deployment AND s.setting = req.name
+WHERE coalesce(s.value, '') = ''
+UNION ALL
+SELECT s.deployment, 'not_integer:' || s.setting FROM s JOIN ints ON s.setting = ints.name
+WHERE s.value <> '' AND NOT regexp_full_match(s.value, '0*[1-9][0-9]*')
+UNION ALL
+SELECT deployment, 'window_not_multiple' FROM w
+WHERE regexp_full_match(bd, '0*[1-9][0-9]*') AND regexp_full_match(wl, '0*[1-9][0-9]*')
+  AND CAST(wl AS HUGEINT) % CAST(bd AS HUGEINT) <> 0
+UNION ALL
+SELECT deployment, 'sink_is_source' FROM w
+WHERE ob = zk AND list_contains(list_transform(string_split(coalesce(ts, ''), ','),
+                                               lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), tp)
+"""
+)
