@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark operators.
+"""Plain-Python versions of the parsing rules, used to check the Spark operators.
 
 They process rows one at a time on the test machine, so they only serve to
 verify results on small inputs.
