@@ -20,9 +20,13 @@ def format_pairs(keys: Column, values: Column, sep: str, arrow: str = PAIR_ARROW
 
 
 def format_map_sorted(fields: Column, sep: str, arrow: str = PAIR_ARROW) -> Column:
-    """Render every entry of a map as ``key -> value``, keys in character-code order."""
-    keys = F.array_sort(F.map_keys(fields))
-    return format_pairs(keys, F.transform(keys, lambda k: F.element_at(fields, k)), sep, arrow)
+    """Render every entry of a map as ``key -> value``, keys in character-code order.
+
+    Map keys are unique, so sorting the entries sorts them by key.
+    """
+    entries = F.sort_array(F.map_entries(fields))
+    pairs = F.transform(entries, lambda e: F.concat(e["key"], F.lit(arrow), F.coalesce(e["value"], F.lit(""))))
+    return F.array_join(pairs, sep)
 
 
 def csv_cell(cell: Column) -> Column:

@@ -61,7 +61,7 @@ def lookup_schema(records: DataFrame, catalog: DataFrame, type_col: str = "event
 
 def extra_keys(fields: Column, declared: Column, type_key: str = TYPE_KEY) -> Column:
     """Keys beyond the declared schema and the type key, sorted, no duplicates."""
-    return F.array_sort(F.array_except(F.array_remove(F.map_keys(fields), type_key), declared))
+    return F.sort_array(F.array_except(F.array_remove(F.map_keys(fields), type_key), declared))
 
 
 def missing_keys(fields: Column, declared: Column) -> Column:
@@ -86,8 +86,8 @@ def count_empty(fields: Column) -> Column:
 
 def ordered_cells(fields: Column, type_key: str = TYPE_KEY) -> Column:
     """Values of all fields except the type key, ordered by field name."""
-    keys = F.array_sort(F.array_remove(F.map_keys(fields), type_key))
-    return F.transform(keys, lambda k: F.element_at(fields, k))
+    entries = F.sort_array(F.map_entries(F.map_filter(fields, lambda k, v: k != F.lit(type_key))))
+    return F.transform(entries, lambda e: e["value"])
 
 
 def fixed_message(normalized: Column, label: Column, type_key: str = TYPE_KEY, sep: str = FIXED_SEPARATOR) -> Column:

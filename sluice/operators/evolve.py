@@ -89,7 +89,7 @@ def resume_registry(flat: DataFrame, state: DataFrame) -> DataFrame:
 def schemas_by_type(registry: DataFrame) -> DataFrame:
     """One row per type with its columns as (position, column_name, first_batch) in order."""
     return registry.groupBy(F.col("event_type").alias("_schema_type")).agg(
-        F.array_sort(F.collect_list(F.struct("position", "column_name", "first_batch"))).alias("_schema")
+        F.sort_array(F.collect_list(F.struct("position", "column_name", "first_batch"))).alias("_schema")
     )
 
 

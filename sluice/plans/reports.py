@@ -80,7 +80,7 @@ def key_case_clashes(spark: SparkSession, root: str) -> DataFrame:
     # Clashing names are few; find them on distinct (type, key) pairs first.
     candidates = (
         folded.select("event_type", "folded", "key").distinct()
-        .groupBy("event_type", "folded").agg(F.array_sort(F.collect_list("key")).alias("variants"))
+        .groupBy("event_type", "folded").agg(F.sort_array(F.collect_list("key")).alias("variants"))
         .where(F.size("variants") >= 2)
     )
     hit = folded.join(
@@ -102,7 +102,7 @@ def landing_dir_collisions(spark: SparkSession, root: str) -> DataFrame:
     recs = records(spark, root)
     per_label = recs.groupBy(P.evolving_label(F.col("event_type")).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     per_folder = per_label.groupBy(F.translate("label", ".", "_").alias("folder")).agg(
-        F.array_sort(F.collect_list("label")).alias("labels"), F.sum("n").alias("records")
+        F.sort_array(F.collect_list("label")).alias("labels"), F.sum("n").alias("records")
     )
     return per_folder.where(F.size("labels") >= 2)
 

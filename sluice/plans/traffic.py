@@ -136,7 +136,7 @@ def hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
 def distinct_types(spark: SparkSession, root: str) -> DataFrame:
     """The labels present in each landing window."""
     pairs = _labelled(spark, root).select("window_start", "label").distinct()
-    agg = pairs.groupBy("window_start").agg(F.array_sort(F.collect_list("label")).alias("labels"))
+    agg = pairs.groupBy("window_start").agg(F.sort_array(F.collect_list("label")).alias("labels"))
     return agg.withColumn("n_labels", F.size("labels"))
 
 
@@ -236,7 +236,7 @@ def device_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) ->
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("_n").alias("messages"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_types")))).alias("types"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("_types")))).alias("types"),
     )
     return sessions.select("msg_key", "session_start", "session_end", "messages", "types")
 
