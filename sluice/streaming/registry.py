@@ -12,16 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.evolve import REGISTRY_COLUMNS
+from sluice.session import path_exists
 
 REGISTRY_SCHEMA = "event_type string, column_name string, first_batch bigint, position int, commit_batch bigint"
 SEED_BATCH = -1
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 class RegistryStore:
     """Append-only registry table under ``root``."""
 
@@ -30,7 +26,7 @@ class RegistryStore:
         self.root = root.rstrip("/")
 
     def _table(self) -> DataFrame:
-        if not _exists(self.spark, self.root):
+        if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], REGISTRY_SCHEMA)
         return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.root)
 
