@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sluice.operators.joins import lookup_join
+
 
 def exact_quantile(df: DataFrame, group: list[str], value: str, p: float, bucket_width: float = 1.0) -> DataFrame:
     """Smallest value L per group with at least ``p`` of the group's values <= L.
@@ -30,7 +32,9 @@ def exact_quantile(df: DataFrame, group: list[str], value: str, p: float, bucket
         .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
         .select(*group, "_b", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_r"))
     )
-    inside = keyed.join(ranked, [*group, "_b"]).groupBy(*group, "_r", "_v").agg(F.count(F.lit(1)).alias("_m"))
+    targets = ranked.select(*[F.col(g).alias(f"_t_{g}") for g in group], F.col("_b").alias("_t_b"), "_r")
+    inside = lookup_join(keyed, targets, [*group, "_b"], [*[f"_t_{g}" for g in group], "_t_b"], how="inner", salt_key=[*group, "_v"])
+    inside = inside.groupBy(*group, "_r", "_v").agg(F.count(F.lit(1)).alias("_m"))
     by_value = Window.partitionBy(*group).orderBy("_v")
     hit = inside.withColumn("_c", F.sum("_m").over(by_value.rowsBetween(Window.unboundedPreceding, 0))).where(
         (F.col("_c") >= F.col("_r")) & (F.col("_c") - F.col("_m") < F.col("_r"))

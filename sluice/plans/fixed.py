@@ -172,16 +172,31 @@ def kafka_messages(spark: SparkSession, root: str, out_topic: str = "adlog-clean
     )
 
 
+def first_per_group(df: DataFrame, group: str, order: list[str], n: int, buckets: int = 64) -> DataFrame:
+    """The first ``n`` rows of each group by ``order``, without sorting a whole group.
+
+    For one row per group this is a min aggregate over a struct led by the
+    ordering columns, which combines partially before the shuffle.  For more
+    rows, each group is first cut to ``n`` rows per salt bucket, then the
+    bucket winners are ranked.
+    """
+    if n == 1:
+        others = [c for c in df.columns if c not in order and c != group]
+        first = df.groupBy(group).agg(F.min(F.struct(*order, *others)).alias("_m"))
+        return first.select(group, *[F.col(f"_m.{c}").alias(c) for c in [*order, *others]])
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    local = Window.partitionBy(group, "_salt").orderBy(*order)
+    cut = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n).drop("_r", "_salt")
+    final = Window.partitionBy(group).orderBy(*order)
+    return cut.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= n).drop("_r")
+
+
 def preview(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """The first ``n`` published messages of each micro-batch."""
     out = _outcomes(spark, root).where(F.col("outcome") != OUTCOME_REJECTED)
-    order = Window.partitionBy("batch_id").orderBy("arrival_ts", "topic", "kafka_partition", "kafka_offset")
-    return (
-        out.select("batch_id", *MESSAGE_KEY, "arrival_ts", "message")
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= n)
-        .select("batch_id", *MESSAGE_KEY, "message")
-    )
+    rows = out.select("batch_id", "arrival_ts", *MESSAGE_KEY, "message")
+    first = first_per_group(rows, "batch_id", ["arrival_ts", *MESSAGE_KEY], n)
+    return first.select("batch_id", *MESSAGE_KEY, "message")
 
 
 def quarantined(outcomes: DataFrame) -> DataFrame:

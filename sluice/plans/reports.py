@@ -11,6 +11,7 @@ from sluice.functions.time import ctime_millis, seconds_between
 from sluice.operators import conform as C
 from sluice.operators import evolve as E
 from sluice.operators import parse as P
+from sluice.operators.joins import lookup_join
 from sluice.operators.stats import exact_quantile
 from sluice.plans.fixed import checked_records
 from sluice.plans.silver import messages, records
@@ -83,11 +84,8 @@ def key_case_clashes(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("event_type", "folded").agg(F.sort_array(F.collect_list("key")).alias("variants"))
         .where(F.size("variants") >= 2)
     )
-    hit = folded.join(
-        F.broadcast(candidates.select(F.col("event_type").alias("_t"), F.col("folded").alias("_f"))),
-        folded["event_type"].eqNullSafe(F.col("_t")) & (folded["folded"] == F.col("_f")),
-        "left_semi",
-    )
+    names = candidates.select(F.col("event_type").alias("_t"), F.col("folded").alias("_f"))
+    hit = lookup_join(folded, names, ["event_type", "folded"], ["_t", "_f"], how="inner", null_safe=True).drop("_t", "_f")
     per_msg = hit.groupBy(*MESSAGE_KEY, "event_type", "folded").agg(F.count(F.lit(1)).alias("_n"))
     counts = per_msg.groupBy("event_type", "folded").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_n") >= 2, 1)).alias("both")

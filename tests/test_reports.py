@@ -167,3 +167,15 @@ def test_identifier_sets_skip_junk(spark):
     )
     got = sorted(sorted(r.ids) for r in identifier_sets(df).collect())
     assert got == [["imei:861", "uuid:u-1"], ["key:k1"]]
+
+
+def test_first_per_group_matches_sorting(spark):
+    from sluice.plans.fixed import first_per_group
+
+    rng = random.Random(5)
+    rows = [(rng.randrange(4), rng.randrange(1000), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, t int, i int")
+    for n in (1, 3):
+        got = sorted((r.g, r.t, r.i) for r in first_per_group(df, "g", ["t", "i"], n).collect())
+        want = sorted(x for g in range(4) for x in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))[:n])
+        assert got == want
