@@ -136,9 +136,11 @@ def reject_malformed(raw: DataFrame, container: str = CONTAINER_KEY) -> DataFram
     )
 
 
-def conflicting_fields(raw: DataFrame, container: str = CONTAINER_KEY) -> DataFrame:
-    """Keys given at both levels with different values: outer kept, inner dropped."""
-    parsed = distinct_messages(parse_logs(raw, container).where(F.col("reason").isNull()))
+def conflicting_fields(parsed: DataFrame) -> DataFrame:
+    """Keys given at both levels with different values: outer kept, inner dropped.
+
+    ``parsed`` holds readable messages with their ``outer`` and ``args`` maps.
+    """
     shared = parsed.select(
         *MESSAGE_KEY,
         F.explode(
