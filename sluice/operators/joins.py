@@ -34,11 +34,13 @@ def lookup_join(
     limit: int = BROADCAST_ROW_LIMIT,
     salt_key: list[str] | None = None,
     buckets: int = SALT_BUCKETS,
+    small_enough: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on pairwise keys; broadcast when it is small.
 
     ``small_keys`` must not share names with columns of ``big``.  With
-    ``null_safe`` a null key matches a null key.
+    ``null_safe`` a null key matches a null key.  ``small_enough`` passes a
+    size check already made for a side of known size.
     """
 
     def cond(left: DataFrame, right: DataFrame, extra: list[tuple[str, str]] = ()):
@@ -50,7 +52,7 @@ def lookup_join(
             out = out & p
         return out
 
-    if fits_broadcast(small, limit):
+    if small_enough if small_enough is not None else fits_broadcast(small, limit):
         side = F.broadcast(small)
         return big.join(side, cond(big, side), how)
     spread_by = salt_key or [c for c in MESSAGE_KEY if c in big.columns] or big_keys

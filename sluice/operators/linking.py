@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import lookup_join
+from sluice.operators.joins import fits_broadcast, lookup_join
 from sluice.session import materialize
 
 
@@ -34,14 +34,15 @@ def components(ids: DataFrame, col: str = "ids") -> DataFrame:
     nodes = ids.select(F.explode(col).alias("node")).distinct()
     edges = materialize(star_edges(ids, col), "edges")
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "labels")
+    small = fits_broadcast(labels)
     while True:
         lookup = labels.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        seen = lookup_join(edges, lookup, ["dst"], ["_n"], how="inner", salt_key=["src", "dst"])
+        seen = lookup_join(edges, lookup, ["dst"], ["_n"], how="inner", salt_key=["src", "dst"], small_enough=small)
         from_neighbours = seen.groupBy(F.col("src").alias("node")).agg(F.min("_l").alias("_nl"))
         stepped = labels.join(from_neighbours, "node", "left").select(
             "node", "label", F.least("label", F.coalesce("_nl", "label")).alias("_step")
         )
-        jumped = lookup_join(stepped, lookup, ["_step"], ["_n"], salt_key=["node"]).select(
+        jumped = lookup_join(stepped, lookup, ["_step"], ["_n"], salt_key=["node"], small_enough=small).select(
             "node", "label", F.least("_step", F.coalesce("_l", "_step")).alias("new_label")
         )
         step = materialize(jumped, "labels-step")
@@ -49,4 +50,3 @@ def components(ids: DataFrame, col: str = "ids") -> DataFrame:
         labels = step.select("node", F.col("new_label").alias("label"))
         if changed == 0:
             return labels
-        labels = materialize(labels, "labels")
