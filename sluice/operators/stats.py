@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sluice.operators.joins import lookup_join
+from sluice.session import materialize
 
 
 def exact_quantile(df: DataFrame, group: list[str], value: str, p: float, bucket_width: float = 1.0) -> DataFrame:
@@ -32,7 +33,9 @@ def exact_quantile(df: DataFrame, group: list[str], value: str, p: float, bucket
         .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
         .select(*group, "_b", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_r"))
     )
-    targets = ranked.select(*[F.col(g).alias(f"_t_{g}") for g in group], F.col("_b").alias("_t_b"), "_r")
+    targets = materialize(
+        ranked.select(*[F.col(g).alias(f"_t_{g}") for g in group], F.col("_b").alias("_t_b"), "_r"), "quantile-targets", small=True
+    )
     inside = lookup_join(keyed, targets, [*group, "_b"], [*[f"_t_{g}" for g in group], "_t_b"], how="inner", salt_key=[*group, "_v"])
     inside = inside.groupBy(*group, "_r", "_v").agg(F.count(F.lit(1)).alias("_m"))
     by_value = Window.partitionBy(*group).orderBy("_v")

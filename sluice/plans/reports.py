@@ -15,6 +15,7 @@ from sluice.operators.joins import lookup_join
 from sluice.operators.stats import exact_quantile
 from sluice.plans.fixed import checked_records
 from sluice.plans.silver import messages, records
+from sluice.session import materialize
 from sluice.sources.tables import event_schemas
 
 # Plain decimal numbers: optional minus, digits, optional fraction.
@@ -79,10 +80,12 @@ def key_case_clashes(spark: SparkSession, root: str) -> DataFrame:
     pairs = recs.select(*MESSAGE_KEY, "event_type", F.explode(F.map_keys("fields")).alias("key"))
     folded = pairs.withColumn("folded", F.lower("key"))
     # Clashing names are few; find them on distinct (type, key) pairs first.
-    candidates = (
+    candidates = materialize(
         folded.select("event_type", "folded", "key").distinct()
         .groupBy("event_type", "folded").agg(F.sort_array(F.collect_list("key")).alias("variants"))
-        .where(F.size("variants") >= 2)
+        .where(F.size("variants") >= 2),
+        "case-clashes",
+        small=True,
     )
     names = candidates.select(F.col("event_type").alias("_t"), F.col("folded").alias("_f"))
     hit = lookup_join(folded, names, ["event_type", "folded"], ["_t", "_f"], how="inner", null_safe=True).drop("_t", "_f")

@@ -15,6 +15,7 @@ from sluice.operators.sketches import heavy_hitters
 from sluice.plans.fixed import checked_records
 from sluice.plans.reports import parsed_times
 from sluice.plans.silver import records
+from sluice.session import materialize
 from sluice.sources.tables import ad_logs, event_schemas
 
 COLLECT_TYPES = {"Collect.Show": "shows", "Collect.Click": "clicks", "Collect.Download": "downloads", "Collect.Install": "installs"}
@@ -302,8 +303,12 @@ def event_time_counts(spark: SparkSession, root: str, seconds: int = WINDOW_SECO
     recs = recs.where(seconds_between(F.col("event_ts"), F.col("arrival_ts")) <= ahead_seconds)
     per_batch = recs.groupBy("batch_id").agg(F.max("event_ts").alias("_bmax"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        F.col("batch_id").alias("_wb"), (F.max("_bmax").over(earlier) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("_mark")
+    marks = materialize(
+        per_batch.select(
+            F.col("batch_id").alias("_wb"), (F.max("_bmax").over(earlier) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("_mark")
+        ),
+        "watermarks",
+        small=True,
     )
     joined = lookup_join(recs, marks, ["batch_id"], ["_wb"])
     start = window_start(F.col("event_ts"), seconds)
