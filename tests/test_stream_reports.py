@@ -105,3 +105,30 @@ def test_drift_alerts_raised_once(spark, data_root, tmp_path):
     # Replaying the second batch raises nothing new.
     R.raise_drift_alerts(spark.read.parquet(str(folder)).where(F.col("batch_id") == 1), 1, catalog, alerts)
     assert sorted((r.field_key, r.alert_batch) for r in spark.read.parquet(alerts).collect()) == got
+
+
+def test_ingest_stream_lands_each_record_once_across_restart(spark, data_root, tmp_path):
+    import pyarrow.parquet as pq2
+
+    table = pq2.read_table(os.path.join(data_root, "sf0.001", "ad_logs.parquet"))
+    folder = tmp_path / "in"
+    folder.mkdir()
+    half = table.num_rows // 2
+    pq2.write_table(table.slice(0, half), folder / "a.parquet")
+    os.utime(folder / "a.parquet", (1_000_000, 1_000_000))
+    bronze, ckpt = str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    q = R.ingest(jobs.read_file_stream(spark, str(folder), AD_LOGS_SCHEMA), bronze, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    # A restart from the same checkpoint picks up only the new file.
+    pq2.write_table(table.slice(half), folder / "b.parquet")
+    os.utime(folder / "b.parquet", (1_000_001, 1_000_001))
+    q = R.ingest(jobs.read_file_stream(spark, str(folder), AD_LOGS_SCHEMA), bronze, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    landed = spark.read.parquet(bronze)
+    keys = ["topic", "kafka_partition", "kafka_offset"]
+    raw = spark.read.parquet(str(folder))
+    assert landed.select(*keys).distinct().count() == raw.select(*keys).distinct().count()
+    assert landed.count() == raw.select(*keys).distinct().count()
+    assert "ingest_date" in landed.columns
