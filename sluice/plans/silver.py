@@ -5,7 +5,8 @@ Parquet below the cluster's checkpoint folder.  Reports read that table, so
 the parse runs once per input instead of once per report, filters on parsed
 columns reach the Parquet scan, and a lost executor costs a re-read instead
 of a re-parse.  Within one session the table is reused while the input files
-are unchanged.
+are unchanged.  A session without a checkpoint folder caches the parsed
+messages instead.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import parse as P
-from sluice.session import has_checkpoint_root, scratch_path
+from sluice.session import has_checkpoint_root, materialize, scratch_path
 from sluice.sources.tables import ad_logs
 
 _WRITTEN: dict[tuple, str] = {}
+_CACHED: dict[tuple, DataFrame] = {}
 
 
 def _input_signature(spark: SparkSession, raw: DataFrame) -> tuple:
@@ -40,9 +42,11 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 def messages(spark: SparkSession, root: str) -> DataFrame:
     """All distinct messages of ``<root>/ad_logs``, rejected ones included, parsed."""
     raw = ad_logs(spark, root)
-    if not has_checkpoint_root(spark):
-        return parse_messages(raw)
     key = _input_signature(spark, raw)
+    if not has_checkpoint_root(spark):
+        if key not in _CACHED:
+            _CACHED[key] = materialize(parse_messages(raw), "messages")
+        return _CACHED[key]
     path = _WRITTEN.get(key)
     if path is None:
         path = scratch_path(spark, "messages")

@@ -75,13 +75,16 @@ def materialize(df: DataFrame, name: str, small: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     This cuts lineage (a recomputation restarts from the written table) and
-    gives the optimizer exact statistics for join planning.  A ``small``
-    result (an aggregate such as a registry) is cached instead when the
-    session names no checkpoint folder.
+    gives the optimizer exact statistics for join planning.  When the
+    session names no checkpoint folder the result is cached instead, which
+    still keeps the optimizer from inlining the producing expressions into
+    later filters.  ``small`` marks results expected to be small aggregates.
     """
     spark = df.sparkSession
-    if small and not has_checkpoint_root(spark):
-        return df.cache()
+    if not has_checkpoint_root(spark):
+        cached = df.cache()
+        cached.count()
+        return cached
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
