@@ -53,15 +53,21 @@ def parse_logs(raw: DataFrame, container: str = CONTAINER_KEY, value_col: str =
     value = F.col(value_col)
     marked = ~F.coalesce(value.contains(NUMBER_MARK), F.lit(False))
     quoted = F.when(marked, quote_bare_numbers(value)).otherwise(quote_bare_numbers(value, mark=False))
-    df = raw.withColumn("_marked", marked).withColumn("_outer_all", F.from_json(quoted, MAP_OF_TEXT, STRICT)).withColumn(
-        "_args_all", F.from_json(quoted, _container_schema(container), STRICT)[container]
+    df = (
+        raw.withColumn("_marked", marked)
+        .withColumn("_q", quoted)
+        .withColumn("_outer_all", F.from_json(F.col("_q"), MAP_OF_TEXT, STRICT))
+        .withColumn("_args_all", F.from_json(F.col("_q"), _container_schema(container), STRICT)[container])
     )
     outer_all, args_all = F.col("_outer_all"), F.col("_args_all")
+    # A JSON null is always written as the text null, so a line without that
+    # text needs no scan of its values.
+    may_hold_null = value.contains("null")
     reason = (
         F.when(value.isNull() | outer_all.isNull(), F.lit(REASON_MALFORMED))
         .when(~is_single_object(value), F.lit(REASON_MALFORMED))
         .when(~F.array_contains(F.map_keys(outer_all), container) | args_all.isNull(), F.lit(REASON_MISSING_ARGS))
-        .when(has_null_value(outer_all) | has_null_value(args_all), F.lit(REASON_NULL_VALUE))
+        .when(may_hold_null & (has_null_value(outer_all) | has_null_value(args_all)), F.lit(REASON_NULL_VALUE))
     )
     df = df.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -70,10 +76,20 @@ def parse_logs(raw: DataFrame, container: str = CONTAINER_KEY, value_col: str =
     outer_plain = last_wins(F.from_json(value, MAP_OF_TEXT, STRICT))
     args_plain = last_wins(F.from_json(value, _container_schema(container), STRICT)[container])
     marked = F.col("_marked")
-    outer = F.when(marked, unmark_numbers(outer_quoted)).otherwise(restore_nested(outer_quoted, outer_plain))
-    args = F.when(marked, unmark_numbers(args_quoted)).otherwise(restore_nested(args_quoted, args_plain))
-    df = df.withColumn("outer", F.when(ok, outer)).withColumn("args", F.when(ok, args))
-    return df.drop("_outer_all", "_args_all", "_marked")
+    # Only a line in which some number was quoted carries the mark.
+    has_marks = F.col("_q").contains(NUMBER_MARK)
+
+    def restore(quoted_map: Column, plain_map: Column) -> Column:
+        return (
+            F.when(marked & has_marks, unmark_numbers(quoted_map))
+            .when(marked, quoted_map)
+            .otherwise(restore_nested(quoted_map, plain_map))
+        )
+
+    df = df.withColumn("outer", F.when(ok, restore(outer_quoted, outer_plain))).withColumn(
+        "args", F.when(ok, restore(args_quoted, args_plain))
+    )
+    return df.drop("_outer_all", "_args_all", "_marked", "_q")
 
 
 def merge_levels(outer: Column, args: Column) -> Column:
