@@ -12,7 +12,9 @@ leaving the JVM:
 * a line that already holds the marker character is quoted without it, and
   its nested values come from an unquoted parse instead;
 * a line must be exactly one JSON object: single quotes, ``NaN`` and text
-  after the closing brace are refused;
+  after the closing brace are refused.  Text after the object is caught by
+  parsing the line wrapped as an object member and as an array element;
+  the same two parses give the top-level and the container maps;
 * a key repeated inside one object keeps its last value.
 """
 
@@ -20,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # A JSON string literal, possessive so long values cannot backtrack.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
@@ -37,9 +38,6 @@ BARE_NUMBER = (
 NUMBER_MARK = "\ue000"
 MARKED_NUMBER = '"' + NUMBER_MARK + r'(-?[0-9][0-9.eE+-]*+)"'
 
-# A struct without fields: the parser checks a value's syntax and skips it.
-SKIPPED = T.StructType([])
-
 # Parser options that make from_json refuse what JSON does not allow.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -65,20 +63,38 @@ def unmark_numbers(m: Column) -> Column:
     return F.transform_values(m, lambda k, v: restore(v))
 
 
-def is_single_object(text: Column) -> Column:
-    """True when ``text`` is one JSON object with nothing but blanks around it.
+def parse_as_member(text: Column) -> Column:
+    """Parse ``text`` as the only value of a wrapping object.
+
+    Returns ``map<string, map<string,string>>``: one entry ``x`` holding the
+    line's top-level entries (repeated keys kept) when the line is an object
+    followed by nothing but blanks or by text that does not start with ``,``
+    or ``}``; null when the line is not an object or text after it starts
+    with ``}``; more than one entry when text after it starts with ``,``.
+    """
+    return F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "map<string,map<string,string>>", STRICT)
+
+
+def parse_as_element(text: Column, container: str) -> Column:
+    """Parse ``text`` as the only element of a wrapping array.
+
+    Returns ``array<struct<container: map<string,string>>>``.  Text after the
+    line's object makes the array null or longer than one element unless it
+    starts with ``]``; the container field is null when it is missing or not
+    an object.
+    """
+    schema = f"array<struct<`{container}`: map<string,string>>>"
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT)
+
+
+def single_object(as_member: Column, as_element: Column) -> Column:
+    """True when the line is one JSON object with only blanks around it.
 
-    Meant for lines that ``from_json`` already accepted as an object, which
-    proves the first object is well formed; the parser ignores whatever
-    follows it.  Trailing text is caught by parsing the line twice more,
-    wrapped as the only element of an array and as the only value of an
-    object: after the first object the array parser stops only at ``]`` and
-    the object parser only at ``}``, so no trailing text passes both checks.
-    Parsing into a struct without fields only checks syntax and is cheap.
+    After the first object, the wrapping object's parser stops only at
+    ``}`` and the wrapping array's only at ``]``, so no trailing text leaves
+    both wrappers with exactly one entry.
     """
-    as_element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(SKIPPED), STRICT)
-    as_member = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), T.MapType(T.StringType(), SKIPPED), STRICT)
-    return F.coalesce((F.size(as_element) == 1) & (F.size(as_member) == 1), F.lit(False))
+    return F.coalesce((F.size(as_member) == 1) & (F.size(as_element) == 1), F.lit(False))
 
 
 def last_wins(m: Column) -> Column:

@@ -24,13 +24,15 @@ from sluice.defaults import (
     TYPE_KEY,
 )
 from sluice.functions.json import (
+    NUMBER_MARK,
     STRICT,
     has_null_value,
-    NUMBER_MARK,
-    is_single_object,
     last_wins,
+    parse_as_element,
+    parse_as_member,
     quote_bare_numbers,
     restore_nested,
+    single_object,
     unmark_numbers,
 )
 
@@ -56,8 +58,10 @@ def parse_logs(raw: DataFrame, container: str = CONTAINER_KEY, value_col: str =
     df = (
         raw.withColumn("_marked", marked)
         .withColumn("_q", quoted)
-        .withColumn("_outer_all", F.from_json(F.col("_q"), MAP_OF_TEXT, STRICT))
-        .withColumn("_args_all", F.from_json(F.col("_q"), _container_schema(container), STRICT)[container])
+        .withColumn("_member", parse_as_member(F.col("_q")))
+        .withColumn("_element", parse_as_element(F.col("_q"), container))
+        .withColumn("_outer_all", F.try_element_at(F.col("_member"), F.lit("x")))
+        .withColumn("_args_all", F.try_element_at(F.col("_element"), F.lit(1))[container])
     )
     outer_all, args_all = F.col("_outer_all"), F.col("_args_all")
     # A JSON null is always written as the text null, so a line without that
@@ -65,7 +69,7 @@ def parse_logs(raw: DataFrame, container: str = CONTAINER_KEY, value_col: str =
     may_hold_null = value.contains("null")
     reason = (
         F.when(value.isNull() | outer_all.isNull(), F.lit(REASON_MALFORMED))
-        .when(~is_single_object(value), F.lit(REASON_MALFORMED))
+        .when(~single_object(F.col("_member"), F.col("_element")), F.lit(REASON_MALFORMED))
         .when(~F.array_contains(F.map_keys(outer_all), container) | args_all.isNull(), F.lit(REASON_MISSING_ARGS))
         .when(may_hold_null & (has_null_value(outer_all) | has_null_value(args_all)), F.lit(REASON_NULL_VALUE))
     )
@@ -89,7 +93,7 @@ def parse_logs(raw: DataFrame, container: str = CONTAINER_KEY, value_col: str =
     df = df.withColumn("outer", F.when(ok, restore(outer_quoted, outer_plain))).withColumn(
         "args", F.when(ok, restore(args_quoted, args_plain))
     )
-    return df.drop("_outer_all", "_args_all", "_marked", "_q")
+    return df.drop("_member", "_element", "_outer_all", "_args_all", "_marked", "_q")
 
 
 def merge_levels(outer: Column, args: Column) -> Column:
