@@ -24,6 +24,8 @@ from sluice.plans.evolving import evolving_outcomes
 from sluice.plans.fixed import OUTCOME_LANDED, OUTCOME_QUARANTINED, OUTCOME_REJECTED, fixed_outcomes, quarantined
 from sluice.plans.silver import parse_messages
 from sluice.sinks import files
+from sluice.sinks.kafka import check_sink
+from sluice.sinks.kafka import publish as kafka_publish
 from sluice.streaming.registry import RegistryStore
 
 Publisher = Callable[[DataFrame, int], None]
@@ -134,6 +136,38 @@ def parquet_publisher(root: str) -> Publisher:
     return publish
 
 
+def kafka_publisher(out_servers: str, out_topic: str, in_servers: str, in_topics: str) -> Publisher:
+    """Publish each batch's messages to the output topic with Spark's Kafka sink.
+
+    The sink is checked when the job is set up: publishing into a topic the
+    cleaner consumes on the same cluster is refused before any batch runs.
+    """
+    check_sink(out_servers, out_topic, in_servers, in_topics)
+
+    def publish(messages: DataFrame, batch: int) -> None:
+        kafka_publish(messages, out_servers, out_topic, in_servers, in_topics)
+
+    return publish
+
+
+def preview_batch(batch_df: DataFrame, epoch: int, catalog: DataFrame, n: int = 1) -> list:
+    """Print and return the first ``n`` published messages of a micro-batch."""
+    batch = _batch_number(batch_df, epoch)
+    out = fixed_outcomes(parse_messages(_with_batch(batch_df, batch)), catalog).where(F.col("outcome") != OUTCOME_REJECTED)
+    rows = out.orderBy("arrival_ts", *MESSAGE_KEY).select("batch_id", *MESSAGE_KEY, "message").take(n)
+    for r in rows:
+        print(f"batch {r.batch_id}: {r.message}")
+    return rows
+
+
+def start_preview(raw_stream: DataFrame, catalog: DataFrame, checkpoint: str, n: int = 1, trigger: dict | None = None) -> StreamingQuery:
+    """Show the first ``n`` cleaned messages of every micro-batch."""
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, epoch: preview_batch(df, epoch, catalog, n)
+    )
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
 def start_fixed(raw_stream: DataFrame, catalog: DataFrame, outputs: Outputs, checkpoint: str, publish: Publisher, trigger: dict | None = None) -> StreamingQuery:
     """Run the fixed cleaner on a stream of raw log messages."""
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
