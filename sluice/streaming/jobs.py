@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.defaults import MESSAGE_KEY, WINDOW_SECONDS
 from sluice.operators import evolve as E
 from sluice.plans.evolving import evolving_outcomes
-from sluice.plans.fixed import OUTCOME_LANDED, OUTCOME_QUARANTINED, OUTCOME_REJECTED, fixed_outcomes, quarantined
+from sluice.plans.fixed import OUTCOME_LANDED, OUTCOME_REJECTED, fixed_outcomes, quarantined
 from sluice.plans.silver import parse_messages
 from sluice.sinks import files
 from sluice.sinks.kafka import check_sink
