@@ -11,11 +11,13 @@ messages instead.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import parse as P
-from sluice.session import has_checkpoint_root, materialize, scratch_path
+from sluice.session import has_checkpoint_root, materialize, path_exists, scratch_path
 from sluice.sources.tables import ad_logs
 
 _WRITTEN: dict[tuple, str] = {}
@@ -23,14 +25,13 @@ _CACHED: dict[tuple, DataFrame] = {}
 
 
 def _input_signature(spark: SparkSession, raw: DataFrame) -> tuple:
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    sig = []
-    for f in sorted(raw.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        sig.append((f, status.getModificationTime(), status.getLen()))
-    return (spark.sparkContext.applicationId, tuple(sig))
+    """Identify the input by the files Spark listed for the scan.
+
+    Writers add new files rather than rewrite old ones, so the sorted file
+    names identify a table's content; hashing them needs no call per file.
+    """
+    names = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
+    return (spark.sparkContext.applicationId, names)
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
             _CACHED[key] = materialize(parse_messages(raw), "messages")
         return _CACHED[key]
     path = _WRITTEN.get(key)
-    if path is None:
+    if path is None or not path_exists(spark, path):
         path = scratch_path(spark, "messages")
         parse_messages(raw).write.parquet(path)
         _WRITTEN[key] = path
