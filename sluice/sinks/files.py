@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.conform import case_clashes
+from sluice.session import has_checkpoint_root, scratch_path
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
@@ -90,14 +91,24 @@ def write_typed_tables(conforming: DataFrame, schemas: list[tuple[str, list[str]
     """One Parquet table per schema with its declared fields as string columns.
 
     Returns the folder of each table.  Field names that are equal ignoring
-    case cannot both be columns; such a schema raises with the names.
+    case cannot both be columns; such a schema raises with the names.  The
+    records are first staged once, partitioned by schema, under the
+    checkpoint folder, so each table reads only its own partition instead of
+    filtering all records again.
     """
-    written = {}
     for name, fields in schemas:
         clashes = case_clashes(fields)
         if clashes:
             raise ValueError(f"schema {name}: fields clash ignoring case: {clashes}")
-        table = conforming.where(F.col("schema_name") == name).select(
+    spark = conforming.sparkSession
+    source = conforming
+    if has_checkpoint_root(spark):
+        staged = scratch_path(spark, "typed-stage")
+        conforming.select("schema_name", *keep, "normalized").write.partitionBy("schema_name").parquet(staged)
+        source = spark.read.parquet(staged)
+    written = {}
+    for name, fields in schemas:
+        table = source.where(F.col("schema_name") == name).select(
             *keep, *[F.element_at("normalized", F.lit(f)).alias(f) for f in fields]
         )
         path = f"{root.rstrip('/')}/{name.replace('.', '_')}"
