@@ -132,3 +132,39 @@ def test_ingest_stream_lands_each_record_once_across_restart(spark, data_root, t
     assert landed.select(*keys).distinct().count() == raw.select(*keys).distinct().count()
     assert landed.count() == raw.select(*keys).distinct().count()
     assert "ingest_date" in landed.columns
+
+
+def test_stream_sessions_close_and_match_batch(spark, tmp_path):
+    t0 = BASE
+    at = [
+        [t0, t0 + dt.timedelta(minutes=10)],
+        [t0 + dt.timedelta(minutes=20)],
+        [t0 + dt.timedelta(hours=2)],
+        [t0 + dt.timedelta(hours=5)],
+    ]
+    # Made-up arrivals of one device: two sessions close, the last stays open.
+    batches = [[(a, _line(_epoch(a))) for a in b] for b in at]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _write_batches(str(folder), batches)
+    stream = jobs.read_file_stream(spark, str(folder), AD_LOGS_SCHEMA)
+    q = (
+        R.device_sessions(stream).writeStream.format("memory").queryName("sessions").outputMode("append")
+        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    streamed = sorted((r.session_start, r.session_end, r.messages) for r in spark.sql("select * from sessions").collect())
+    table_root = tmp_path / "tables"
+    table_root.mkdir()
+    spark.read.parquet(str(folder)).write.parquet(str(table_root / "ad_logs.parquet"))
+    batch = sorted((r.session_start, r.session_end, r.messages) for r in traffic.device_sessions(spark, str(table_root)).collect())
+
+    def naive(d):
+        return d.replace(tzinfo=None)
+
+    assert batch == [
+        (naive(t0), naive(t0 + dt.timedelta(minutes=20)), 3),
+        (naive(t0 + dt.timedelta(hours=2)), naive(t0 + dt.timedelta(hours=2)), 1),
+        (naive(t0 + dt.timedelta(hours=5)), naive(t0 + dt.timedelta(hours=5)), 1),
+    ]
+    assert streamed == batch[:2]
