@@ -61,20 +61,49 @@ def count_event_time_batch(
     )
     recs = recs.where(F.col("event_ts").isNotNull() & (seconds_between(F.col("event_ts"), F.col("arrival_ts")) <= ahead_seconds))
     marks_root, counts_root = f"{state_root}/marks", f"{state_root}/counts"
-    mark = None
-    if path_exists(spark, marks_root):
-        mark = spark.read.parquet(marks_root).where(F.col("epoch") < epoch).select(F.max("max_event_ts")).first()[0]
+    mark = _previous_mark(spark, marks_root, epoch)
     start = window_start(F.col("event_ts"), seconds)
     end = start + F.expr(f"INTERVAL {seconds} SECONDS")
-    kept = recs if mark is None else recs.where(end > F.lit(mark) - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+    delay = F.expr(f"INTERVAL {delay_seconds} SECONDS")
+    kept = recs if mark is None else recs.where(end > F.lit(mark) - delay)
     partial = kept.groupBy(start.alias("window_start"), P.evolving_label(F.col("event_type")).alias("label")).agg(
         F.count(F.lit(1)).alias("counted")
     )
     dynamic = {"partitionOverwriteMode": "dynamic"}
     partial.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").options(**dynamic).partitionBy("epoch").parquet(counts_root)
-    recs.agg(F.max("event_ts").alias("max_event_ts")).withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode(
-        "overwrite"
-    ).options(**dynamic).partitionBy("epoch").parquet(marks_root)
+    # Marks are cumulative: each batch stores the greatest event time so far,
+    # so the next batch reads one row instead of every earlier batch.
+    batch_max = recs.agg(F.max("event_ts")).first()[0]
+    new_mark = max([m for m in (mark, batch_max) if m is not None], default=None)
+    marks = spark.createDataFrame([(new_mark, epoch)], "max_event_ts timestamp, epoch bigint")
+    marks.write.mode("overwrite").options(**dynamic).partitionBy("epoch").parquet(marks_root)
+    if new_mark is None:
+        return
+    # Emit the windows this batch's watermark closes: they end after the old
+    # watermark and at or before the new one, and no later record can enter them.
+    window_end = F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")
+    closing = spark.read.parquet(counts_root).where((F.col("epoch") <= epoch) & (window_end <= F.lit(new_mark) - delay))
+    if mark is not None:
+        closing = closing.where(window_end > F.lit(mark) - delay)
+    emitted = closing.groupBy("window_start", "label").agg(F.sum("counted").alias("counted"))
+    emitted.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").options(**dynamic).partitionBy("epoch").parquet(
+        f"{state_root}/emitted"
+    )
+
+
+def _previous_mark(spark, marks_root: str, epoch: int):
+    """The greatest event time stored by batches before ``epoch``."""
+    previous = f"{marks_root}/epoch={epoch - 1}"
+    if path_exists(spark, previous):
+        return spark.read.parquet(previous).select(F.max("max_event_ts")).first()[0]
+    if path_exists(spark, marks_root):
+        return spark.read.parquet(marks_root).where(F.col("epoch") < epoch).select(F.max("max_event_ts")).first()[0]
+    return None
+
+
+def emitted_windows(spark, state_root: str) -> DataFrame:
+    """Every window emitted so far, with the batch that closed it."""
+    return spark.read.parquet(f"{state_root}/emitted")
 
 
 def event_time_counts(spark, state_root: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = 600, closed_only: bool = True) -> DataFrame:

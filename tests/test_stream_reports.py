@@ -76,6 +76,9 @@ def test_event_time_stream_drops_late_windows_like_batch(spark, tmp_path):
     assert (t0.replace(tzinfo=None), "App.Essential") in batch
     assert batch[(t0.replace(tzinfo=None), "App.Essential")] == 2
     assert everything == batch
+    emitted = R.emitted_windows(spark, state).collect()
+    assert len(emitted) == len({(r.window_start, r.label) for r in emitted})
+    assert {(r.window_start, r.label): r.counted for r in emitted} == streamed
     # Closed windows are those the final watermark has passed.
     assert streamed and all(batch[k] == n for k, n in streamed.items())
     assert (dt.datetime(2026, 11, 2, 18, 15), "App.Essential") in batch
