@@ -171,3 +171,35 @@ def test_stream_sessions_close_and_match_batch(spark, tmp_path):
         (naive(t0 + dt.timedelta(hours=5)), naive(t0 + dt.timedelta(hours=5)), 1),
     ]
     assert streamed == batch[:2]
+
+
+def test_stream_dedupe_keeps_first_delivery(spark, tmp_path):
+    t0 = BASE
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made-up deliveries: log 0 is retried in the next batch under a new offset.
+    rows = [
+        [(0, 0, t0, "a"), (1, 1, t0, "b")],
+        [(0, 2, t0 + dt.timedelta(seconds=9), "a"), (2, 3, t0 + dt.timedelta(seconds=9), "c")],
+    ]
+    schema = pa.schema([
+        ("log_id", pa.int64()), ("topic", pa.string()), ("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()),
+        ("msg_key", pa.string()), ("value", pa.string()), ("arrival_ts", pa.timestamp("us", tz="UTC")), ("batch_id", pa.int64()),
+    ])
+    for b, batch in enumerate(rows):
+        table = pa.table(
+            [[r[0] for r in batch], ["t"] * len(batch), [0] * len(batch), [r[1] for r in batch], [None] * len(batch),
+             [r[3] for r in batch], [r[2] for r in batch], [b] * len(batch)],
+            schema=schema,
+        )
+        path = folder / f"b{b}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + b, 1_000_000 + b))
+    stream = jobs.read_file_stream(spark, str(folder), AD_LOGS_SCHEMA)
+    q = (
+        R.dedupe(stream).writeStream.format("memory").queryName("deduped").outputMode("append")
+        .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = sorted((r.log_id, r.kafka_offset) for r in spark.sql("select * from deduped").collect())
+    assert got == [(0, 0), (1, 1), (2, 3)]
