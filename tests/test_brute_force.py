@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sluice.plans import evolving, fixed, reports
+from sluice.plans import evolving, fixed, reports, traffic
 from sluice.sources.tables import event_schemas
 from tests import oracle
 
@@ -153,3 +153,69 @@ def test_fixed_outcome_counts(spark, sf001, world):
             quarantined += 1
     out = Counter(r.outcome for r in fixed.clean_fixed(spark, sf001).select("outcome").collect())
     assert out["landed"] == landed and out["quarantined"] == quarantined
+
+
+def test_key_and_label_reports(spark, sf001, world):
+    recs, _, by_type = world
+    invalid, case, labels = Counter(), defaultdict(lambda: defaultdict(set)), Counter()
+    for fields, et, r in recs.values():
+        for k in fields:
+            if not oracle.valid_key(k):
+                invalid[(et, k)] += 1
+        groups = defaultdict(set)
+        for k in fields:
+            groups[k.lower()].add(k)
+        for f, ks in groups.items():
+            case[(et, f)]["variants"] |= ks
+        labels["NoType" if et is None else et] += 1
+    got = {(r.event_type, r.field_key): r.records for r in reports.invalid_key_report(spark, sf001).collect()}
+    assert got == dict(invalid)
+    clashes = {k: sorted(v["variants"]) for k, v in case.items() if len(v["variants"]) >= 2}
+    got = {(r.event_type, r.folded): list(r.variants) for r in reports.key_case_clashes(spark, sf001).collect()}
+    assert got == clashes
+    variants = Counter()
+    for fields, et, _ in recs.values():
+        if et is not None and et not in by_type:
+            folded = et.strip().lower()
+            if any(t.lower() == folded for t in by_type):
+                variants[et] += 1
+    got = {r.raw_do: r.records for r in reports.type_label_variants(spark, sf001).collect()}
+    assert got == dict(variants)
+
+
+def test_aligned_rows(spark, sf001, world):
+    recs, _, _ = world
+    first = {}
+    for fields, et, r in recs.values():
+        for k in fields:
+            if oracle.valid_key(k):
+                first[(et, k)] = min(first.get((et, k), r.batch_id), r.batch_id)
+    cols = defaultdict(list)
+    for (et, k), b in first.items():
+        cols[et].append((b, k))
+    for et in cols:
+        cols[et].sort()
+    want = {}
+    for key, (fields, et, r) in recs.items():
+        names = [k for b, k in cols.get(et, []) if b <= r.batch_id]
+        cells = [fields.get(k, "") for k in names]
+        want[key] = "\u0001".join(c for k, c in zip(names, cells) if k != "do")
+    got = {(r.topic, r.kafka_partition, r.kafka_offset): r.row_text for r in evolving.drop_type_field(spark, sf001).collect()}
+    assert got == want
+
+
+def test_ad_funnel(spark, sf001, world):
+    recs, _, _ = world
+    kinds = {"Collect.Show": 0, "Collect.Click": 1, "Collect.Download": 2, "Collect.Install": 3}
+    seen, counts = set(), defaultdict(lambda: [0, 0, 0, 0])
+    for fields, et, r in sorted(recs.values(), key=lambda x: (x[2].topic, x[2].kafka_partition, x[2].kafka_offset)):
+        if r.log_id in seen:
+            continue
+        seen.add(r.log_id)
+        if et in kinds:
+            adid = fields.get("adid")
+            adid = adid.strip() if adid is not None else None
+            if adid not in (None, "", "null"):
+                counts[adid][kinds[et]] += 1
+    got = {r.adid: [r.shows, r.clicks, r.downloads, r.installs] for r in traffic.ad_funnel(spark, sf001).collect()}
+    assert got == dict(counts)
