@@ -219,3 +219,71 @@ def test_ad_funnel(spark, sf001, world):
                 counts[adid][kinds[et]] += 1
     got = {r.adid: [r.shows, r.clicks, r.downloads, r.installs] for r in traffic.ad_funnel(spark, sf001).collect()}
     assert got == dict(counts)
+
+
+CTIME = re.compile(r"[0-9]+(\.[0-9]{1,3})?")
+
+
+def _event_ms(ctime):
+    if ctime is None or not CTIME.fullmatch(ctime):
+        return None
+    whole, _, frac = ctime.partition(".")
+    return int(whole) * 1000 + int((frac + "000")[:3])
+
+
+def test_lateness_and_ctime(spark, sf001, world):
+    import datetime as dt
+    import math
+
+    recs, _, _ = world
+    late = defaultdict(list)
+    for key, (fields, et, r) in recs.items():
+        ms = _event_ms(fields.get("ctime"))
+        if ms is None:
+            continue
+        arrival = r.arrival_ts.replace(tzinfo=dt.timezone.utc) if r.arrival_ts.tzinfo is None else r.arrival_ts
+        arrival_us = int(arrival.timestamp()) * 1_000_000 + arrival.microsecond
+        late["NoType" if et is None else et].append((arrival_us - ms * 1000) / 1e6)
+    got = {r.label: r for r in reports.event_lateness(spark, sf001).collect()}
+    assert set(got) == set(late)
+    for label, xs in late.items():
+        xs.sort()
+        row = got[label]
+        assert row.records == len(xs)
+        assert row.late_10m == sum(x > 600 for x in xs) and row.late_1h == sum(x > 3600 for x in xs)
+        assert row.ahead == sum(x < 0 for x in xs)
+        assert math.isclose(row.max_lateness, xs[-1], abs_tol=1e-6)
+        assert math.isclose(row.p99_lateness, xs[math.ceil(0.99 * len(xs)) - 1], abs_tol=1e-6)
+    statuses = Counter(
+        "missing" if f.get("ctime") in (None, "") else ("ok" if _event_ms(f["ctime"]) is not None else "unreadable")
+        for f, _, _ in recs.values()
+    )
+    assert Counter(r.status for r in reports.parse_ctime(spark, sf001).collect()) == statuses
+
+
+def test_propose_catalog(spark, sf001, world):
+    recs, _, by_type = world
+    seen, per_type, carried = set(), Counter(), Counter()
+    for fields, et, r in recs.values():
+        if et is None or r.log_id in seen:
+            continue
+        seen.add(r.log_id)
+        per_type[et] += 1
+        for k in fields:
+            if k != "do" and oracle.valid_key(k):
+                carried[(et, k)] += 1
+    want = {}
+    for (et, k), n in carried.items():
+        declared = et in by_type and k in by_type[et].fields
+        cov = n / per_type[et]
+        if cov >= 0.05:
+            want[(et, k)] = "keep" if declared else "add"
+        elif declared:
+            want[(et, k)] = "review"
+    for et, row in by_type.items():
+        if per_type[et]:
+            for f in row.fields:
+                if (et, f) not in carried:
+                    want[(et, f)] = "review"
+    got = {(r.event_type, r.field_name): r.action for r in reports.propose_catalog(spark, sf001).collect()}
+    assert got == want
