@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,26 @@ OUTCOME_LANDED = "landed"
 OUTCOME_REJECTED = "rejected"
 
 
+_LEARNED: dict[tuple, DataFrame] = {}
+
+
 def learned_registry(recs: DataFrame) -> DataFrame:
     """Registry learned over all readable messages, written once and re-read.
 
     Writing it cuts the lineage back to the raw scan and gives the size
-    check of the later broadcast an exact, cheap row count.
+    check of the later broadcast an exact, cheap row count.  Within a
+    session it is reused for the same plan over the same input files.
     """
-    return materialize(E.learn_registry(recs).select(*E.REGISTRY_COLUMNS), "registry", small=True)
+    spark = recs.sparkSession
+    files = recs.inputFiles()
+    plan = recs._jdf.queryExecution().analyzed().semanticHash()
+    key = (spark.sparkContext.applicationId, plan, hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()) if files else None
+    if key is not None and key in _LEARNED:
+        return _LEARNED[key]
+    registry = materialize(E.learn_registry(recs).select(*E.REGISTRY_COLUMNS), "registry", small=True)
+    if key is not None:
+        _LEARNED[key] = registry
+    return registry
 
 
 def aligned_records(recs: DataFrame, registry: DataFrame) -> DataFrame:
