@@ -9,6 +9,8 @@ a third of all records) is split over many tasks instead of one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,27 @@ BROADCAST_ROW_LIMIT = 2_000_000
 SALT_BUCKETS = 64
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
 def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``small`` has at most ``limit`` rows (one counting job)."""
-    return small.limit(limit + 1).count() <= limit
+    """True when ``small`` has at most ``limit`` rows (one counting job).
+
+    The answer for a side read from files is reused for the same plan over
+    the same files within the session.
+    """
+    files = small.inputFiles()
+    key = None
+    if files:
+        plan = small._jdf.queryExecution().analyzed().semanticHash()
+        names = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+        key = (small.sparkSession.sparkContext.applicationId, plan, names, limit)
+        if key in _CHECKED:
+            return _CHECKED[key]
+    fits = small.limit(limit + 1).count() <= limit
+    if key is not None:
+        _CHECKED[key] = fits
+    return fits
 
 
 def lookup_join(
