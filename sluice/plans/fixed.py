@@ -268,3 +268,16 @@ def reprocess_quarantined(parsed: DataFrame, catalog: DataFrame, updated: DataFr
 def reprocess_quarantine(spark: SparkSession, root: str, updated: DataFrame) -> DataFrame:
     """Quarantined messages of the fixed cleaner re-checked against an updated catalog."""
     return reprocess_quarantined(messages(spark, root), event_schemas(spark, root), updated)
+
+
+def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why each quarantined message was quarantined: 'drift', 'unknown_type' or 'both'.
+
+    Drift is a key outside the declared schema; an unknown type is a type
+    value the catalog does not list.  Fixing the catalog helps the first,
+    fixing the senders the second.
+    """
+    out = _outcomes(spark, root).where(F.col("outcome") == OUTCOME_QUARANTINED)
+    drift = F.size("extra") > 0
+    cause = F.when(~F.col("known") & drift, "both").when(~F.col("known"), "unknown_type").otherwise("drift")
+    return out.select(*MESSAGE_KEY, "label", cause.alias("cause"), "extra")

@@ -287,3 +287,15 @@ def test_propose_catalog(spark, sf001, world):
                     want[(et, f)] = "review"
     got = {(r.event_type, r.field_name): r.action for r in reports.propose_catalog(spark, sf001).collect()}
     assert got == want
+
+
+def test_quarantine_reasons(spark, sf001, world):
+    recs, catalog, by_type = world
+    want = Counter()
+    for fields, et, _ in recs.values():
+        name = _schema_of(et, by_type)
+        drift = bool(set(fields) - {"do"} - set(catalog[name].fields))
+        unknown = name == "Error"
+        if drift or unknown:
+            want["both" if drift and unknown else ("unknown_type" if unknown else "drift")] += 1
+    assert Counter(r.cause for r in fixed.quarantine_reasons(spark, sf001).collect()) == want
