@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm import hashing
-from sluice.llm.tables import written
+from sluice.llm.tables import with_field, written
 
 BUCKET_BITS = 16
 #: Features: words, word pairs, runs of 3 and of 4 bytes; each kind has its own buckets.
@@ -122,4 +122,4 @@ def score_quality(docs: DataFrame, model: np.ndarray, text_col: str = "text", sc
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_score(shared.value, batch.column(at)))], [*batch.schema.names, score_col])
 
-    return kept.mapInArrow(scores, kept.schema.add(score_col, "double"))
+    return kept.mapInArrow(scores, with_field(kept.schema, score_col, "double"))

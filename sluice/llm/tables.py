@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.session import scratch_path
 
@@ -18,6 +19,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_field(schema: StructType, name: str, kind: str) -> StructType:
+    """``schema`` with one more column; the given one stays as it is."""
+    return StructType([*schema.fields, *StructType().add(name, kind).fields])
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, label): the least node reachable over the links ``a``, ``b``.
 
