@@ -34,7 +34,7 @@ def exact_quantile(df: DataFrame, group: list[str], value: str, p: float, bucket
         .select(*group, "_b", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_r"))
     )
     targets = materialize(
-        ranked.select(*[F.col(g).alias(f"_t_{g}") for g in group], F.col("_b").alias("_t_b"), "_r"), "quantile-targets", small=True
+        ranked.select(*[F.col(g).alias(f"_t_{g}") for g in group], F.col("_b").alias("_t_b"), "_r"), "quantile-targets"
     )
     inside = lookup_join(keyed, targets, [*group, "_b"], [*[f"_t_{g}" for g in group], "_t_b"], how="inner", salt_key=[*group, "_v"])
     inside = inside.groupBy(*group, "_r", "_v").agg(F.count(F.lit(1)).alias("_m"))

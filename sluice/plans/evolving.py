@@ -36,7 +36,7 @@ def learned_registry(recs: DataFrame) -> DataFrame:
     key = (spark.sparkContext.applicationId, plan, hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()) if files else None
     if key is not None and key in _LEARNED:
         return _LEARNED[key]
-    registry = materialize(E.learn_registry(recs).select(*E.REGISTRY_COLUMNS), "registry", small=True)
+    registry = materialize(E.learn_registry(recs).select(*E.REGISTRY_COLUMNS), "registry")
     if key is not None:
         _LEARNED[key] = registry
     return registry

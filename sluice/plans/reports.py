@@ -85,7 +85,6 @@ def key_case_clashes(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("event_type", "folded").agg(F.sort_array(F.collect_list("key")).alias("variants"))
         .where(F.size("variants") >= 2),
         "case-clashes",
-        small=True,
     )
     names = candidates.select(F.col("event_type").alias("_t"), F.col("folded").alias("_f"))
     hit = lookup_join(folded, names, ["event_type", "folded"], ["_t", "_f"], how="inner", null_safe=True).drop("_t", "_f")

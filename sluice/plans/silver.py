@@ -1,53 +1,35 @@
 """Parsed messages as a written table: the input of every report and job.
 
-Raw lines are parsed, flattened and deduplicated once, then written as
-Parquet below the cluster's checkpoint folder.  Reports read that table, so
-the parse runs once per input instead of once per report, filters on parsed
-columns reach the Parquet scan, and a lost executor costs a re-read instead
-of a re-parse.  Within one session the table is reused while the input files
-are unchanged.  A session without a checkpoint folder caches the parsed
-messages instead.
+Copies of a message are removed first, then each raw line is parsed and
+flattened once and written as Parquet below the cluster's checkpoint folder.
+Reports read that table, so the parse runs once per input instead of once per
+report, filters on parsed columns reach the Parquet scan, and a lost executor
+costs a re-read instead of a re-parse.  Within one session the table is reused
+while the input files stay the same in name, size and time of change.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import parse as P
-from sluice.session import has_checkpoint_root, materialize, path_exists, scratch_path
-from sluice.sources.tables import ad_logs
+from sluice.session import path_exists, scratch_path
+from sluice.sources.tables import ad_logs, file_signature
 
 _WRITTEN: dict[tuple, str] = {}
-_CACHED: dict[tuple, DataFrame] = {}
-
-
-def _input_signature(spark: SparkSession, raw: DataFrame) -> tuple:
-    """Identify the input by the files Spark listed for the scan.
-
-    Writers add new files rather than rewrite old ones, so the sorted file
-    names identify a table's content; hashing them needs no call per file.
-    """
-    names = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
-    return (spark.sparkContext.applicationId, names)
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Distinct messages with reason, outer, args, fields and event_type."""
-    parsed = P.distinct_messages(P.flatten_args(P.parse_logs(raw)))
+    parsed = P.flatten_args(P.parse_logs(P.distinct_messages(raw)))
     return parsed.withColumn("event_type", P.event_type(F.col("fields")))
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     """All distinct messages of ``<root>/ad_logs``, rejected ones included, parsed."""
     raw = ad_logs(spark, root)
-    key = _input_signature(spark, raw)
-    if not has_checkpoint_root(spark):
-        if key not in _CACHED:
-            _CACHED[key] = materialize(parse_messages(raw), "messages")
-        return _CACHED[key]
+    key = (spark.sparkContext.applicationId, root, file_signature(raw))
     path = _WRITTEN.get(key)
     if path is None or not path_exists(spark, path):
         path = scratch_path(spark, "messages")

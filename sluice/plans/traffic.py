@@ -308,7 +308,6 @@ def event_time_counts(spark: SparkSession, root: str, seconds: int = WINDOW_SECO
             F.col("batch_id").alias("_wb"), (F.max("_bmax").over(earlier) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("_mark")
         ),
         "watermarks",
-        small=True,
     )
     joined = lookup_join(recs, marks, ["batch_id"], ["_wb"])
     start = window_start(F.col("event_ts"), seconds)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Materialised intermediates (learned registries, component labels) are
     written below it so lineage stays short and lost executors only cost a
-    re-read.  The folder must be set by the deployment.
+    re-read.  A cluster must name the folder.  A local session, whose tasks all
+    run on this machine, gets one of its own if it names none.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-"))
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediates")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -66,25 +71,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sluice-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    sc = spark.sparkContext
-    return bool(sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
-
-
-def materialize(df: DataFrame, name: str, small: bool = False) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     This cuts lineage (a recomputation restarts from the written table) and
-    gives the optimizer exact statistics for join planning.  When the
-    session names no checkpoint folder the result is cached instead, which
-    still keeps the optimizer from inlining the producing expressions into
-    later filters.  ``small`` marks results expected to be small aggregates.
+    gives the optimizer exact statistics for join planning.
     """
-    spark = df.sparkSession
-    if not has_checkpoint_root(spark):
-        cached = df.cache()
-        cached.count()
-        return cached
-    path = scratch_path(spark, name)
+    path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluice.session import apply_settings
 
 # Column layout of raw log messages as they come off the log topics.
 AD_LOGS_SCHEMA = (
@@ -12,31 +15,25 @@ AD_LOGS_SCHEMA = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<root>/<name>.parquet``; dates and windows are in UTC from then on."""
+    apply_settings(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
-
-
-def spread(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Hash-partition a scan by the message key when it yields too few splits.
+def file_signature(table: DataFrame) -> tuple[int, int]:
+    """A number that changes when a file of ``table`` is added, removed or replaced, and how many files hold rows.
 
-    A large table already arrives in many splits and is left alone.  A small
-    one (one file, one row group) would otherwise be parsed by a single task;
-    hashing by the message key spreads it over the cluster and also places
-    copies of a record together, so the later deduplication needs no shuffle.
+    Tasks hash the name, size and time of change of the files that they read,
+    so no list of files comes to the driver.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *(key or MESSAGE_KEY))
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = table.select(file.alias("file")).distinct()
+    return tuple(files.agg(F.coalesce(F.bit_xor("file"), F.lit(0)), F.count("file")).first())
 
 
 def ad_logs(spark: SparkSession, root: str) -> DataFrame:
     """Raw log messages: one row per consumed Kafka record, copies included."""
-    return spread(read_table(spark, root, "ad_logs"))
+    return read_table(spark, root, "ad_logs")
 
 
 def event_schemas(spark: SparkSession, root: str) -> DataFrame:
