@@ -8,8 +8,8 @@ inverted index over the part of each set that any linked partner must meet
 * Index lists are read in blocks.  Every entry knows from its position in its
   set how large a partner may still be; a block whose partners are all too
   small or too large is skipped whole.
-* A set that is similar to the set that leads most of its lists takes that one
-  as its pivot, at a known distance.  Jaccard distance obeys the triangle
+* A set that is similar to the first or last set of most of its lists takes that
+  one as its pivot, at a known distance.  Jaccard distance obeys the triangle
   inequality, so the distance between two pivots settles most pairs of their
   members: only pairs that it leaves open are compared themselves.
 
@@ -55,7 +55,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ids, mask=n == 0), *(pa.array(words[:, k]) for k in range(8))], ["id", "n", "sid", *_MARKS])
 
 
-def _needed(n: Column | int, percent: int) -> Column | int:
+def _needed(n: int, percent: int) -> int:
     """The least overlap that a set of ``n`` must have with any linked set."""
     return (percent * n + 99) // 100
 
@@ -133,24 +133,38 @@ class _Corpus:
         rows = self.sets.join(wanted, "sid").select(F.col("id").alias("of")).distinct()
         texts = self.docs.join(rows, F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
         sets = written(texts.mapInArrow(_elements, "sid long, elements binary"), "sets")
-        both = near.select("a", "b").join(sets.select(F.col("sid").alias("b"), F.col("elements").alias("eb")), "b")
+        both = near.select("a", "b").distinct().join(sets.select(F.col("sid").alias("b"), F.col("elements").alias("eb")), "b")
         both = both.join(sets.select(F.col("sid").alias("a"), F.col("elements").alias("ea")), "a").select("a", "b", "ea", "eb")
         shared = written(both.mapInArrow(_overlaps, "a long, b long, shared long").distinct(), "overlaps")
         union = F.col("na") + F.col("nb") - F.col("shared")
         return near.join(shared, ["a", "b"]).select(*pairs.columns, (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= self.percent * union).alias("linked"))
 
 
+def _led(entries: DataFrame) -> DataFrame:
+    """Entries of lists with two sets at least, with each list's first and last set."""
+    same = Window.partitionBy("token")
+    return entries.withColumns({"least_sid": F.min("sid").over(same), "most_sid": F.max("sid").over(same)}).where("least_sid < most_sid")
+
+
+def _stars(corpus: _Corpus, lists: DataFrame) -> DataFrame:
+    """Links (a, b, sid, distance) of each set with the first or the last set of most of its lists."""
+    leads = []
+    for end in ("least_sid", "most_sid"):
+        votes = lists.where(F.col(end) != F.col("sid")).groupBy("sid", F.col(end).alias("lead")).count()
+        leads.append(votes.groupBy("sid").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead")))
+    pairs = leads[0].unionByName(leads[1]).select(F.least("sid", "lead").alias("a"), F.greatest("sid", "lead").alias("b"), "sid").distinct()
+    return written(corpus.compared(pairs).where("linked"), "stars")
+
+
 def _lists(corpus: _Corpus) -> DataFrame:
-    """Index entries whose shingle occurs in two sets at least, each with the list's leading set."""
+    """Index entries whose shingle occurs in two sets at least, each with the list's first and last set."""
     spark, percent, texts = corpus.docs.sparkSession, corpus.percent, corpus.docs.select("text")
     entries = corpus.profiles.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
     counts = texts.mapInArrow(_index(percent), "token long").groupBy("token").count()
     frequent = counts.where(F.col("count") > FREQUENT + entries / FREQUENT_PARTS).select("token").toArrow()["token"].to_numpy()
     last = spark.sparkContext.broadcast(np.sort(frequent.astype(np.int64).view(np.uint64)))
     index = texts.mapInArrow(_index(percent, last), "token long, sid long, n int, reach int")
-    same = Window.partitionBy("token")
-    shared = index.withColumns({"lead": F.min("sid").over(same), "most": F.max("sid").over(same)})
-    return written(shared.where("lead < most").drop("most"), "lists")
+    return written(_led(index), "lists")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -164,19 +178,32 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     corpus = _Corpus(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), percent)
     lists = _lists(corpus)
 
-    # Each set against the leader of most of its lists.
-    votes = lists.groupBy("sid", "lead").count()
-    leader = votes.groupBy("sid").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("a")).where("a != sid")
-    stars = written(corpus.compared(leader.select("a", F.col("sid").alias("b"))).where("linked"), "stars")
-    links = stars.select("a", "b")
+    # A large group can lead all lists of a smaller one beside it, so sets left without a link choose once more among themselves.
+    near = _stars(corpus, lists)
+    linked = near.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
+    near = near.unionByName(_stars(corpus, _led(lists.join(linked, "sid", "left_anti"))))
+    links = near.select("a", "b").distinct()
+    other = F.when(F.col("a") == F.col("sid"), F.col("b")).otherwise(F.col("a"))
+    stars = near.groupBy(F.col("sid").alias("b")).agg(F.min_by(other, F.struct("distance", other)).alias("a"), F.min("distance").alias("distance"))
 
+    def apart(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """Pairs that the links known so far do not join already."""
+        label = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
+        return pairs.join(label(a), a, "left").join(label(b), b, "left").where(F.coalesce(f"label_{a}", a) != F.coalesce(f"label_{b}", b)).select(*pairs.columns)
+
+    labels = components(links)
     # Pivots that meet in a list, block by block.
     member = stars.select(F.col("b").alias("sid"), F.col("a").alias("of"), "distance")
     placed = lists.join(member, "sid", "left").select("token", "sid", "n", "reach", F.coalesce("of", "sid").alias("pivot"), F.coalesce("distance", F.lit(0.0)).alias("radius"))
-    blocks = placed.groupBy("token", "pivot").agg(F.min("n").alias("least"), F.max("reach").alias("reach"))
-    one, other = (blocks.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("pivot", "least", "reach"))) for s in "ab")
-    meet = one.join(other, "token").where("pivot_a < pivot_b and least_a <= reach_b and least_b <= reach_a")
-    meet = meet.select(F.col("pivot_a").alias("a"), F.col("pivot_b").alias("b")).distinct().join(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    blocks = placed.groupBy("token", "pivot").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach"))
+    one, other = (blocks.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("pivot", "least", "most", "reach"))) for s in "ab")
+    fits = (F.col("least_a") <= F.col("reach_b")) & (F.col("least_b") <= F.col("reach_a"))
+    meet = one.join(other, "token").where("pivot_a < pivot_b").groupBy(F.col("pivot_a").alias("a"), F.col("pivot_b").alias("b"))
+    meet = meet.agg(F.count("*").alias("shared"), F.min(F.least("least_a", "least_b")).alias("least"), F.max(F.greatest("most_a", "most_b")).alias("most"), F.max(fits).alias("fits"))
+    # Linked members share only the lists in which their pivots meet and what lies beyond the index of the larger one.
+    overlap, beyond = percent / (100 + percent), percent / 100
+    meet = meet.where("fits").where(F.col("shared") + beyond * F.col("most") + 1e-6 >= overlap * (F.col("least") + F.col("most"))).select("a", "b")
+    meet = apart(meet, "a", "b")
     radius = stars.groupBy("a").agg(F.max("distance").alias("r"))
     for s in "ab":
         meet = meet.join(radius.select(F.col("a").alias(s), F.col("r").alias(f"r{s}")), s, "left").fillna(0.0, [f"r{s}"])
@@ -185,10 +212,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # Members whose pivots are neither linked nor far enough apart, unless links join them already.
     labels = components(links)
-    label = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
     open_pairs = pivots.where(~F.col("linked") & (F.col("distance") <= 1 - percent / 100 + 1e-9 + F.col("ra") + F.col("rb")))
-    open_pairs = open_pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
-    open_pairs = written(open_pairs.select(F.col("a").alias("pivot_a"), F.col("b").alias("pivot_b"), "distance"), "open")
+    open_pairs = written(apart(open_pairs, "a", "b").select(F.col("a").alias("pivot_a"), F.col("b").alias("pivot_b"), "distance"), "open")
     if not open_pairs.isEmpty():
         one, other = (placed.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("sid", "n", "reach", "pivot", "radius"))) for s in "ab")
         rest = open_pairs.join(one, "pivot_a").join(other, ["token", "pivot_b"]).where(

@@ -56,8 +56,7 @@ def check(spark, rows):
 
 
 def test_equals_all_pairs(spark):
-    check(spark, near_copies(1))
-    check(spark, near_copies(2, groups=4, copies=60))
+    check(spark, near_copies(1) + [(doc + 10_000, text) for doc, text in near_copies(2, groups=4, copies=60)])
 
 
 def test_odd_rows(spark):
