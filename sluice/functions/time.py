@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The first millisecond that no date of four-digit years reaches.
+AFTER_LAST_YEAR = 253_402_300_800_000
 # Seconds since the epoch with at most three decimals, nothing else.
 CTIME_PATTERN = r"\A[0-9]+(\.[0-9]{1,3})?\z"
 
@@ -16,9 +18,10 @@ def window_start(ts: Column, seconds: int) -> Column:
 
 
 def ctime_millis(ctime: Column) -> Column:
-    """Epoch milliseconds of a client time text; null when it cannot be read."""
+    """Epoch milliseconds of a client time text; null when it cannot be read or lies after the year 9999."""
     readable = ctime.rlike(CTIME_PATTERN)
-    return F.when(readable, (ctime.cast("decimal(24,3)") * 1000).cast("bigint"))
+    millis = (F.when(readable, ctime).try_cast("decimal(24,3)") * 1000).try_cast("bigint")
+    return F.when(millis < AFTER_LAST_YEAR, millis)
 
 
 def ctime_to_timestamp(ctime: Column) -> Column:

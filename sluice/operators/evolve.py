@@ -164,7 +164,7 @@ def split_landed_line(lines: DataFrame, registry: DataFrame, type_key: str = TYP
     file_schema = schemas_by_type(registry.where(F.col("column_name") != type_key)).select(
         evolving_label(F.col("_schema_type")).alias("_label"), F.transform("_schema", lambda c: c["column_name"]).alias("_names")
     )
-    joined = lookup_join(lines, file_schema, ["label"], ["_label"], salt_key=["label", "window_start", "line"])
+    joined = lookup_join(lines, file_schema, ["label"], ["_label"])
     cells = F.split(F.col("line"), sep, -1)
     names = F.coalesce(F.col("_names"), F.array().cast("array<string>"))
     fits = F.size(cells) <= F.size(names)

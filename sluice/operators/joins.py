@@ -1,10 +1,9 @@
 """Joins of a large record stream to a small lookup table.
 
 A lookup side (catalog, learned registry) is broadcast only after its row
-count is checked.  Beyond the limit, the join falls back to a salted shuffle
-join: each lookup row is copied to every salt bucket and each record picks a
-bucket from a hash of its message key, so a hot key (one event type can carry
-a third of all records) is split over many tasks instead of one.
+count is checked.  Beyond the limit both sides are shuffled by the key, and
+adaptive execution splits the tasks of a hot key (one event type can carry a
+third of all records).
 """
 
 from __future__ import annotations
@@ -14,11 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.defaults import MESSAGE_KEY
-
 # Largest lookup side, in rows, that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
-SALT_BUCKETS = 64
 
 
 _CHECKED: dict[tuple, bool] = {}
@@ -52,8 +48,6 @@ def lookup_join(
     how: str = "left",
     null_safe: bool = False,
     limit: int = BROADCAST_ROW_LIMIT,
-    salt_key: list[str] | None = None,
-    buckets: int = SALT_BUCKETS,
     small_enough: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on pairwise keys; broadcast when it is small.
@@ -63,9 +57,9 @@ def lookup_join(
     size check already made for a side of known size.
     """
 
-    def cond(left: DataFrame, right: DataFrame, extra: list[tuple[str, str]] = ()):
+    def cond(left: DataFrame, right: DataFrame):
         parts = []
-        for bk, sk in list(zip(big_keys, small_keys)) + list(extra):
+        for bk, sk in zip(big_keys, small_keys):
             parts.append(left[bk].eqNullSafe(right[sk]) if null_safe else left[bk] == right[sk])
         out = parts[0]
         for p in parts[1:]:
@@ -75,8 +69,4 @@ def lookup_join(
     if small_enough if small_enough is not None else fits_broadcast(small, limit):
         side = F.broadcast(small)
         return big.join(side, cond(big, side), how)
-    spread_by = salt_key or [c for c in MESSAGE_KEY if c in big.columns] or big_keys
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)))
-    salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("bigint"))
-    joined = salted_big.join(salted_small, cond(salted_big, salted_small, [("_salt", "_salt_s")]), how)
-    return joined.drop("_salt", "_salt_s")
+    return big.join(small, cond(big, small), how)

@@ -37,12 +37,12 @@ def components(ids: DataFrame, col: str = "ids") -> DataFrame:
     small = fits_broadcast(labels)
     while True:
         lookup = labels.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        seen = lookup_join(edges, lookup, ["dst"], ["_n"], how="inner", salt_key=["src", "dst"], small_enough=small)
+        seen = lookup_join(edges, lookup, ["dst"], ["_n"], how="inner", small_enough=small)
         from_neighbours = seen.groupBy(F.col("src").alias("node")).agg(F.min("_l").alias("_nl"))
         stepped = labels.join(from_neighbours, "node", "left").select(
             "node", "label", F.least("label", F.coalesce("_nl", "label")).alias("_step")
         )
-        jumped = lookup_join(stepped, lookup, ["_step"], ["_n"], salt_key=["node"], small_enough=small).select(
+        jumped = lookup_join(stepped, lookup, ["_step"], ["_n"], small_enough=small).select(
             "node", "label", F.least("_step", F.coalesce("_l", "_step")).alias("new_label")
         )
         step = materialize(jumped, "labels-step")

@@ -10,7 +10,7 @@ instead of maps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.defaults import (
@@ -127,6 +127,16 @@ def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(key or MESSAGE_KEY)
 
 
+def first_deliveries(df: DataFrame) -> DataFrame:
+    """One row per collector message: of a producer's retries, the one that arrived first.
+
+    A message without an id has no retries that could be told from it.
+    """
+    nameless = F.when(F.col("log_id").isNull(), F.struct(*MESSAGE_KEY))
+    order = Window.partitionBy("log_id", nameless).orderBy("arrival_ts", *MESSAGE_KEY)
+    return df.withColumn("_delivery", F.row_number().over(order)).where("_delivery = 1").drop("_delivery")
+
+
 def flattened_records(raw: DataFrame, container: str = CONTAINER_KEY, type_key: str = TYPE_KEY) -> DataFrame:
     """Readable messages with ``fields`` and raw ``event_type``, copies included."""
     flat = flatten_args(parse_logs(raw, container)).where(F.col("reason").isNull())

@@ -36,7 +36,7 @@ def exact_quantile(df: DataFrame, group: list[str], value: str, p: float, bucket
     targets = materialize(
         ranked.select(*[F.col(g).alias(f"_t_{g}") for g in group], F.col("_b").alias("_t_b"), "_r"), "quantile-targets"
     )
-    inside = lookup_join(keyed, targets, [*group, "_b"], [*[f"_t_{g}" for g in group], "_t_b"], how="inner", salt_key=[*group, "_v"])
+    inside = lookup_join(keyed, targets, [*group, "_b"], [*[f"_t_{g}" for g in group], "_t_b"], how="inner")
     inside = inside.groupBy(*group, "_r", "_v").agg(F.count(F.lit(1)).alias("_m"))
     by_value = Window.partitionBy(*group).orderBy("_v")
     hit = inside.withColumn("_c", F.sum("_m").over(by_value.rowsBetween(Window.unboundedPreceding, 0))).where(

@@ -11,6 +11,7 @@ from sluice.functions.time import ctime_millis, seconds_between
 from sluice.operators import conform as C
 from sluice.operators import evolve as E
 from sluice.operators import parse as P
+from sluice.operators.parse import first_deliveries
 from sluice.operators.joins import lookup_join
 from sluice.operators.stats import exact_quantile
 from sluice.plans.fixed import checked_records
@@ -232,14 +233,18 @@ def geo_validity(spark: SparkSession, root: str) -> DataFrame:
     def missing(v):
         return v.isNull() | v.isin("", "null")
 
+    def number(v):
+        """A plain decimal; null if it is too large, and so out of range."""
+        return v.try_cast("decimal(38,18)")
+
     status = (
         F.when(missing(lat) | missing(lng), "missing")
         .when(~lat.rlike(PLAIN_DECIMAL) | ~lng.rlike(PLAIN_DECIMAL), "unreadable")
         .when(
-            (F.abs(lat.cast("decimal(38,18)")) > 90) | (F.abs(lng.cast("decimal(38,18)")) > 180),
+            number(lat).isNull() | number(lng).isNull() | (F.abs(number(lat)) > 90) | (F.abs(number(lng)) > 180),
             "out_of_range",
         )
-        .when((lat.cast("decimal(38,18)") == 0) & (lng.cast("decimal(38,18)") == 0), "zero")
+        .when((number(lat) == 0) & (number(lng) == 0), "zero")
         .otherwise("ok")
     )
     return recs.groupBy("schema_name", status.alias("status")).agg(F.count(F.lit(1)).alias("records"))
@@ -248,7 +253,7 @@ def geo_validity(spark: SparkSession, root: str) -> DataFrame:
 def propose_catalog(spark: SparkSession, root: str, min_coverage: float = 0.05) -> DataFrame:
     """Field lists the stream supports per type, against what the catalog declares."""
     recs, catalog = records(spark, root), event_schemas(spark, root)
-    msgs = recs.dropDuplicates(["log_id"]).where(F.col("event_type").isNotNull())
+    msgs = first_deliveries(recs).where(F.col("event_type").isNotNull())
     totals = msgs.groupBy("event_type").agg(F.count(F.lit(1)).alias("_total"))
     keys = msgs.select("event_type", F.explode(F.map_keys("fields")).alias("field_name")).where(
         is_valid_key(F.col("field_name")) & (F.col("field_name") != TYPE_KEY)

@@ -10,6 +10,7 @@ from sluice.defaults import EVOLVING_PATH_PREFIX, MESSAGE_KEY, WINDOW_SECONDS
 from sluice.functions.time import seconds_between, window_start
 from sluice.operators import conform as C
 from sluice.operators import parse as P
+from sluice.operators.parse import first_deliveries
 from sluice.operators.joins import lookup_join
 from sluice.operators.sketches import heavy_hitters
 from sluice.plans.fixed import checked_records
@@ -108,7 +109,7 @@ def hot_device_keys(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def ad_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Shows, clicks, downloads and installs per ad, with the click-through rate."""
-    recs = records(spark, root).dropDuplicates(["log_id"]).where(F.col("event_type").isin(list(COLLECT_TYPES)))
+    recs = first_deliveries(records(spark, root)).where(F.col("event_type").isin(list(COLLECT_TYPES)))
     adid = F.regexp_replace(F.try_element_at("fields", F.lit("adid")), r"^\s+|\s+$", "")
     ads = recs.select(adid.alias("adid"), "event_type").where(F.col("adid").isNotNull() & ~F.col("adid").isin("", "null"))
     agg = ads.groupBy("adid").agg(
@@ -119,7 +120,7 @@ def ad_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events, distinct devices and late arrivals per client-time hour and label."""
-    recs = parsed_times(records(spark, root).dropDuplicates(["log_id"])).where(F.col("event_ts").isNotNull())
+    recs = parsed_times(first_deliveries(records(spark, root))).where(F.col("event_ts").isNotNull())
     android = F.try_element_at("fields", F.lit("androidID"))
     out = recs.select(
         F.date_trunc("hour", "event_ts").alias("hour"),
@@ -203,9 +204,14 @@ def volume_anomalies(spark: SparkSession, root: str, history: int = 12, threshol
         filled.withColumn("_idx", F.row_number().over(w))
         .withColumn("mean", F.avg("count").over(past))
         .withColumn("sd", F.stddev_pop("count").over(past))
+        .withColumn("_sum", F.sum("count").over(past))
+        .withColumn("_squares", F.sum(F.col("count") * F.col("count")).over(past))
     )
+    # Whole numbers on both sides, so that rounding decides no tie.
+    apart = history * F.col("count") - F.col("_sum")
+    spread = history * F.col("_squares") - F.col("_sum") * F.col("_sum")
     flagged = stats.where(
-        (F.col("_idx") > history) & (F.col("sd") > 0) & (F.abs(F.col("count") - F.col("mean")) > threshold * F.col("sd"))
+        (F.col("_idx") > history) & (spread > 0) & (apart * apart > threshold * threshold * spread)
     )
     return flagged.select("window_start", "label", "count", "mean", "sd", ((F.col("count") - F.col("mean")) / F.col("sd")).alias("z"))
 
@@ -220,7 +226,7 @@ def device_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) ->
     bucket summaries of each device, at most one per bucket, are merged in
     time order wherever the silence between them is at most the gap.
     """
-    recs = records(spark, root).where(F.col("msg_key").isNotNull()).dropDuplicates(["log_id"])
+    recs = first_deliveries(records(spark, root).where(F.col("msg_key").isNotNull()))
     micros = F.unix_micros("arrival_ts")
     per_bucket = recs.groupBy("msg_key", F.floor(micros / F.lit(gap_seconds * 1_000_000)).alias("_bucket")).agg(
         F.min("arrival_ts").alias("_start"),

@@ -51,10 +51,13 @@ def read_landed(spark, root: str) -> DataFrame:
     return lines.withColumn("label", F.coalesce(F.col("label").cast("string"), F.lit("")))
 
 
-def write_quarantine(quarantined: DataFrame, root: str) -> None:
-    """Write quarantined records as JSON, one folder per landing window."""
-    out = quarantined.withColumn("window", window_millis()).drop("window_start").hint("rebalance", "window")
-    out.write.mode("overwrite").options(**DYNAMIC).partitionBy("window").json(root)
+def write_quarantine(quarantined: DataFrame, root: str, batch: int = 0) -> None:
+    """Write a batch's quarantined records as JSON, one folder per landing window and batch.
+
+    A replayed batch rewrites its own folders and leaves those of other batches in the window.
+    """
+    out = quarantined.withColumn("window", window_millis()).drop("window_start").withColumn("batch", F.lit(batch).cast("bigint")).hint("rebalance", "window")
+    out.write.mode("overwrite").options(**DYNAMIC).partitionBy("window", "batch").json(root)
 
 
 QUARANTINE_SCHEMA = (
@@ -78,13 +81,13 @@ def write_change_log(changes: DataFrame, root: str) -> None:
     out.write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id").text(root)
 
 
-def write_rejects(rejects: DataFrame, root: str) -> None:
-    """Append rejected messages to a Parquet table partitioned by reason and batch.
+def write_rejects(rejects: DataFrame, root: str, batch: int = 0) -> None:
+    """Append rejected messages to a Parquet table partitioned by reason and stream batch.
 
     Partitioning by batch as well lets a replayed batch overwrite its own
     rejects instead of appending them twice.
     """
-    rejects.write.mode("overwrite").options(**DYNAMIC).partitionBy("reason", "batch_id").parquet(root)
+    rejects.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite").options(**DYNAMIC).partitionBy("reason", "batch").parquet(root)
 
 
 def write_typed_tables(conforming: DataFrame, schemas: list[tuple[str, list[str]]], root: str, keep: list[str]) -> dict[str, str]:

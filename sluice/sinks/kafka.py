@@ -14,7 +14,7 @@ class SinkIsSource(ValueError):
 
 def check_sink(out_servers: str, out_topic: str, in_servers: str, in_topics: str) -> None:
     """Refuse to publish into a topic the cleaner itself consumes."""
-    same_cluster = {s.strip() for s in out_servers.split(",")} == {s.strip() for s in in_servers.split(",")}
+    same_cluster = {s.strip() for s in out_servers.split(",")} & {s.strip() for s in in_servers.split(",")}
     if same_cluster and out_topic in subscribed_topics(in_topics):
         raise SinkIsSource(f"output topic {out_topic!r} is an input topic on {out_servers}")
 

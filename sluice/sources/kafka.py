@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Record header in which the collector may send its message id.
+LOG_ID_HEADER = "log_id"
+
+
 def subscribed_topics(topics: str) -> list[str]:
     """Topic names of a comma-separated list, trimmed, empties dropped."""
     return [t.strip() for t in topics.split(",") if t.strip()]
@@ -27,6 +31,7 @@ def kafka_options(servers: str, topics: str, group: str, min_partitions: int | N
         "groupIdPrefix": group,
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
+        "includeHeaders": "true",
     }
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
@@ -34,8 +39,14 @@ def kafka_options(servers: str, topics: str, group: str, min_partitions: int | N
 
 
 def project_kafka_record(df: DataFrame, batch_id: int | None = None) -> DataFrame:
-    """Kafka source columns as the raw log layout of the cleaners."""
+    """Kafka source columns as the raw log layout of the cleaners.
+
+    ``log_id`` comes from the record header of that name and is null without one.
+    """
+    headers = F.col("headers") if "headers" in df.columns else F.array().cast("array<struct<key:string,value:binary>>")
+    sent = F.get(F.filter(headers, lambda h: h["key"] == LOG_ID_HEADER), 0)["value"]
     out = df.select(
+        sent.cast("string").try_cast("bigint").alias("log_id"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

@@ -54,13 +54,15 @@ def load_settings(spark: SparkSession, root: str) -> DataFrame:
     return effective_settings(job_settings(spark, root).dropDuplicates(["deployment", "line_no"]))
 
 
-def settings_problems(settings: DataFrame) -> DataFrame:
-    """(deployment, problem) for every missing, malformed or unsafe setting."""
+def settings_problems(settings: DataFrame, deployments: DataFrame) -> DataFrame:
+    """(deployment, problem) for every missing, malformed or unsafe setting of the ``deployments``."""
     wanted = sorted(set(REQUIRED) | set(INTEGERS))
     wide = settings.groupBy("deployment").agg(
         *[F.max(F.when(F.col("setting") == s, F.col("value"))).alias(s) for s in wanted]
     )
 
+    wide = deployments.select("deployment").distinct().join(wide, "deployment", "left")
+
     def present(s):
         return F.col(s).isNotNull() & (F.col(s) != "")
 
@@ -87,7 +89,7 @@ def settings_problems(settings: DataFrame) -> DataFrame:
 
 def validate_settings(spark: SparkSession, root: str) -> DataFrame:
     """Every settings problem of every deployment; a clean deployment gives no rows."""
-    return settings_problems(load_settings(spark, root))
+    return settings_problems(load_settings(spark, root), job_settings(spark, root))
 
 
 # Reference SQL (DuckDB) for the effective settings and their problems.
@@ -106,7 +108,7 @@ VALIDATE_SETTINGS_SQL = (
     "WITH s AS ("
     + LOAD_SETTINGS_SQL
     + r"""),
-d AS (SELECT DISTINCT deployment FROM s),
+d AS (SELECT DISTINCT deployment FROM job_settings),
 req(name) AS (VALUES ('batchDuration'), ('writeFileWindowLength'), ('zkQuorum'), ('group'), ('topics'),
                      ('numThreads'), ('outputBrokerList'), ('topicForOutPut'), ('ErrorDataDir'), ('CheckpointDir')),
 ints(name) AS (VALUES ('batchDuration'), ('writeFileWindowLength'), ('numThreads')),

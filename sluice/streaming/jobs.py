@@ -11,6 +11,7 @@ which batches committed; a restart resumes at the first uncommitted one.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from sluice.operators import evolve as E
 from sluice.plans.evolving import evolving_outcomes
 from sluice.plans.fixed import OUTCOME_LANDED, OUTCOME_REJECTED, fixed_outcomes, quarantined
 from sluice.plans.silver import parse_messages
+from sluice.session import path_exists
 from sluice.sinks import files
 from sluice.sinks.kafka import check_sink
 from sluice.sinks.kafka import publish as kafka_publish
@@ -41,13 +43,21 @@ class Outputs:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _batch_number(df: DataFrame, epoch: int) -> int:
-    """The batch a micro-batch stands for: its rows' batch_id, else the epoch."""
-    if "batch_id" in df.columns:
-        row = df.select(F.min("batch_id")).first()
-        if row is not None and row[0] is not None:
-            return int(row[0])
-    return epoch
+def first_batch(spark: SparkSession, outputs: Outputs, checkpoint: str) -> int:
+    """The number of a stream's batch 0 among all batches that wrote to ``outputs``.
+
+    A new checkpoint counts from 0 again.  So its batches start at the time of
+    its first start, in milliseconds: after every earlier batch, and the same
+    after each restart.
+    """
+    runs = outputs.path("runs")
+    if path_exists(spark, runs) and path_exists(spark, f"{checkpoint}/offsets"):
+        known = spark.read.parquet(runs).where(F.col("checkpoint") == checkpoint).agg(F.max("first")).first()[0]
+        if known is not None:
+            return known
+    first = time.time_ns() // 1_000_000
+    spark.createDataFrame([(checkpoint, first)], "checkpoint string, first bigint").write.mode("append").parquet(runs)
+    return first
 
 
 def _with_batch(df: DataFrame, batch: int) -> DataFrame:
@@ -71,20 +81,19 @@ def _stage_and_land(landed: DataFrame, outputs: Outputs, batch: int) -> None:
     files.land_text(lines.withColumn("window_start", F.timestamp_millis("window")), outputs.path("landed"))
 
 
-def clean_fixed_batch(batch_df: DataFrame, epoch: int, catalog: DataFrame, outputs: Outputs, publish: Publisher, seconds: int = WINDOW_SECONDS) -> None:
+def clean_fixed_batch(batch_df: DataFrame, batch: int, catalog: DataFrame, outputs: Outputs, publish: Publisher, seconds: int = WINDOW_SECONDS) -> None:
     """Clean one micro-batch with the declared catalog and write all its outputs."""
-    batch = _batch_number(batch_df, epoch)
     parsed = parse_messages(_with_batch(batch_df, batch)).persist()
     try:
         out = fixed_outcomes(parsed, catalog, seconds).persist()
         rejects = out.where(F.col("outcome") == OUTCOME_REJECTED).select(
             *MESSAGE_KEY, "log_id", "reason", F.col("value").alias("raw"), "arrival_ts", "batch_id"
         )
-        files.write_rejects(rejects, outputs.path("rejects"))
+        files.write_rejects(rejects, outputs.path("rejects"), batch)
         publish(out.where(F.col("outcome") != OUTCOME_REJECTED).select(*MESSAGE_KEY, "message"), batch)
         q = quarantined(out)
         if q.take(1):
-            files.write_quarantine(q, outputs.path("quarantine"))
+            files.write_quarantine(q, outputs.path("quarantine"), batch)
         landed = out.where(F.col("outcome") == OUTCOME_LANDED).select("label", "window_start", F.col("row_text").alias("line"))
         _stage_and_land(landed, outputs, batch)
         out.unpersist()
@@ -92,9 +101,8 @@ def clean_fixed_batch(batch_df: DataFrame, epoch: int, catalog: DataFrame, outpu
         parsed.unpersist()
 
 
-def clean_evolving_batch(batch_df: DataFrame, epoch: int, store: RegistryStore, outputs: Outputs, publish: Publisher, seconds: int = WINDOW_SECONDS) -> None:
+def clean_evolving_batch(batch_df: DataFrame, batch: int, store: RegistryStore, outputs: Outputs, publish: Publisher, seconds: int = WINDOW_SECONDS) -> None:
     """Learn from one micro-batch, log schema changes, align and write its outputs."""
-    batch = _batch_number(batch_df, epoch)
     parsed = parse_messages(_with_batch(batch_df, batch)).persist()
     try:
         recs = parsed.where(F.col("reason").isNull())
@@ -111,7 +119,7 @@ def clean_evolving_batch(batch_df: DataFrame, epoch: int, store: RegistryStore,
         rejects = out.where(F.col("outcome") == "rejected").select(
             *MESSAGE_KEY, "log_id", "reason", F.col("value").alias("raw"), "arrival_ts", "batch_id"
         )
-        files.write_rejects(rejects, outputs.path("rejects"))
+        files.write_rejects(rejects, outputs.path("rejects"), batch)
         aligned = out.where(F.col("outcome") == "landed")
         publish(aligned.select(*MESSAGE_KEY, "message"), batch)
         _stage_and_land(aligned.select("label", "window_start", F.col("row_text").alias("line")), outputs, batch)
@@ -150,9 +158,8 @@ def kafka_publisher(out_servers: str, out_topic: str, in_servers: str, in_topics
     return publish
 
 
-def preview_batch(batch_df: DataFrame, epoch: int, catalog: DataFrame, n: int = 1) -> list:
+def preview_batch(batch_df: DataFrame, batch: int, catalog: DataFrame, n: int = 1) -> list:
     """Print and return the first ``n`` published messages of a micro-batch."""
-    batch = _batch_number(batch_df, epoch)
     out = fixed_outcomes(parse_messages(_with_batch(batch_df, batch)), catalog).where(F.col("outcome") != OUTCOME_REJECTED)
     rows = out.orderBy("arrival_ts", *MESSAGE_KEY).select("batch_id", *MESSAGE_KEY, "message").take(n)
     for r in rows:
@@ -170,16 +177,18 @@ def start_preview(raw_stream: DataFrame, catalog: DataFrame, checkpoint: str, n:
 
 def start_fixed(raw_stream: DataFrame, catalog: DataFrame, outputs: Outputs, checkpoint: str, publish: Publisher, trigger: dict | None = None) -> StreamingQuery:
     """Run the fixed cleaner on a stream of raw log messages."""
+    first = first_batch(raw_stream.sparkSession, outputs, checkpoint)
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: clean_fixed_batch(df, epoch, catalog, outputs, publish)
+        lambda df, epoch: clean_fixed_batch(df, first + epoch, catalog, outputs, publish)
     )
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
 def start_evolving(raw_stream: DataFrame, store: RegistryStore, outputs: Outputs, checkpoint: str, publish: Publisher, trigger: dict | None = None) -> StreamingQuery:
     """Run the evolving cleaner on a stream of raw log messages."""
+    first = first_batch(raw_stream.sparkSession, outputs, checkpoint)
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: clean_evolving_batch(df, epoch, store, outputs, publish)
+        lambda df, epoch: clean_evolving_batch(df, first + epoch, store, outputs, publish)
     )
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 

@@ -9,11 +9,11 @@ its watermark, and raised drift alerts are kept in a stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.defaults import MESSAGE_KEY, WINDOW_SECONDS
+from sluice.defaults import WINDOW_SECONDS
 from sluice.functions.time import ctime_to_timestamp, seconds_between, window_start
 from sluice.operators import conform as C
 from sluice.operators import parse as P
@@ -26,10 +26,17 @@ def readable(raw: DataFrame) -> DataFrame:
     return flat.withColumn("event_type", P.event_type(F.col("fields")))
 
 
-def ingest(raw: DataFrame, table: str, checkpoint: str, delay: str = "10 minutes") -> StreamingQuery:
-    """Append raw messages to a bronze table partitioned by ingest date, each record once."""
-    dedup = raw.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    out = dedup.withColumn("ingest_date", F.to_date("arrival_ts"))
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The bronze table with each Kafka record once, also where the source itself repeated it."""
+    return P.distinct_messages(spark.read.parquet(table))
+
+
+def ingest(raw: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Append every raw message to a bronze table partitioned by ingest date.
+
+    No watermark drops records of a lagging partition; the checkpoint keeps a restart from reading an offset twice.
+    """
+    out = raw.withColumn("ingest_date", F.to_date("arrival_ts"))
     return (
         out.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -150,12 +157,13 @@ def raise_drift_alerts(batch_df: DataFrame, epoch: int, catalog: DataFrame, aler
     recs = recs.withColumn("event_type", P.event_type(F.col("fields")))
     checked = C.conform(C.lookup_schema(recs, catalog)).where(F.col("match_rule") == C.RULE_EQUALS)
     extras = checked.select("event_type", "batch_id", "arrival_ts", "log_id", F.explode("extra").alias("field_key"))
-    batch = extras.groupBy("event_type", "field_key").agg(
-        F.min(F.struct("batch_id", "arrival_ts", "log_id")).alias("_f"), F.count(F.lit(1)).alias("_n")
+    by_batch = extras.groupBy("event_type", "field_key", "batch_id").agg(
+        F.min("arrival_ts").alias("arrival_ts"), F.min("log_id").alias("log_id"), F.count(F.lit(1)).alias("n")
     )
+    batch = by_batch.groupBy("event_type", "field_key").agg(F.min(F.struct("batch_id", "arrival_ts", "log_id", "n")).alias("_f"))
     fresh = batch.select(
         "event_type", "field_key", F.col("_f.batch_id").alias("alert_batch"), F.col("_f.arrival_ts").alias("alert_ts"),
-        F.col("_f.log_id").alias("example_log_id"), F.col("_n").alias("records_in_batch"),
+        F.col("_f.log_id").alias("example_log_id"), F.col("_f.n").alias("records_in_batch"),
     )
     if path_exists(spark, alerts_root):
         raised = spark.read.parquet(alerts_root).where(F.col("epoch") < epoch).select("event_type", "field_key")

@@ -95,7 +95,7 @@ def test_settings_rules(spark):
     assert eff[("a", "writeFileWindowLength")] == ("12", 3)
     assert eff[("a", "zkQuorum")] == ("z:1", 4)
     assert eff[("a", "ErrorDataDir")] == ("", 10)
-    problems = {(r.deployment, r.problem) for r in settings_problems(effective_settings(df)).collect()}
+    problems = {(r.deployment, r.problem) for r in settings_problems(effective_settings(df), df).collect()}
     assert problems == {
         ("a", "missing:ErrorDataDir"),
         ("a", "not_integer:numThreads"),

@@ -129,7 +129,7 @@ def test_ingest_stream_lands_each_record_once_across_restart(spark, data_root, t
     q = R.ingest(jobs.read_file_stream(spark, str(folder), AD_LOGS_SCHEMA), bronze, ckpt)
     q.processAllAvailable()
     q.stop()
-    landed = spark.read.parquet(bronze)
+    landed = R.read_ingested(spark, bronze)
     keys = ["topic", "kafka_partition", "kafka_offset"]
     raw = spark.read.parquet(str(folder))
     assert landed.select(*keys).distinct().count() == raw.select(*keys).distinct().count()
