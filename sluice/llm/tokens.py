@@ -39,6 +39,8 @@ class PieceCounter:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Every read of these attributes makes a new wrapper, which costs more than splitting a pre-token.
+        self.normalizer, self.pre_tokenizer, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.tokenizer, self.pieces = tokenizer, {}
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
@@ -46,15 +48,16 @@ class PieceCounter:
         return sum(map(self._part, _parts(text)))
 
     def _part(self, text: str) -> int:
-        if self.tokenizer.pre_tokenizer is None or any(s in text for s in self.special):
+        if self.pre_tokenizer is None or any(s in text for s in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False))
-        if self.tokenizer.normalizer is not None:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        frequencies = Counter(token for token, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        if self.normalizer is not None:
+            text = self.normalizer.normalize_str(text)
+        frequencies = Counter(token for token, _ in self.pre_tokenizer.pre_tokenize_str(text))
         if len(self.pieces) > KNOWN:
             self.pieces.clear()
-        for token in frequencies.keys() - self.pieces.keys():
-            self.pieces[token] = len(self.tokenizer.model.tokenize(token))
+        for token in frequencies:
+            if token not in self.pieces:
+                self.pieces[token] = len(self.model.tokenize(token))
         return sum(n * self.pieces[token] for token, n in frequencies.items())
 
 
