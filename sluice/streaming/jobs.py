@@ -175,20 +175,20 @@ def start_preview(raw_stream: DataFrame, catalog: DataFrame, checkpoint: str, n:
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-def start_fixed(raw_stream: DataFrame, catalog: DataFrame, outputs: Outputs, checkpoint: str, publish: Publisher, trigger: dict | None = None) -> StreamingQuery:
+def start_fixed(raw_stream: DataFrame, catalog: DataFrame, outputs: Outputs, checkpoint: str, publish: Publisher, trigger: dict | None = None, seconds: int = WINDOW_SECONDS) -> StreamingQuery:
     """Run the fixed cleaner on a stream of raw log messages."""
     first = first_batch(raw_stream.sparkSession, outputs, checkpoint)
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: clean_fixed_batch(df, first + epoch, catalog, outputs, publish)
+        lambda df, epoch: clean_fixed_batch(df, first + epoch, catalog, outputs, publish, seconds)
     )
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-def start_evolving(raw_stream: DataFrame, store: RegistryStore, outputs: Outputs, checkpoint: str, publish: Publisher, trigger: dict | None = None) -> StreamingQuery:
+def start_evolving(raw_stream: DataFrame, store: RegistryStore, outputs: Outputs, checkpoint: str, publish: Publisher, trigger: dict | None = None, seconds: int = WINDOW_SECONDS) -> StreamingQuery:
     """Run the evolving cleaner on a stream of raw log messages."""
     first = first_batch(raw_stream.sparkSession, outputs, checkpoint)
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: clean_evolving_batch(df, first + epoch, store, outputs, publish)
+        lambda df, epoch: clean_evolving_batch(df, first + epoch, store, outputs, publish, seconds)
     )
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
