@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +44,20 @@ def key_features(recs: DataFrame, type_key: str = TYPE_KEY) -> DataFrame:
     return recs.withColumn("keys", F.array_remove(F.map_keys("fields"), type_key))
 
 
-def type_model(labelled: DataFrame, min_df: float = 2.0):
-    """Bernoulli naive Bayes over which field names a record carries."""
+def declared_fields(catalog: DataFrame) -> list[str]:
+    """All field names that the catalog declares, in order."""
+    return [r.field for r in catalog.select(F.explode("fields").alias("field")).distinct().orderBy("field").collect()]
+
+
+def type_model(labelled: DataFrame, fields: list[str]):
+    """Bernoulli naive Bayes over which of the ``fields`` a record carries.
+
+    Undeclared names say nothing about a type and grow with the log, so they are no features.
+    """
+    presence = CountVectorizerModel.from_vocabulary(fields, inputCol="keys", outputCol="features").setBinary(True)
     stages = [
         StringIndexer(inputCol="event_type", outputCol="label_idx"),
-        CountVectorizer(inputCol="keys", outputCol="features", binary=True, minDF=min_df),
+        presence,
         NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="bernoulli", smoothing=1.0),
     ]
     return Pipeline(stages=stages).fit(labelled)
@@ -77,6 +86,6 @@ def infer_event_type(spark: SparkSession, root: str) -> DataFrame:
     The model learns from records whose type matches the catalog exactly.
     """
     known, unknown = labelled_and_unlabelled(spark, root)
-    model = type_model(known.select("event_type", "keys"))
+    model = type_model(known.select("event_type", "keys"), declared_fields(event_schemas(spark, root)))
     out = predict_types(model, unknown.select(*MESSAGE_KEY, "event_type", "keys").withColumnRenamed("event_type", "raw_do"))
     return out.select(*MESSAGE_KEY, "raw_do", "inferred_type", "confidence")

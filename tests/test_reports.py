@@ -15,9 +15,10 @@ from sluice.operators.linking import components
 from sluice.operators.sketches import heavy_hitters
 from sluice.operators.stats import exact_quantile
 from sluice.plans import traffic
-from sluice.plans.devices import identifier_sets, labelled_and_unlabelled, predict_types, type_model
+from sluice.plans.devices import declared_fields, identifier_sets, labelled_and_unlabelled, predict_types, type_model
 from sluice.plans.silver import records
 from sluice.sources.settings import effective_settings, settings_problems
+from sluice.sources.tables import event_schemas
 
 
 def test_components_match_union_find(spark):
@@ -153,7 +154,7 @@ def test_type_inference_held_out_accuracy(spark, sf001):
     bucket = F.pmod(F.xxhash64("topic", "kafka_partition", "kafka_offset"), F.lit(5))
     train = known.where(bucket != 0).select("event_type", "keys")
     test = known.where(bucket == 0).select("event_type", "keys")
-    model = type_model(train)
+    model = type_model(train, declared_fields(event_schemas(spark, sf001)))
     scored = predict_types(model, test)
     accuracy = scored.where(F.col("inferred_type") == F.col("event_type")).count() / scored.count()
     assert accuracy >= 0.9
