@@ -154,6 +154,30 @@ def registry_at_batch(registry: DataFrame, batch: int, type_key: str = TYPE_KEY)
     )
 
 
+def registry_history(registry: DataFrame, first_records: DataFrame, batches: DataFrame, type_key: str = TYPE_KEY) -> DataFrame:
+    """Each type's schema as of every batch since the type's first record.
+
+    ``first_records`` has one row per type with the ``first`` batch that holds
+    it; ``batches`` are all batches.  They are numbered without gaps, so a type
+    names its batches by number instead of being compared with all of them.
+    """
+    numbered = batches.select("batch_id", F.row_number().over(Window.orderBy("batch_id")).alias("number"))
+    last = numbered.agg(F.max("number").alias("last"))
+    since = first_records.join(numbered, first_records["first"] == numbered["batch_id"]).select("event_type", "number")
+    wanted = since.select("event_type", F.explode(F.sequence("number", F.lit(last.scalar()))).alias("number")).join(numbered, "number")
+    joined = lookup_join(wanted, schemas_by_type(registry), ["event_type"], ["_schema_type"], null_safe=True)
+    known = F.coalesce(columns_as_of(F.col("_schema"), F.col("batch_id")), F.array().cast("array<string>"))
+    return joined.withColumn("columns", known).select(
+        "event_type",
+        "batch_id",
+        evolving_label(F.col("event_type")).alias("label"),
+        "columns",
+        F.array_join(F.array_remove("columns", type_key), ",").alias("file_header"),
+        F.size("columns").alias("n_columns"),
+        F.coalesce(F.exists("_schema", lambda c: c["first_batch"] == F.col("batch_id")), F.lit(False)).alias("changed"),
+    )
+
+
 def split_landed_line(lines: DataFrame, registry: DataFrame, type_key: str = TYPE_KEY, sep: str = EVOLVING_SEPARATOR) -> DataFrame:
     """Name the cells of landed lines with the type's final file columns.
 

@@ -14,7 +14,7 @@ from sluice.operators import evolve as E
 from sluice.operators import parse as P
 from sluice.plans.silver import messages, records
 from sluice.session import materialize
-from sluice.sources.tables import schema_state
+from sluice.sources.tables import ad_logs, schema_state
 
 OUTCOME_LANDED = "landed"
 OUTCOME_REJECTED = "rejected"
@@ -102,6 +102,14 @@ def registry_at_batch(spark: SparkSession, root: str, batch: int = 24000) -> Dat
     return E.registry_at_batch(reg, batch)
 
 
+def registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each type's schema as of every batch, to read any landed file by its batch."""
+    recs = records(spark, root)
+    first = recs.groupBy("event_type").agg(F.min("batch_id").alias("first"))
+    batches = materialize(ad_logs(spark, root).select("batch_id").where("batch_id IS NOT NULL").distinct(), "batches")
+    return E.registry_history(learned_registry(recs), first, batches)
+
+
 def join_learned_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct readable message with its type's columns as of its batch."""
     recs = records(spark, root)

@@ -92,6 +92,31 @@ def batch_throughput(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def offset_audit(spark: SparkSession, root: str, block: int = 100_000) -> DataFrame:
+    """Unbroken offset ranges of every topic partition, with the number of offsets lost before each.
+
+    Ranges are found within blocks of offsets first and joined where they
+    touch, so no task orders a whole topic partition.
+    """
+    source = ["topic", "kafka_partition"]
+    arrivals = [F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")]
+    raw = ad_logs(spark, root).groupBy(*source, F.col("kafka_offset").alias("offset"))
+    offsets = raw.agg(F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+    in_block = Window.partitionBy(*source, "block").orderBy("offset")
+    runs = offsets.withColumn("block", F.floor(F.col("offset") / block)).withColumn("run", F.col("offset") - F.row_number().over(in_block))
+    pieces = runs.groupBy(*source, "block", "run").agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), *arrivals)
+    in_order = Window.partitionBy(*source).orderBy("first_offset")
+    missing = F.col("first_offset") - F.lag("last_offset").over(in_order) - 1
+    ranges = pieces.withColumn("missing", missing).withColumn("range", F.count(F.when(F.col("missing") > 0, 1)).over(in_order))
+    return ranges.groupBy(*source, "range").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        (F.max("last_offset") - F.min("first_offset") + 1).alias("messages"),
+        F.max(F.when(F.col("missing") > 0, F.col("missing"))).alias("missing_before"),
+        *arrivals,
+    ).drop("range")
+
+
 def hot_device_keys(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` device keys with the most distinct collector messages."""
     raw = ad_logs(spark, root)

@@ -17,6 +17,7 @@ from sluice.defaults import WINDOW_SECONDS
 from sluice.functions.time import ctime_to_timestamp, seconds_between, window_start
 from sluice.operators import conform as C
 from sluice.operators import parse as P
+from sluice.plans.device_history import merge_profiles, profile_states, profiles
 from sluice.session import path_exists
 
 
@@ -146,6 +147,21 @@ def device_sessions(raw: DataFrame, gap: str = SESSION_GAP, horizon: str = "30 m
     return agg.select("msg_key", "session_start", "session_end", "messages", "types")
 
 
+def update_profiles(batch_df: DataFrame, epoch: int, root: str) -> None:
+    """Add one micro-batch to the stored device profiles; a replayed batch changes nothing."""
+    parsed = readable(batch_df).persist()  # parsed once, not once per attribute
+    try:
+        states = profile_states(parsed).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(root)
+    finally:
+        parsed.unpersist()
+
+
+def current_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profile of every device from all batches stored so far."""
+    return profiles(merge_profiles(spark.read.parquet(root)))
+
+
 def raise_drift_alerts(batch_df: DataFrame, epoch: int, catalog: DataFrame, alerts_root: str) -> None:
     """Store alerts for (type, field) pairs this batch carries for the first time.
 
