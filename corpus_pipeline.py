@@ -39,8 +39,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mixture.mix_sources(docs)
+    """Keeps the documents that the training mix takes; ``copies`` says how often each is to be read."""
+    return mixture.mix_sources(docs).where("taken > 0").withColumn("copies", (F.col("taken") / F.col("size")).cast("int"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

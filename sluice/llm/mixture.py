@@ -91,7 +91,7 @@ def route_tokens(groups: dict[str, tuple[list[str | None], int]], targets: dict[
 def mix_sources(
     docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", repeats: int = 3, seed: int = 17
 ) -> DataFrame:
-    """``docs`` without the text, with ``size``, ``source_size``, ``target`` and ``taken`` in words.
+    """``docs`` with ``size``, ``source_size``, ``target`` and ``taken`` in words; columns that already have these names are replaced.
 
     ``source_col`` holds one source or an array of them; a document of several
     sources shows the sums of their sizes and targets.  Without ``weights`` the
@@ -104,7 +104,12 @@ def mix_sources(
     sources = F.array_sort(F.array_distinct(source_col)) if listed else F.array(F.col(source_col).cast("string"))
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
     draw = F.xxhash64(F.lit(seed), id_col)
-    rows = written(docs.select(F.col(id_col).alias("id"), F.coalesce(sources, F.array(F.lit(None).cast("string"))).alias("sources"), size.alias("size"), draw.alias("draw")).withColumn("key", F.to_json("sources")), "sizes")
+    part = F.shiftrightunsigned(draw, 64 - (PARTS.bit_length() - 1))
+    # The number tells repeated rows apart; it is written, so it stays the same in every later read.
+    place = F.struct(part.alias("part"), draw.alias("draw"), size.alias("size"), F.monotonically_increasing_id().alias("number"))
+    sources = F.coalesce(sources, F.array(F.lit(None).cast("string")))
+    kept = written(docs.withColumns({"_sources": sources, "_key": F.to_json(sources), "_place": place}).drop("size", "source_size", "target", "taken"), "sizes")
+    rows = kept.select(F.col("_key").alias("key"), F.col("_sources").alias("sources"), F.col("_place").alias("place"), "_place.part", "_place.size")
 
     found = rows.groupBy("key").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
     groups = {r.key: (r.sources, r["size"]) for r in found}
@@ -123,12 +128,15 @@ def mix_sources(
 
     plan = [(key, sum(sizes[s] for s in members), float(sum(targets[s] for s in members)), *divmod(taken[key], total or 1)) for key, (members, total) in groups.items()]
     plan = docs.sparkSession.createDataFrame([(k, a, t, int(c), float(e)) for k, a, t, c, e in plan], "key string, source_size long, target double, copies long, extra double")
-    part = F.shiftrightunsigned("draw", 64 - (PARTS.bit_length() - 1))
-    rows = rows.withColumn("part", part)
     sums = rows.groupBy("key", "part").agg(F.sum("size").alias("here"))
     before = sums.select("key", "part", (F.sum("here").over(Window.partitionBy("key").orderBy("part")) - F.col("here")).alias("before"))
-    order = Window.partitionBy("key", "part").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.withColumn("upto", F.sum("size").over(order)).join(before, ["key", "part"]).join(F.broadcast(plan), "key")
+    order = Window.partitionBy("key", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.select("key", "part", "size", "place").withColumn("upto", F.sum("size").over(order)).join(before, ["key", "part"]).join(F.broadcast(plan), "key")
+    # Middles grow with the place, so the last place with one more copy decides for all: texts stay where they are.
     middle = F.col("before") + F.col("upto") - F.col("size") / 2
-    copies = F.col("copies") + ((middle <= F.col("extra")) & (F.col("copies") < repeats)).cast("long")
-    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target", (copies * F.col("size")).alias("taken"))
+    last = placed.where((middle <= F.col("extra")) & (F.col("copies") < repeats)).groupBy("key").agg(F.max("place").alias("_last"))
+    plan = plan.join(last, "key", "left").select(F.col("key").alias("_key"), "source_size", "target", F.col("copies").alias("_copies"), "_last")
+    copies = F.col("_copies") + F.coalesce(F.col("_place") <= F.col("_last"), F.lit(False)).cast("long")
+    size = F.col("_place.size")
+    columns = [c for c in kept.columns if c not in ("_sources", "_key", "_place")]
+    return kept.join(F.broadcast(plan), "_key").select(*columns, size.alias("size"), "source_size", "target", (copies * size).alias("taken"))

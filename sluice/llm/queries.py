@@ -77,7 +77,8 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    return mixture.mix_sources(_table(spark, folder, "documents"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    return mixture.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def related_documents(spark: SparkSession, folder: str) -> DataFrame:

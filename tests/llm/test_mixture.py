@@ -43,3 +43,10 @@ def test_overlapping_sources_and_odd_rows(spark):
     rows = mix_sources(docs).collect()
     assert len(rows) == 5 and sum(r.taken for r in rows) <= 9
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_documents_keep_their_columns_and_repeated_rows_are_dealt_singly(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "en", -1)] * 90 + [(2, "c d", "y", "de", -1)] * 10, "doc_id long, text string, source string, lang string, size int")
+    got = mix_sources(docs, {"x": 1, "y": 1}).collect()
+    assert sorted((r.doc_id, r.text, r.source, r.lang, r["size"]) for r in got) == [(1, "a b", "x", "en", 2)] * 90 + [(2, "c d", "y", "de", 2)] * 10
+    assert sum(r.taken for r in got if r.source == "x") == 140 and all(r.taken == 6 for r in got if r.source == "y")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from sluice.llm.leaks import find_leaks
+from sluice.llm.mixture import mix_sources
 
 
 def test_stages(spark, sf001):
@@ -17,7 +18,11 @@ def test_stages(spark, sf001):
     assert counts[0] > good > once >= clean == replaced > counts[0] / 2
     assert find_leaks(docs, spark.read.parquet(f"{sf001}/benchmark.parquet")).isEmpty()
     mixed = corpus_pipeline.mix_by_source(spark, docs, sf001)
-    assert mixed.count() == replaced and mixed.where("taken > 3 * size").isEmpty()
+    planned = {r.doc_id: r for r in mix_sources(docs).collect()}
+    rows = mixed.collect()
+    assert len(planned) == replaced and {r.doc_id for r in rows} == {i for i, r in planned.items() if r.taken}
+    assert len(rows) < replaced and mixed.columns[: len(columns)] == columns
+    assert all(r.text == planned[r.doc_id].text and 1 <= r.copies <= 3 and r.copies * r["size"] == planned[r.doc_id].taken for r in rows)
 
 
 def test_odd_rows(spark, sf001, data_root):
