@@ -46,7 +46,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Credential spans of each document; its source stands for the owner and the repository."""
+    """Credential spans of each document; its source stands for the owner."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
     return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
 

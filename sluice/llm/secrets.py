@@ -2,9 +2,11 @@
 
 Patterns find assignments, access keys and hexadecimal keys, and other long
 tokens as candidates.  Every candidate's hash is counted over the whole corpus
-by the distinct repositories and owners that hold it: an example from a manual
-turns up with many owners, a live credential with one.  Candidate tokens that
-belong to one owner join the findings.  Everything is DataFrame expressions.
+by the distinct texts and owners that hold it: an example from a manual turns up
+in different texts of many owners, a live credential in those of one.  Copies of
+a text elsewhere say nothing about its credentials, so they do not count.
+Candidate tokens that belong to one owner join the findings.  Everything is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -53,29 +55,32 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repository_col: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
     """One row per document: n_assign, n_access, n_hex, n_live, n_copied, base_spans and spans.
 
     ``base_spans`` lists pattern findings, ``spans`` also the other tokens that
-    one owner alone holds.  ``n_live`` counts the values that only one owner
-    has, ``n_copied`` those of several.  A null text is empty; null owners count
-    as one owner.  Rows with equal ids and texts get equal results.
+    belong to one owner.  A value belongs to one owner if some owner has every
+    different text that holds it, whoever else has copies of these texts.
+    ``n_live`` counts the values of one owner, ``n_copied`` the others.  A null
+    text is empty; null owners count as one owner.  Rows with equal ids and
+    texts get equal results.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     spans = F.concat(*(_matches(F.col("text"), k, *KINDS[kind]) for k, kind in enumerate(KINDS)))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.col(owner_col).cast("string").alias("owner"), F.col(repository_col).cast("string").alias("repository"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"))
     hashed = F.transform(F.array_sort(spans), lambda s: F.struct(s["start"], s["rank"], s["end"], F.sha2(s["value"], 256).alias("hash"), (F.size(F.array_distinct(F.split(s["value"], ""))) >= LEAST_VARIETY).alias("varied")))
-    rows = written(rows.select("id", "owner", "repository", F.xxhash64("text").alias("body"), hashed.alias("found")), "candidates")
+    rows = written(rows.select("id", "owner", F.xxhash64("text").alias("body"), hashed.alias("found")), "candidates")
 
-    each = rows.where(F.size("found") > 0).select("id", "body", "owner", "repository", F.explode("found").alias("s")).select("id", "body", "owner", "repository", "s.*")
-    places = each.select("hash", F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repository", F.lit("")).alias("repository")).distinct()
-    owners = places.groupBy("hash").agg(F.countDistinct("owner").alias("owners"), F.count("*").alias("repositories"))
-    known = each.join(owners, "hash")
-    live = (F.col("owners") == 1) & F.col("varied")
+    each = rows.where(F.size("found") > 0).select("id", "body", "owner", F.explode("found").alias("s")).select("id", "body", "owner", "s.*")
+    places = each.select("hash", "body", "owner").distinct()
+    most = places.groupBy("hash", "owner").count().groupBy("hash").agg(F.max("count").alias("most"))
+    texts = each.select("hash", "body").distinct().groupBy("hash").agg(F.count("*").alias("texts"))
+    known = each.join(most.join(texts, "hash").select("hash", (F.col("most") == F.col("texts")).alias("owned")), "hash")
+    live = F.col("owned") & F.col("varied")
     judged = known.groupBy("id", "body").agg(
         F.collect_set(F.when(live & (F.col("rank") >= len(BASE)), F.struct("start", "rank", "end"))).alias("more"),
         F.countDistinct(F.when(live, F.col("hash"))).alias("n_live"),
-        F.countDistinct(F.when(F.col("owners") > 1, F.col("hash"))).alias("n_copied"),
+        F.countDistinct(F.when(~F.col("owned"), F.col("hash"))).alias("n_copied"),
     )
     base = F.transform(F.filter("found", lambda s: s["rank"] < len(BASE)), lambda s: F.struct(s["start"], s["rank"], s["end"]))
     rows = rows.select(F.col("id").alias("doc"), F.col("body").alias("of"), base.alias("base"))
