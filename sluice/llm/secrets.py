@@ -26,7 +26,7 @@ KINDS = {
     "token": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}", 0, 20),
 }
 BASE = ("assign", "access", "hex")
-#: A value with fewer different characters is a placeholder.
+#: A value with fewer different characters is a placeholder; a short one needs half its length.
 LEAST_VARIETY = 8
 _SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
@@ -68,7 +68,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     spans = F.concat(*(_matches(F.col("text"), k, *KINDS[kind]) for k, kind in enumerate(KINDS)))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"))
-    hashed = F.transform(F.array_sort(spans), lambda s: F.struct(s["start"], s["rank"], s["end"], F.sha2(s["value"], 256).alias("hash"), (F.size(F.array_distinct(F.split(s["value"], ""))) >= LEAST_VARIETY).alias("varied")))
+    hashed = F.transform(F.array_sort(spans), lambda s: F.struct(s["start"], s["rank"], s["end"], F.sha2(s["value"], 256).alias("hash"), (F.size(F.array_distinct(F.split(s["value"], ""))) >= F.least(F.lit(LEAST_VARIETY), F.length(s["value"]) / 2)).alias("varied")))
     rows = written(rows.select("id", "owner", F.xxhash64("text").alias("body"), hashed.alias("found")), "candidates")
 
     each = rows.where(F.size("found") > 0).select("id", "body", "owner", F.explode("found").alias("s")).select("id", "body", "owner", "s.*")
