@@ -30,3 +30,14 @@ def test_odd_rows(spark, sf001, data_root):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() <= 4 and stage(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_singly(spark, sf001):
+    passage = spark.read.parquet(f"{sf001}/benchmark.parquet").where("length(text) > 100").first().text
+    words = [f"word{k}" for k in range(60)]
+    clean, near, other = " ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(7, clean), (7, passage), (None, other), (None, passage)], schema)
+    assert {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()} == {(7, clean), (None, other)}
+    docs = spark.createDataFrame([(1, clean), (2, near), (2, other), (None, near), (None, passage), (None, passage)], schema)
+    assert sorted(r.text for r in corpus_pipeline.keep_one_of_similar(spark, docs, sf001).collect()) == sorted([clean, other, passage])
