@@ -28,21 +28,27 @@ TRAINING_ROWS = 8000
 CALM = 8
 
 
+def _inside(found: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features of ``length`` units without those that reach into the next row, and each row's first one; ``first`` has each row's first unit."""
+    kept = np.ones(len(found), bool)
+    for k in range(1, length):
+        crossing = first[1:] - k
+        kept[crossing[(crossing >= 0) & (crossing < len(found))]] = False
+    return found[kept], np.concatenate([[0], np.cumsum(kept)])[np.minimum(first, len(found))]
+
+
 def _features(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind: the bucket of every feature in text order, and each row's first one."""
     shift = np.uint64(64 - BUCKET_BITS)
     hashes, first = hashing.words(offsets, data)
     yield (hashes >> shift).astype(np.int64), first
     pairs = hashing.mix(hashes[:-1] - hashes[1:])  # a word after itself is always the same pair
-    ends = np.minimum(first, len(pairs))
-    crossing = first[(first > 0) & (first < len(hashes))] - 1
-    pairs[crossing] = 1
-    yield (pairs >> shift).astype(np.int64), ends
+    yield _inside((pairs >> shift).astype(np.int64), first, 2)
     for length in (3, 4):
         runs = np.zeros(max(0, len(data) - length + 1), np.uint32)
         for k in range(length):
             runs |= data[k : k + len(runs)].astype(np.uint32) << np.uint32(8 * k)
-        yield ((runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64), np.minimum(offsets, len(runs))
+        yield _inside(((runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64), offsets, length)
 
 
 def _train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, epochs: int = 4, rate: float = 0.4) -> np.ndarray:

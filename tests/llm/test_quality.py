@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sluice.llm.quality import fit_quality, score_quality
+from sluice.llm import hashing
+from sluice.llm.quality import BUCKET_BITS, KINDS, _features, _score, fit_quality, score_quality
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -24,3 +27,12 @@ def test_odd_rows(spark):
     rows = score_quality(docs, fit_quality(docs, labels)).collect()
     assert len(rows) == 4 and all(0 <= r.score <= 1 for r in rows)
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_scores_do_not_depend_on_the_rows_beside():
+    model = np.random.default_rng(1).normal(0, 5, (KINDS << BUCKET_BITS) + 1).astype(np.float32)
+    texts = ["a", "short text", "", "é", "ab", "short text", "one two three four", None, "abc", "short text"]
+    alone = [_score(model, pa.array([text], pa.string()))[0] for text in texts]
+    assert np.allclose(_score(model, pa.array(texts)), alone, atol=1e-9)
+    (_, offsets, data), = hashing.chunks(pa.array(["ab cd", "x", "wxyz"]))
+    assert [np.diff(first).tolist() for _, first in _features(offsets, data)] == [[2, 1, 1], [1, 0, 0], [3, 0, 2], [2, 0, 1]]
