@@ -5,15 +5,17 @@ reaches the threshold.  Equal sets are one set from the start.  The rest is an
 inverted index over the part of each set that any linked partner must meet
 (its first elements in one global order, frequent shingles last):
 
-* Index lists are read in blocks.  Every entry knows from its position in its
-  set how large a partner may still be; a block whose partners are all too
-  small or too large is skipped whole.
-* A set that is similar to the first or last set of most of its lists takes that
-  one as its pivot, at a known distance.  Jaccard distance obeys the triangle
-  inequality, so the distance between two pivots settles most pairs of their
-  members: only pairs that it leaves open are compared themselves.
-
-So a group of n near copies costs n comparisons, not n squared, and no link is lost.
+* Every set is compared with the sets that lead most of its lists: the one with
+  the least id, and the one whose shingles are the most frequent, which stands in
+  the middle of its near copies.  The links found give first components, and
+  what holds for a lead then holds for all sets beside it: they need no answers
+  of their own to each other.
+* Every entry knows from its position in its set how large a partner may still
+  be.  Index lists are read in blocks of one component and similar sizes, and a
+  block whose partners are all too small or too large, or in the same component,
+  is skipped whole.  Only what remains is compared pair by pair.
+
+So a group of n near copies costs about n comparisons, not n squared, and no link is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm import hashing
@@ -30,6 +32,8 @@ from sluice.llm.tables import components, written
 
 #: Shingles beyond this frequency and one part in a million of all index entries are ordered last; at most a million are.
 FREQUENT, FREQUENT_PARTS = 32, 1 << 20
+#: The list of a frequent shingle is dealt over so many tasks.
+PARTS = 64
 _MARKS = [f"m{k}" for k in range(8)]
 
 
@@ -60,31 +64,49 @@ def _needed(n: int, percent: int) -> int:
     return (percent * n + 99) // 100
 
 
-def _index(percent: int, frequent: object = None):
-    """Mapper to index entries: the first shingles of each set, frequent ones last."""
+def _late(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which shingles are among the sorted ``frequent`` ones."""
+    if not len(frequent):
+        return np.zeros(len(own), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
+
+
+def _counted(percent: int, frequent: object = None):
+    """Mapper to the shingles to count: the first ones of each set by hash, or with ``frequent`` all those of sets that mostly consist of these."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            found = []
+            for _, sid, own in _sets(batch.column(0)):
+                first = own[: len(own) - _needed(len(own), percent) + 1]
+                if sid in seen or frequent and 2 * np.count_nonzero(_late(first, frequent.value)) < len(first):
+                    continue
+                seen.add(sid)
+                found.append(own if frequent else first)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["token"])
+
+    return tokens
+
+
+def _index(percent: int, frequent: object):
+    """Mapper to index entries: the first shingles of each set with their ``place``, behind ``rare`` others the frequent ones."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen = frequent.value if frequent else np.zeros(0, np.uint64), set()
+        seen = set()
         for batch in batches:
-            tokens, ids, sizes, reach = [], [], [], []
+            tokens, ids, places, sizes = [], [], [], []
             for _, sid, own in _sets(batch.column(0)):
                 if sid in seen:
                     continue
                 seen.add(sid)
-                n = len(own)
-                if len(last):
-                    late = last[np.minimum(np.searchsorted(last, own), len(last) - 1)] == own
-                    own = np.concatenate([own[~late], own[late]])
-                own = own[: n - _needed(n, percent) + 1]
-                tokens.append(own)
-                if frequent:
-                    ids.append(np.full(len(own), sid))
-                    sizes.append(np.full(len(own), n, np.int32))
-                    reach.append(((n - np.arange(len(own))) * (100 + percent) // percent - n).astype(np.int32))
+                n, late = len(own), _late(own, frequent.value)
+                tokens.append(np.concatenate([own[~late], own[late]])[: n - _needed(n, percent) + 1])
+                ids.append(sid), places.append(np.arange(len(tokens[-1]), dtype=np.int32)), sizes.append((n, n - np.count_nonzero(late)))
             if tokens:
-                columns = {"token": np.concatenate(tokens).view(np.int64)}
-                if frequent:
-                    columns |= {"sid": np.concatenate(ids), "n": np.concatenate(sizes), "reach": np.concatenate(reach)}
+                counts, sizes = [len(t) for t in tokens], np.array(sizes, np.int32)
+                columns = {"token": np.concatenate(tokens).view(np.int64), "sid": np.repeat(ids, counts), "place": np.concatenate(places), "n": np.repeat(sizes[:, 0], counts), "rare": np.repeat(sizes[:, 1], counts)}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
 
     return entries
@@ -118,16 +140,13 @@ class _Corpus:
         self.profiles = written(docs.mapInArrow(_profile, f"id {kind}, n long, sid long, {', '.join(f'{m} long' for m in _MARKS)}"), "profiles")
         self.sets = self.profiles.where("n > 0").groupBy("sid").agg(F.min("id").alias("id"), F.first("n").alias("n"), *(F.first(m).alias(m) for m in _MARKS))
 
-    def compared(self, pairs: DataFrame, slack: Column | None = None) -> DataFrame:
-        """Pairs (a, b, ...) with their exact Jaccard ``distance`` and whether they are ``linked``.
-
-        Pairs are left out that sizes and bitmaps show to be farther apart than the threshold plus ``slack``.
-        """
+    def compared(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs (a, b, ...) that are linked."""
         side = lambda s: self.sets.select(F.col("sid").alias(s), F.col("n").alias(f"n{s}"), *(F.col(m).alias(f"{m}{s}") for m in _MARKS))
         least = sum((F.bit_count(F.col(f"{m}a").bitwiseXOR(F.col(f"{m}b"))) for m in _MARKS), F.lit(0))
         total, apart = F.col("na") + F.col("nb"), F.greatest(least, F.abs(F.col("na") - F.col("nb")))
-        limit = F.lit(1 - self.percent / 100 + 1e-9) + (slack if slack is not None else F.lit(0.0))
-        near = pairs.join(side("a"), "a").join(side("b"), "b").where(2 * apart / (total + apart) <= limit)
+        # Linked sets differ in few elements, and sizes and bitmaps show some of the differences.
+        near = pairs.join(side("a"), "a").join(side("b"), "b").where((100 + self.percent) * apart <= (100 - self.percent) * total)
         near = written(near.select(*pairs.columns, "na", "nb"), "pairs")
         wanted = near.select(F.col("a").alias("sid")).unionByName(near.select(F.col("b").alias("sid"))).distinct()
         rows = self.sets.join(wanted, "sid").select(F.col("id").alias("of")).distinct()
@@ -135,36 +154,73 @@ class _Corpus:
         sets = written(texts.mapInArrow(_elements, "sid long, elements binary"), "sets")
         both = near.select("a", "b").distinct().join(sets.select(F.col("sid").alias("b"), F.col("elements").alias("eb")), "b")
         both = both.join(sets.select(F.col("sid").alias("a"), F.col("elements").alias("ea")), "a").select("a", "b", "ea", "eb")
-        shared = written(both.mapInArrow(_overlaps, "a long, b long, shared long").distinct(), "overlaps")
-        union = F.col("na") + F.col("nb") - F.col("shared")
-        return near.join(shared, ["a", "b"]).select(*pairs.columns, (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= self.percent * union).alias("linked"))
+        shared = both.mapInArrow(_overlaps, "a long, b long, shared long").distinct()
+        linked = 100 * F.col("shared") >= self.percent * (F.col("na") + F.col("nb") - F.col("shared"))
+        return near.join(shared, ["a", "b"]).where(linked).select(*pairs.columns)
 
 
 def _led(entries: DataFrame) -> DataFrame:
-    """Entries of lists with two sets at least, with each list's first and last set."""
-    same = Window.partitionBy("token")
-    return entries.withColumns({"least_sid": F.min("sid").over(same), "most_sid": F.max("sid").over(same)}).where("least_sid < most_sid")
+    """Entries of lists with two sets at least, with the list's least set and its most central one."""
+    central = F.struct(-F.col("rare") / F.col("n"), "n", "sid")
+    leads = entries.groupBy("token").agg(F.min("sid").alias("least"), F.max("sid").alias("most"), F.max_by("sid", central).alias("central"))
+    return entries.join(leads.where("least < most").drop("most"), "token")
 
 
 def _stars(corpus: _Corpus, lists: DataFrame) -> DataFrame:
-    """Links (a, b, sid, distance) of each set with the first or the last set of most of its lists."""
+    """Links (a, b) of each set with the sets that lead most of its lists."""
     leads = []
-    for end in ("least_sid", "most_sid"):
-        votes = lists.where(F.col(end) != F.col("sid")).groupBy("sid", F.col(end).alias("lead")).count()
+    for lead in ("least", "central"):
+        votes = lists.where(F.col(lead) != F.col("sid")).groupBy("sid", F.col(lead).alias("lead")).count()
         leads.append(votes.groupBy("sid").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead")))
-    pairs = leads[0].unionByName(leads[1]).select(F.least("sid", "lead").alias("a"), F.greatest("sid", "lead").alias("b"), "sid").distinct()
-    return written(corpus.compared(pairs).where("linked"), "stars")
+    pairs = leads[0].unionByName(leads[1]).select(F.least("sid", "lead").alias("a"), F.greatest("sid", "lead").alias("b")).distinct()
+    return written(corpus.compared(pairs), "stars")
+
+
+def _open_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may be linked by their sizes and the places of a shared shingle."""
+    known = labels.withColumnRenamed("node", "sid")
+    placed = lists.join(known, "sid", "left").select("token", "sid", "n", "reach", F.coalesce("label", "sid").alias("label"))
+    sizes = lambda n: F.floor(10 * F.log(n)).cast("int")
+    # A larger set meets a smaller one in the block of its own size, up to which the smaller one must reach.
+    role = lambda sizes, s: ("token", sizes.alias("sizes"), *(F.col(c).alias(f"{c}_{s}") for c in ("label", "sid", "n", "reach")))
+    larger = placed.select(*role(sizes("n"), "a"))
+    smaller = placed.where("reach >= n").select(*role(F.explode(F.sequence(sizes("n"), sizes("reach"))), "b"))
+    fits = "n_b <= reach_a AND n_a <= reach_b"
+    block = lambda side, s: side.groupBy("token", "sizes", f"label_{s}").agg(F.min(f"n_{s}").alias(f"n_{s}"), F.max(f"reach_{s}").alias(f"reach_{s}"))
+    blocks = block(larger, "a").join(block(smaller, "b"), ["token", "sizes"]).where(f"label_a != label_b AND {fits}")
+    blocks = written(blocks.select("token", "sizes", "label_a", "label_b"), "blocks")
+    pairs = blocks.join(larger, ["token", "sizes", "label_a"]).join(smaller, ["token", "sizes", "label_b"]).where(f"{fits} AND n_b <= n_a")
+    return pairs.select(F.least("sid_a", "sid_b").alias("a"), F.greatest("sid_a", "sid_b").alias("b")).distinct()
+
+
+def _frequent(corpus: _Corpus) -> np.ndarray:
+    """The frequent shingles, sorted; at most two million.
+
+    A set's first shingles by hash are a fair part of it.  Where they are mostly
+    frequent, the others may be as well, so these sets are counted whole.
+    """
+    texts, percent = corpus.docs.select("text"), corpus.percent
+    entries = corpus.profiles.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
+    found = np.zeros(0, np.uint64)
+    for share in (1, 100 / (100 - percent)):
+        known = corpus.docs.sparkSession.sparkContext.broadcast(found) if share > 1 else None
+        counts = texts.mapInArrow(_counted(percent, known), "token long").groupBy("token").count()
+        more = counts.where(F.col("count") > FREQUENT + share * entries / FREQUENT_PARTS).select("token").toArrow()["token"].to_numpy()
+        found = np.union1d(found, more.astype(np.int64).view(np.uint64))
+    return found
 
 
 def _lists(corpus: _Corpus) -> DataFrame:
-    """Index entries whose shingle occurs in two sets at least, each with the list's first and last set."""
-    spark, percent, texts = corpus.docs.sparkSession, corpus.percent, corpus.docs.select("text")
-    entries = corpus.profiles.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
-    counts = texts.mapInArrow(_index(percent), "token long").groupBy("token").count()
-    frequent = counts.where(F.col("count") > FREQUENT + entries / FREQUENT_PARTS).select("token").toArrow()["token"].to_numpy()
-    last = spark.sparkContext.broadcast(np.sort(frequent.astype(np.int64).view(np.uint64)))
-    index = texts.mapInArrow(_index(percent, last), "token long, sid long, n int, reach int")
-    return written(_led(index), "lists")
+    """Index entries whose shingle occurs in two sets at least; ``reach`` is the greatest size of a linked set that shares no earlier shingle."""
+    frequent = corpus.docs.sparkSession.sparkContext.broadcast(_frequent(corpus))
+    index = corpus.docs.select("text").mapInArrow(_index(corpus.percent, frequent), "token long, sid long, place int, n int, rare int")
+    # Lists of frequent shingles are kept whole, so their parts may lie in different tasks.
+    often = F.col("place") >= F.col("rare")
+    index = index.withColumn("part", F.when(often, F.pmod("sid", F.lit(PARTS))).otherwise(0))
+    part = Window.partitionBy("token", "part")
+    shared = index.withColumn("shared", often | (F.min("sid").over(part) < F.max("sid").over(part))).where("shared").drop("shared").distinct()
+    reach = F.floor((F.col("n") - F.col("place")) * (100 + corpus.percent) / corpus.percent + 1e-9) - F.col("n")
+    return written(shared.select("token", "sid", "n", "rare", reach.cast("int").alias("reach")), "lists")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -179,48 +235,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lists = _lists(corpus)
 
     # A large group can lead all lists of a smaller one beside it, so sets left without a link choose once more among themselves.
-    near = _stars(corpus, lists)
-    linked = near.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
-    near = near.unionByName(_stars(corpus, _led(lists.join(linked, "sid", "left_anti"))))
-    links = near.select("a", "b").distinct()
-    other = F.when(F.col("a") == F.col("sid"), F.col("b")).otherwise(F.col("a"))
-    stars = near.groupBy(F.col("sid").alias("b")).agg(F.min_by(other, F.struct("distance", other)).alias("a"), F.min("distance").alias("distance"))
-
-    def apart(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        """Pairs that the links known so far do not join already."""
-        label = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
-        return pairs.join(label(a), a, "left").join(label(b), b, "left").where(F.coalesce(f"label_{a}", a) != F.coalesce(f"label_{b}", b)).select(*pairs.columns)
-
-    labels = components(links)
-    # Pivots that meet in a list, block by block.
-    member = stars.select(F.col("b").alias("sid"), F.col("a").alias("of"), "distance")
-    placed = lists.join(member, "sid", "left").select("token", "sid", "n", "reach", F.coalesce("of", "sid").alias("pivot"), F.coalesce("distance", F.lit(0.0)).alias("radius"))
-    blocks = placed.groupBy("token", "pivot").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("reach"))
-    one, other = (blocks.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("pivot", "least", "most", "reach"))) for s in "ab")
-    fits = (F.col("least_a") <= F.col("reach_b")) & (F.col("least_b") <= F.col("reach_a"))
-    meet = one.join(other, "token").where("pivot_a < pivot_b").groupBy(F.col("pivot_a").alias("a"), F.col("pivot_b").alias("b"))
-    meet = meet.agg(F.count("*").alias("shared"), F.min(F.least("least_a", "least_b")).alias("least"), F.max(F.greatest("most_a", "most_b")).alias("most"), F.max(fits).alias("fits"))
-    # Linked members share only the lists in which their pivots meet and what lies beyond the index of the larger one.
-    overlap, beyond = percent / (100 + percent), percent / 100
-    meet = meet.where("fits").where(F.col("shared") + beyond * F.col("most") + 1e-6 >= overlap * (F.col("least") + F.col("most"))).select("a", "b")
-    meet = apart(meet, "a", "b")
-    radius = stars.groupBy("a").agg(F.max("distance").alias("r"))
-    for s in "ab":
-        meet = meet.join(radius.select(F.col("a").alias(s), F.col("r").alias(f"r{s}")), s, "left").fillna(0.0, [f"r{s}"])
-    pivots = written(corpus.compared(meet, F.col("ra") + F.col("rb")), "pivots")
-    links = links.unionByName(pivots.where("linked").select("a", "b"))
-
-    # Members whose pivots are neither linked nor far enough apart, unless links join them already.
-    labels = components(links)
-    open_pairs = pivots.where(~F.col("linked") & (F.col("distance") <= 1 - percent / 100 + 1e-9 + F.col("ra") + F.col("rb")))
-    open_pairs = written(apart(open_pairs, "a", "b").select(F.col("a").alias("pivot_a"), F.col("b").alias("pivot_b"), "distance"), "open")
-    if not open_pairs.isEmpty():
-        one, other = (placed.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("sid", "n", "reach", "pivot", "radius"))) for s in "ab")
-        rest = open_pairs.join(one, "pivot_a").join(other, ["token", "pivot_b"]).where(
-            "n_a <= reach_b and n_b <= reach_a and (sid_a != pivot_a or sid_b != pivot_b)"
-        ).where(F.col("distance") <= 1 - percent / 100 + 1e-9 + F.col("radius_a") + F.col("radius_b"))
-        found = corpus.compared(rest.select(F.least("sid_a", "sid_b").alias("a"), F.greatest("sid_a", "sid_b").alias("b")).distinct())
-        labels = components(written(links.unionByName(found.where("linked").select("a", "b")), "links"))
+    links = _stars(corpus, _led(lists))
+    linked = links.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
+    links = links.unionByName(_stars(corpus, _led(lists.join(linked, "sid", "left_anti"))))
+    found = corpus.compared(_open_pairs(lists, components(links)))
+    labels = components(written(links.unionByName(found), "links"))
 
     of_set = corpus.sets.select("sid", "id").join(labels.withColumnRenamed("node", "sid"), "sid", "left").withColumn("label", F.coalesce("label", "sid"))
     least = of_set.groupBy("label").agg(F.min("id").alias("component_id"))

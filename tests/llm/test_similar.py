@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from sluice.llm import similar
 from sluice.llm.similar import link_similar
 
 
@@ -69,3 +70,24 @@ def test_empty_table_and_clashing_columns(spark):
     assert link_similar(rows).count() == 0
     rows = spark.createDataFrame([(1, "a b", "x", 1, 1), (2, "a b", "y", 2, 2)], rows.schema)
     assert {(r.doc_id, r.component_id) for r in link_similar(rows).collect()} == {(1, 1), (2, 1)}
+
+
+def test_compares_few_pairs_of_texts_that_are_alike_but_not_linked(spark, monkeypatch):
+    rng, compared = random.Random(5), []
+
+    def written(df, name, plain=similar.written):
+        rows = plain(df, name)
+        compared.extend([rows.count()] * (name == "pairs"))
+        return rows
+
+    monkeypatch.setattr(similar, "written", written)
+    text, rows = [f"w{k}" for k in range(90)], []
+    for k in range(1200):
+        own = list(text)
+        for place in rng.sample(range(90), 3):
+            own[place] = f"x{rng.random()}"
+        rows.append((k, " ".join(own)))
+    check(spark, rows[:300])
+    compared.clear()
+    link_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum(compared) < len(rows)
