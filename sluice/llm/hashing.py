@@ -32,8 +32,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_RATIO))
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[32, *range(9, 14)]] = True
+#: Bytes outside ASCII letters, digits and other alphabets' letters.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _PUNCTUATION = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -77,19 +79,11 @@ def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * _power(_RATIO_INVERSE, len(sums))[start])
 
 
-def words(offsets: np.ndarray, data: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each row's first word (with one end more).
-
-    Words are runs of bytes other than space and control white space, A-Z read
-    as a-z.  With ``letters_only`` ASCII punctuation is ignored.
-    """
-    if letters_only:
-        kept = ~_PUNCTUATION[data]
-        offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
-        data = data[kept]
+def spans(offsets: np.ndarray, data: np.ndarray, outside: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are not ``outside``, and each row's first run (with one end more)."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    inside = ~outside[data]
     before = np.concatenate([[False], inside[:-1]])
     after = np.concatenate([inside[1:], [False]])
     edges = offsets[(offsets > 0) & (offsets < len(data))]
@@ -97,7 +91,33 @@ def words(offsets: np.ndarray, data: np.ndarray, letters_only: bool = False) ->
     after[edges - 1] = False
     before[0] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return range_hash(prefix_sums(data, _FOLDED), start, end), np.searchsorted(start, offsets)
+    return start, end, np.searchsorted(start, offsets)
+
+
+def words(offsets: np.ndarray, data: np.ndarray, letters_only: bool = False, outside: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each row's first word (with one end more).
+
+    Words are runs of bytes other than space and control white space, or than
+    those ``outside``, A-Z read as a-z.  With ``letters_only`` ASCII punctuation
+    is ignored.
+    """
+    if letters_only:
+        kept = ~_PUNCTUATION[data]
+        offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
+        data = data[kept]
+    start, end, first = spans(offsets, data, outside)
+    return range_hash(prefix_sums(data, _FOLDED), start, end) if len(start) else np.zeros(0, np.uint64), first
+
+
+def counted_words(column: pa.Array, outside: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of rows: first row, words per row, and (row, word, times) for the distinct words of each."""
+    for row, offsets, data in chunks(column):
+        found, first = words(offsets, data, outside=outside)
+        of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+        order = np.lexsort((found, of))
+        found, of = found[order], of[order]
+        new = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (of[1:] != of[:-1])])[: len(found)])
+        yield row, np.diff(first), of[new], found[new], np.diff(np.append(new, len(found)))
 
 
 def sequence_hash(hashes: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:

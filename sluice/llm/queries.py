@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import leaks, mixture, quality, repeats, search, secrets, similar, surrogates, tokens, urls
+from sluice.llm import importance, leaks, mixture, quality, ranking, repeats, search, secrets, similar, surrogates, tokens, urls
 
 #: Longest rule wins; a rule holds for the host, its subdomains and all paths that begin like it.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -48,7 +48,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credential spans of each document; its source stands for the owner."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
-    return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_live", "n_copied")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +85,13 @@ def related_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most relevant to the whole text of every fiftieth document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return search.search_top(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document looks like the benchmark, and its rank among those drawn for that."""
+    return importance.rank_by_importance(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the words of each benchmark item."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

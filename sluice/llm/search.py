@@ -17,27 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm import hashing
+from sluice.llm.asked import numbered, passes
 from sluice.llm.tables import written
 
-#: So many queries search the corpus at once; more take several passes.
-QUERIES_PER_PASS = 8192
+#: Queries with about so many distinct terms together search the corpus at once; more take several passes.
+TERMS_PER_PASS = 2_000_000
 BLOCK_DOCS = 256
 K1, B = 1.2, 0.75
 #: Terms in at least this share of a shard's documents are scored by a dense product.
 DENSE_SHARE = 0.04
 
 
-def _term_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For runs of rows: first row, words per row, and (row, word, times) for the distinct words of each."""
-    for row, offsets, data in hashing.chunks(column):
-        hashes, first = hashing.words(offsets, data)
-        of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        order = np.lexsort((hashes, of))
-        hashes, of = hashes[order], of[order]
-        new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1])])[: len(hashes)])
-        yield row, np.diff(first), of[new], hashes[new], np.diff(np.append(new, len(hashes)))
-
-
 def _known(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words are terms, and their places in the sorted ``terms``."""
     at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
@@ -51,7 +41,7 @@ def _frequencies(terms: object):
         total, docs, length = np.zeros(len(terms.value), np.int64), 0, 0
         for batch in batches:
             docs += len(batch)
-            for _, lengths, _, words, _ in _term_counts(batch.column(0)):
+            for _, lengths, _, words, _ in hashing.counted_words(batch.column(0)):
                 length += int(lengths.sum())
                 known, at = _known(terms.value, words)
                 total += np.bincount(at[known], minlength=len(total))
@@ -62,26 +52,19 @@ def _frequencies(terms: object):
 
 
 class Queries:
-    """A set of queries as (query, term, weight) triples sorted by term."""
+    """A set of queries as (query, term, weight) triples sorted by query."""
 
     def __init__(self, count: int, query: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: np.ndarray):
-        order = np.argsort(term, kind="stable")
-        self.count, self.query, self.weight, self.terms = count, query[order], weight[order], terms
-        self.first = np.searchsorted(term[order], np.arange(len(terms) + 1))
-
-    def dense(self, chosen: np.ndarray) -> np.ndarray:
-        """Weights of the chosen terms, one row per query."""
-        out = np.zeros((self.count, len(chosen)))
-        for k, term in enumerate(chosen):
-            own = slice(self.first[term], self.first[term + 1])
-            out[self.query[own], k] = self.weight[own]
-        return out
+        self.count, self.query, self.term, self.weight, self.terms = count, query, term, weight, terms
 
-    def spread(self, term: np.ndarray, place: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, place, weight times value) for every query that has each posting's term."""
-        times = self.first[term + 1] - self.first[term]
-        at = np.repeat(self.first[term] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        return self.query[at], np.repeat(place, times), self.weight[at] * np.repeat(value, times)
+    def split(self, dense: np.ndarray) -> tuple[np.ndarray, Queries]:
+        """Weights of the ``dense`` terms, one row per query, and the queries without these terms."""
+        place = np.full(len(self.terms), -1)
+        place[dense] = np.arange(len(dense))
+        at = place[self.term]
+        some, out = at >= 0, np.zeros((self.count, len(dense)))
+        out[self.query[some], at[some]] = self.weight[some]
+        return out, Queries(self.count, self.query[~some], self.term[~some], self.weight[~some], self.terms)
 
 
 class Top:
@@ -100,39 +83,56 @@ class Top:
             self.score[rows], self.doc[rows] = np.take_along_axis(score, best, 1), np.take_along_axis(doc, best, 1)
 
 
-def _search_shard(queries: Queries, top: Top, ids: np.ndarray, postings: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
-    """Add a shard's documents to ``top``; postings are (document, term, score), documents in block order."""
+def _search_shard(queries: Queries, top: Top, ids: np.ndarray, postings: tuple[np.ndarray, np.ndarray, np.ndarray]) -> int:
+    """Add a shard's documents to ``top``; postings are (document, term, score), documents in block order.
+
+    Returns how many scores of rare terms were added up.
+    """
     doc, term, score = postings
     blocks = -(-len(ids) // BLOCK_DOCS)
-    block = doc // BLOCK_DOCS
     often = np.bincount(term, minlength=len(queries.terms)) >= max(2, DENSE_SHARE * len(ids))
     common = np.flatnonzero(often)
     place = np.zeros(len(queries.terms), np.int64)
     place[common] = np.arange(len(common))
-    dense, weights = often[term], queries.dense(common)
+    dense = often[term]
+    weights, queries = queries.split(common)
     matrix = np.zeros((len(ids), len(common)))
     matrix[doc[dense], place[term[dense]]] = score[dense]
-    most = np.zeros((blocks, len(common)))
-    np.maximum.at(most, (block[dense], place[term[dense]]), score[dense])
-    query, at, value = queries.spread(term[~dense], doc[~dense], score[~dense])
-    # A rare term's scores may all be in one block; their sum bounds any one document.
-    bound = weights @ most.T + np.bincount(query * blocks + at // BLOCK_DOCS, value, queries.count * blocks).reshape(queries.count, blocks)
-    order = np.argsort(at // BLOCK_DOCS, kind="stable")
-    query, at, value = query[order], at[order], value[order]
-    edges = np.searchsorted(at // BLOCK_DOCS, np.arange(blocks + 1))
+    most = np.maximum.reduceat(matrix, np.arange(0, len(ids), BLOCK_DOCS), axis=0)
+    bound = weights @ most.T
+
+    # Postings of rare terms by block and term, and the greatest score of each term in each block.
+    doc, term, score = doc[~dense], term[~dense], score[~dense]
+    order = np.lexsort((term, doc // BLOCK_DOCS))
+    doc, term, score = doc[order], term[order], score[order]
+    block = doc // BLOCK_DOCS
+    first = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])[: len(term)])
+    times, greatest = np.diff(np.append(first, len(term))), np.maximum.reduceat(score, first) if len(first) else score
+    edges, place, added = np.searchsorted(block[first], np.arange(blocks + 1)), np.full(len(queries.terms), -1), 0
     for b in np.argsort(-bound.sum(axis=0)):
-        open_queries = np.flatnonzero((bound[:, b] > 0) & (bound[:, b] + 1e-6 >= top.score[:, -1]))
-        if not len(open_queries):
+        here = slice(edges[b], edges[b + 1])
+        place[term[first[here]]] = np.arange(edges[b], edges[b + 1])
+        at = place[queries.term]
+        place[term[first[here]]] = -1
+        hit = np.flatnonzero(at >= 0)
+        query, at = queries.query[hit], at[hit]
+        limit = bound[:, b] + np.bincount(query, queries.weight[hit] * greatest[at], queries.count)
+        opened = (limit > 0) & (limit + 1e-6 >= top.score[:, -1])
+        chosen = np.flatnonzero(opened)
+        if not len(chosen):
             continue
         low, high = b * BLOCK_DOCS, min((b + 1) * BLOCK_DOCS, len(ids))
-        scores = weights[open_queries] @ matrix[low:high].T
-        row = np.full(queries.count, -1)
-        row[open_queries] = np.arange(len(open_queries))
-        own = slice(edges[b], edges[b + 1])
-        here = row[query[own]] >= 0
-        flat = row[query[own]][here] * (high - low) + at[own][here] - low
-        scores += np.bincount(flat, value[own][here], scores.size).reshape(scores.shape)
-        top.add(open_queries, np.round(scores, 6), ids[low:high])
+        scores = weights[chosen] @ matrix[low:high].T
+        # Only the postings of queries that the bounds leave open are added up.
+        row, wanted = np.cumsum(opened) - 1, opened[query]
+        query, at, weight = query[wanted], at[wanted], queries.weight[hit[wanted]]
+        n = times[at]
+        posting = np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        flat = np.repeat(row[query] * (high - low), n) + doc[posting] - low
+        scores += np.bincount(flat, np.repeat(weight, n) * score[posting], scores.size).reshape(scores.shape)
+        top.add(chosen, np.round(scores, 6), ids[low:high])
+        added += len(posting)
+    return added
 
 
 def _search(shared: object, k: int):
@@ -141,7 +141,7 @@ def _search(shared: object, k: int):
         top = Top(queries.count, k)
         for batch in batches:
             ids, lengths, docs, terms, times = batch.column(0).to_numpy(), np.zeros(len(batch), np.int64), [], [], []
-            for row, n, of, words, count in _term_counts(batch.column(1)):
+            for row, n, of, words, count in hashing.counted_words(batch.column(1)):
                 known, at = _known(queries.terms, words)
                 lengths[row : row + len(n)] = n
                 docs.append(row + of[known]), terms.append(at[known]), times.append(count[known])
@@ -152,7 +152,7 @@ def _search(shared: object, k: int):
             rank[order] = np.arange(len(order))
             _search_shard(queries, top, ids[order], (rank[doc], term, score))
         query, place = np.nonzero(top.score > 0)
-        yield pa.RecordBatch.from_arrays([pa.array(names[query]), pa.array(top.doc[query, place]), pa.array(top.score[query, place])], ["query_id", "doc_id", "score"])
+        yield pa.RecordBatch.from_arrays([pa.array(names[query]), pa.array(top.doc[query, place]), pa.array(top.score[query, place])], ["query", "doc_id", "score"])
 
     return search
 
@@ -167,25 +167,17 @@ def search_top(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     """
     spark = docs.sparkSession
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    asked = queries.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("query_id"), F.col(text_col).alias("text")).distinct()
-    passes = -(-asked.count() // QUERIES_PER_PASS)
-    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
-    for p in range(passes):
-        part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == p).toArrow().combine_chunks()
-        of, words, times = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for row, _, query, word, count in _term_counts(part["text"]):
-            of.append(row + query), words.append(word), times.append(count)
-        of, words, times = np.concatenate(of), np.concatenate(words), np.concatenate(times)
-        if not len(words):
-            continue
-        terms, term = np.unique(words, return_inverse=True)
+    asked = numbered(queries.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("query_id"), F.col(text_col).alias("text")))
+    found = spark.createDataFrame([], "query long, doc_id long, score double")
+    for numbers, terms, query, term, times in passes(asked, hashing.WHITE_SPACE, TERMS_PER_PASS):
         counts = texts.select("text").mapInArrow(_frequencies(spark.sparkContext.broadcast(terms)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
         place, n = counts["term"].to_numpy(), counts["n"].to_numpy()
         frequency = np.zeros(len(terms), np.int64)
         frequency[place[place >= 0]] = n[place >= 0]
         size, length = (int(n[place == x].sum()) for x in (-1, -2))
         rarity = np.log(1 + (size - frequency + 0.5) / (frequency + 0.5))
-        shared = spark.sparkContext.broadcast((part["query_id"].to_numpy(), Queries(len(part), of, term, times.astype(float), terms), rarity, max(length, 1) / max(size, 1)))
-        found = found.unionByName(written(texts.mapInArrow(_search(shared, k), "query_id long, doc_id long, score double"), "found"))
+        shared = spark.sparkContext.broadcast((numbers, Queries(len(numbers), query, term, times.astype(float), terms), rarity, max(length, 1) / max(size, 1)))
+        found = found.unionByName(written(texts.mapInArrow(_search(shared, k), "query long, doc_id long, score double"), "found"))
+    found = found.join(asked.select("query", "query_id"), "query").select("query_id", "doc_id", "score")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

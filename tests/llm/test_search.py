@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+
 from sluice.llm import search
 
 
@@ -35,7 +37,7 @@ def same(got, expected):
 
 
 def test_equals_all_scores(spark, sf001, monkeypatch):
-    monkeypatch.setattr(search, "QUERIES_PER_PASS", 13)
+    monkeypatch.setattr(search, "TERMS_PER_PASS", 500)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     rows = [tuple(r) for r in docs.collect()]
     queries = docs.where("doc_id % 50 = 0")
@@ -48,3 +50,14 @@ def test_odd_rows(spark):
     known = [r for r in rows if r[0]]
     assert same(search.search_top(docs, docs.where("doc_id < 5"), 3).collect(), plain(known, [known[2], known[4]], 3))
     assert search.search_top(docs.limit(0), docs).count() == 0 and search.search_top(docs, docs.limit(0)).count() == 0
+
+
+def test_skipped_blocks_cost_nothing():
+    """One block holds the best documents for a rare term, so the postings of the others are never read."""
+    docs = np.arange(64 * search.BLOCK_DOCS)
+    rare = docs[:: 32]
+    queries = search.Queries(1, np.array([0]), np.array([0]), np.array([1.0]), np.array([7], np.uint64))
+    score = np.where(rare < search.BLOCK_DOCS, 5.0, 1.0)
+    top = search.Top(1, 5)
+    added = search._search_shard(queries, top, docs, (rare, np.zeros(len(rare), np.int64), score))
+    assert top.doc[0].tolist() == rare[:5].tolist() and added == search.BLOCK_DOCS // 32
