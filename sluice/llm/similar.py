@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm import hashing
@@ -32,7 +32,7 @@ from sluice.llm.tables import components, written
 
 #: Shingles beyond this frequency and one part in a million of all index entries are ordered last; at most a million are.
 FREQUENT, FREQUENT_PARTS = 32, 1 << 20
-#: The list of a frequent shingle is dealt over so many tasks.
+#: The list of a frequent shingle is dealt over so many tasks; other lists of more sets are long as well.
 PARTS = 64
 _MARKS = [f"m{k}" for k in range(8)]
 
@@ -159,15 +159,11 @@ class _Corpus:
         return near.join(shared, ["a", "b"]).where(linked).select(*pairs.columns)
 
 
-def _led(entries: DataFrame) -> DataFrame:
-    """Entries of lists with two sets at least, with the list's least set and its most central one."""
-    central = F.struct(-F.col("rare") / F.col("n"), "n", "sid")
-    leads = entries.groupBy("token").agg(F.min("sid").alias("least"), F.max("sid").alias("most"), F.max_by("sid", central).alias("central"))
-    return entries.join(leads.where("least < most").drop("most"), "token")
-
-
 def _stars(corpus: _Corpus, lists: DataFrame) -> DataFrame:
     """Links (a, b) of each set with the sets that lead most of its lists."""
+    # The parts of a long list have the leads of the whole list.
+    leads = lists.where("long").groupBy("token").agg(F.min("least").alias("least"), F.max_by("sid", _central()).alias("central"))
+    lists = lists.where("NOT long").select("sid", "least", "central").unionByName(lists.where("long").select("token", "sid").join(leads, "token").drop("token"))
     leads = []
     for lead in ("least", "central"):
         votes = lists.where(F.col(lead) != F.col("sid")).groupBy("sid", F.col(lead).alias("lead")).count()
@@ -176,21 +172,31 @@ def _stars(corpus: _Corpus, lists: DataFrame) -> DataFrame:
     return written(corpus.compared(pairs), "stars")
 
 
-def _open_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in different components that may be linked by their sizes and the places of a shared shingle."""
-    known = labels.withColumnRenamed("node", "sid")
-    placed = lists.join(known, "sid", "left").select("token", "sid", "n", "reach", F.coalesce("label", "sid").alias("label"))
+_FITS = "label_a != label_b AND n_b <= n_a AND n_b <= reach_a AND n_a <= reach_b"
+
+
+def _near_in_long_lists(lists: DataFrame) -> DataFrame:
+    """Pairs of entries of long lists, read in blocks of one component and similar sizes."""
     sizes = lambda n: F.floor(10 * F.log(n)).cast("int")
     # A larger set meets a smaller one in the block of its own size, up to which the smaller one must reach.
     role = lambda sizes, s: ("token", sizes.alias("sizes"), *(F.col(c).alias(f"{c}_{s}") for c in ("label", "sid", "n", "reach")))
-    larger = placed.select(*role(sizes("n"), "a"))
-    smaller = placed.where("reach >= n").select(*role(F.explode(F.sequence(sizes("n"), sizes("reach"))), "b"))
-    fits = "n_b <= reach_a AND n_a <= reach_b"
+    larger = lists.select(*role(sizes("n"), "a"))
+    smaller = lists.where("reach >= n").select(*role(F.explode(F.sequence(sizes("n"), sizes("reach"))), "b"))
     block = lambda side, s: side.groupBy("token", "sizes", f"label_{s}").agg(F.min(f"n_{s}").alias(f"n_{s}"), F.max(f"reach_{s}").alias(f"reach_{s}"))
-    blocks = block(larger, "a").join(block(smaller, "b"), ["token", "sizes"]).where(f"label_a != label_b AND {fits}")
+    blocks = block(larger, "a").join(block(smaller, "b"), ["token", "sizes"]).where("label_a != label_b AND n_b <= reach_a AND n_a <= reach_b")
     blocks = written(blocks.select("token", "sizes", "label_a", "label_b"), "blocks")
-    pairs = blocks.join(larger, ["token", "sizes", "label_a"]).join(smaller, ["token", "sizes", "label_b"]).where(f"{fits} AND n_b <= n_a")
-    return pairs.select(F.least("sid_a", "sid_b").alias("a"), F.greatest("sid_a", "sid_b").alias("b")).distinct()
+    return blocks.join(larger, ["token", "sizes", "label_a"]).join(smaller, ["token", "sizes", "label_b"]).where(_FITS)
+
+
+def _open_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may be linked by their sizes and the places of a shared shingle."""
+    known = labels.withColumnRenamed("node", "sid")
+    placed = lists.join(known, "sid", "left").withColumn("label", F.coalesce("label", "sid")).select("token", "label", "sid", "n", "reach", "long")
+    short = placed.where("NOT long").drop("long").repartition("token")
+    one, other = (short.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("label", "sid", "n", "reach"))) for s in "ab")
+    pairs = [one.join(other, "token").where(_FITS), _near_in_long_lists(placed.where("long"))]
+    pairs = [p.select(F.least("sid_a", "sid_b").alias("a"), F.greatest("sid_a", "sid_b").alias("b")) for p in pairs]
+    return pairs[0].unionByName(pairs[1]).distinct()
 
 
 def _frequent(corpus: _Corpus) -> np.ndarray:
@@ -210,17 +216,29 @@ def _frequent(corpus: _Corpus) -> np.ndarray:
     return found
 
 
+def _central() -> Column:
+    """Orders the sets of a list by how many of their shingles are frequent: the middle of a group of near copies comes last."""
+    return F.struct(-F.col("rare") / F.col("n"), "n", "sid")
+
+
 def _lists(corpus: _Corpus) -> DataFrame:
-    """Index entries whose shingle occurs in two sets at least; ``reach`` is the greatest size of a linked set that shares no earlier shingle."""
+    """Index entries whose shingle occurs in two sets at least, with the sets that lead the list.
+
+    ``reach`` is the greatest size of a linked set that shares no earlier
+    shingle; entries that none of the list is small enough for are left out.
+    """
     frequent = corpus.docs.sparkSession.sparkContext.broadcast(_frequent(corpus))
     index = corpus.docs.select("text").mapInArrow(_index(corpus.percent, frequent), "token long, sid long, place int, n int, rare int")
     # Lists of frequent shingles are kept whole, so their parts may lie in different tasks.
     often = F.col("place") >= F.col("rare")
     index = index.withColumn("part", F.when(often, F.pmod("sid", F.lit(PARTS))).otherwise(0))
     part = Window.partitionBy("token", "part")
-    shared = index.withColumn("shared", often | (F.min("sid").over(part) < F.max("sid").over(part))).where("shared").drop("shared").distinct()
+    shared = index.withColumn("least", F.min("sid").over(part)).withColumn("most", F.max("sid").over(part)).where(often | F.expr("least < most")).distinct()
     reach = F.floor((F.col("n") - F.col("place")) * (100 + corpus.percent) / corpus.percent + 1e-9) - F.col("n")
-    return written(shared.select("token", "sid", "n", "rare", reach.cast("int").alias("reach")), "lists")
+    lists = shared.withColumn("reach", reach.cast("int")).withColumns(
+        {"central": F.max_by("sid", _central()).over(part), "long": often | (F.count("*").over(part) > PARTS), "_n": F.min("n").over(part), "_reach": F.max("reach").over(part)}
+    )
+    return written(lists.where("long OR (_n <= reach AND n <= _reach)").select("token", "sid", "n", "rare", "reach", "long", "least", "central"), "lists")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -234,10 +252,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     corpus = _Corpus(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), percent)
     lists = _lists(corpus)
 
-    # A large group can lead all lists of a smaller one beside it, so sets left without a link choose once more among themselves.
-    links = _stars(corpus, _led(lists))
-    linked = links.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
-    links = links.unionByName(_stars(corpus, _led(lists.join(linked, "sid", "left_anti"))))
+    links = _stars(corpus, lists)
     found = corpus.compared(_open_pairs(lists, components(links)))
     labels = components(written(links.unionByName(found), "links"))
 
