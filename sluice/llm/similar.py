@@ -54,7 +54,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, ids, marks = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), np.zeros((len(batch), 64), np.uint8)
         for row, sid, own in _sets(batch.column(1)):
             n[row], ids[row] = len(own), sid
-            marks[row] = np.packbits(np.bincount((own & np.uint64(511)).astype(np.int64), minlength=512) & 1)
+            marks[row] = _parities(own, 512)
         words = marks.view(np.int64)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ids, mask=n == 0), *(pa.array(words[:, k]) for k in range(8))], ["id", "n", "sid", *_MARKS])
 
@@ -112,13 +112,35 @@ def _index(percent: int, frequent: object):
     return entries
 
 
+def _parities(own: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of shingles, whether the set has an odd number of them."""
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
+
+
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(sid, elements): whole sets as packed 64-bit values."""
+    """(sid, parities, elements): whole sets as packed 64-bit values, and bitmaps of two to four bits a value."""
     for batch in batches:
-        found = [(sid, own.tobytes()) for _, sid, own in _sets(batch.column(0))]
+        found = [(sid, _parities(own, max(64, 1 << (2 * len(own) - 1).bit_length())).tobytes(), own.tobytes()) for _, sid, own in _sets(batch.column(0))]
         for k in range(0, len(found), 2000):
-            ids, blobs = zip(*found[k : k + 2000])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(blobs, pa.binary())], ["sid", "elements"])
+            ids, marks, blobs = zip(*found[k : k + 2000])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(marks, pa.binary()), pa.array(blobs, pa.binary())], ["sid", "parities", "elements"])
+
+
+def _not_apart(percent: int):
+    """Mapper to those pairs (a, b, total size) that their bitmaps do not show to be too different."""
+
+    def not_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = []
+            for one, other in zip(batch.column(3), batch.column(4)):
+                x, y = sorted((np.frombuffer(v.as_buffer(), np.uint8) for v in (one, other)), key=len)
+                # A longer bitmap folds to the length of the shorter one.
+                y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+                differ.append(int(np.bitwise_count(x ^ y).sum()))
+            near = (100 + percent) * np.array(differ, np.int64) <= (100 - percent) * batch.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near))
+
+    return not_apart
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +173,13 @@ class _Corpus:
         wanted = near.select(F.col("a").alias("sid")).unionByName(near.select(F.col("b").alias("sid"))).distinct()
         rows = self.sets.join(wanted, "sid").select(F.col("id").alias("of")).distinct()
         texts = self.docs.join(rows, F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
-        sets = written(texts.mapInArrow(_elements, "sid long, elements binary"), "sets")
-        both = near.select("a", "b").distinct().join(sets.select(F.col("sid").alias("b"), F.col("elements").alias("eb")), "b")
-        both = both.join(sets.select(F.col("sid").alias("a"), F.col("elements").alias("ea")), "a").select("a", "b", "ea", "eb")
+        sets = written(texts.mapInArrow(_elements, "sid long, parities binary, elements binary"), "sets")
+        # Whole sets are only brought together where longer bitmaps leave a pair open, too.
+        of = lambda s, column: sets.select(F.col("sid").alias(s), F.col(column).alias(f"_{s}"))
+        pairs_of = near.select("a", "b", (F.col("na") + F.col("nb")).cast("long").alias("total")).distinct()
+        both = pairs_of.join(of("a", "parities"), "a").join(of("b", "parities"), "b").select("a", "b", "total", "_a", "_b")
+        both = written(both.mapInArrow(_not_apart(self.percent), "a long, b long").distinct(), "near")
+        both = both.join(of("a", "elements"), "a").join(of("b", "elements"), "b").select("a", "b", "_a", "_b")
         shared = both.mapInArrow(_overlaps, "a long, b long, shared long").distinct()
         linked = 100 * F.col("shared") >= self.percent * (F.col("na") + F.col("nb") - F.col("shared"))
         return near.join(shared, ["a", "b"]).where(linked).select(*pairs.columns)
