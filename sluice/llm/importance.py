@@ -108,7 +108,8 @@ def _weighed(gains: np.ndarray):
 
 def _ranked(rows: DataFrame, order: list[Column]) -> DataFrame:
     """``rows`` with their ``place`` in the given order over all tasks, from 1."""
-    own = F.monotonically_increasing_id()
+    # Ranges are found by reading the rows once more, so they are computed before.
+    rows, own = written(rows, "scored"), F.monotonically_increasing_id()
     rows = written(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", own), "ranked")
     # The upper bits of that id are the task's number, the lower 33 its rows in order.
     task, row = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
