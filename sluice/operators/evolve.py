@@ -98,6 +98,12 @@ def columns_as_of(schema: Column, batch: Column) -> Column:
     return F.transform(F.filter(schema, lambda c: c["first_batch"] <= batch), lambda c: c["column_name"])
 
 
+def file_headers(registry: DataFrame, sep: str = ",") -> DataFrame:
+    """(label, file_header): the columns of each type's landed files, in order."""
+    schemas = schemas_by_type(registry.where(F.col("column_name") != TYPE_KEY))
+    return schemas.select(evolving_label(F.col("_schema_type")).alias("label"), F.array_join("_schema.column_name", sep).alias("file_header"))
+
+
 def join_learned_schema(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach ``columns``: the record's type's schema as of its own batch.
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.defaults import EVOLVING_SEPARATOR, MESSAGE_KEY, WINDOW_SECONDS
+from sluice.defaults import EVOLVING_SEPARATOR, MESSAGE_KEY, TYPE_KEY, WINDOW_SECONDS
 from sluice.functions.keys import is_valid_key
 from sluice.functions.time import window_start
 from sluice.operators import evolve as E
 from sluice.operators import parse as P
+from sluice.operators.joins import lookup_join
 from sluice.plans.silver import messages, records
 from sluice.session import materialize
 from sluice.sources.tables import ad_logs, schema_state
@@ -174,3 +175,27 @@ def read_landed_rows(spark: SparkSession, root: str) -> DataFrame:
     registry = learned_registry(records(spark, root))
     lines = landed_lines(messages(spark, root), registry).select("label", "window_start", "line")
     return E.split_landed_line(lines, registry, sep=EVOLVING_SEPARATOR)
+
+
+def land_closed_windows(spark: SparkSession, root: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """What lands of each type when its window closes, what comes too late for it, and the columns of its files.
+
+    A window closes with the first batch that brings a message from after its
+    end; windows that no batch closes are left out.
+    """
+    window = window_start(F.col("arrival_ts"), seconds)
+    first = messages(spark, root).where("arrival_ts IS NOT NULL").groupBy(window.alias("_start")).agg(F.min("batch_id").alias("first"))
+    # One row per window, so the running minimum over all later windows is a small sort.
+    later = Window.orderBy(F.desc("_start")).rowsBetween(Window.unboundedPreceding, -1)
+    closes = materialize(first.select("_start", F.min("first").over(later).alias("close_batch")).where("close_batch IS NOT NULL"), "closes")
+    recs = records(spark, root)
+    counts = recs.groupBy(window.alias("window_start"), "event_type", "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    closed = lookup_join(counts, closes, ["window_start"], ["_start"], "inner")
+    on_time = F.col("batch_id") <= F.col("close_batch")
+    landed = closed.groupBy("window_start", "event_type", "close_batch").agg(
+        F.sum(F.when(on_time, F.col("n")).otherwise(0)).alias("landed"), F.sum(F.when(on_time, 0).otherwise(F.col("n"))).alias("late")
+    )
+    schemas = E.schemas_by_type(learned_registry(recs).where(F.col("column_name") != TYPE_KEY))
+    known = lookup_join(landed, schemas, ["event_type"], ["_schema_type"], null_safe=True)
+    header = F.coalesce(F.array_join(E.columns_as_of(F.col("_schema"), F.col("close_batch")), ","), F.lit(""))
+    return known.select("window_start", "event_type", "close_batch", "landed", "late", header.alias("file_header"))

@@ -199,8 +199,8 @@ def preview(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     return first.select("batch_id", *MESSAGE_KEY, "message")
 
 
-def quarantined(outcomes: DataFrame) -> DataFrame:
-    """Quarantined records with their drift, as the quarantine sink writes them."""
+def quarantined(outcomes: DataFrame, *more: str) -> DataFrame:
+    """Quarantined records with their drift, as the quarantine sink writes them, and ``more`` columns."""
     out = outcomes.where(F.col("outcome") == OUTCOME_QUARANTINED)
     return out.select(
         *MESSAGE_KEY,
@@ -208,6 +208,7 @@ def quarantined(outcomes: DataFrame) -> DataFrame:
         "label",
         F.map_filter("normalized", lambda k, v: k != F.lit(TYPE_KEY)).alias("fields"),
         "extra",
+        *more,
     )
 
 

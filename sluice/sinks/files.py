@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.defaults import MESSAGE_KEY, TYPE_KEY
 from sluice.operators.conform import case_clashes
 from sluice.session import scratch_path
 
@@ -23,19 +24,22 @@ def window_millis(col: str = "window_start"):
     return F.unix_millis(F.col(col))
 
 
-def land_text(lines: DataFrame, root: str, label_col: str = "label", line_col: str = "line", max_records: int = 1_000_000) -> None:
-    """Write headerless text lines, one folder per label and landing window.
+def land_text(lines: DataFrame, root: str, label_col: str = "label", line_col: str = "line", max_records: int = 1_000_000, batch: int | None = None) -> None:
+    """Write headerless text lines, one folder per label and landing window, and below it one for ``batch`` if given.
 
-    A replay of a window rewrites that window's folders completely.
+    A replay of a window or batch rewrites its own folders completely.
     """
     out = lines.select(
         F.col(label_col).alias("label"), window_millis().alias("window"), F.col(line_col).alias("value")
     ).hint("rebalance", "label", "window")
+    by = ["label", "window"]
+    if batch is not None:
+        out, by = out.withColumn("batch", F.lit(batch).cast("bigint")), [*by, "batch"]
     (
         out.write.mode("overwrite")
         .options(**DYNAMIC)
         .option("maxRecordsPerFile", max_records)
-        .partitionBy("label", "window")
+        .partitionBy(*by)
         .text(root)
     )
 
@@ -62,7 +66,7 @@ def write_quarantine(quarantined: DataFrame, root: str, batch: int = 0) -> None:
 
 QUARANTINE_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, label string, "
-    "fields map<string,string>, extra array<string>, window bigint"
+    "event_type string, fields map<string,string>, extra array<string>, window bigint"
 )
 
 
@@ -75,6 +79,12 @@ def read_quarantine(spark, root: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).json(root)
 
 
+def distinct_quarantined(records: DataFrame) -> DataFrame:
+    """Records read from the quarantine, each message once, with their type back among the fields."""
+    typed = F.when(F.col("event_type").isNull(), F.col("fields")).otherwise(F.map_concat(F.create_map(F.lit(TYPE_KEY), "event_type"), "fields"))
+    return records.dropDuplicates(MESSAGE_KEY).drop("extra").withColumn("fields", typed)
+
+
 def write_change_log(changes: DataFrame, root: str) -> None:
     """Write each batch's change lines as one text file under its batch folder."""
     out = changes.select("batch_id", F.col("line").alias("value")).repartition("batch_id")
@@ -116,22 +126,3 @@ def write_typed_tables(conforming: DataFrame, schemas: list[tuple[str, list[str]
         table.write.mode("overwrite").parquet(path)
         written[name] = path
     return written
-
-
-def merge_reprocessed(
-    spark, landed_root: str, quarantine_root: str, reprocessed: DataFrame, out_landed: str, out_quarantine: str, key: list[str]
-) -> None:
-    """Move newly conforming records from the quarantine into the landed table.
-
-    An upsert keyed by message: the new landed table is the old one without
-    those messages plus their new rows, and the new quarantine table is the
-    old one without them.  Parquet has no in-place merge, so both tables are
-    written as new versions; other quarantined rows are carried over as they are.
-    """
-    moved = reprocessed.where(F.col("status") == "landed")
-    landed = spark.read.parquet(landed_root)
-    kept = landed.join(moved.select(*key), key, "left_anti")
-    new_rows = moved.select(*key, "label", "row_text")
-    kept.unionByName(new_rows, allowMissingColumns=True).write.mode("errorifexists").parquet(out_landed)
-    quarantine = spark.read.parquet(quarantine_root)
-    quarantine.join(moved.select(*key), key, "left_anti").write.mode("errorifexists").parquet(out_quarantine)

@@ -3,10 +3,9 @@
 ``foreachBatch`` hands every micro-batch to a function that parses it,
 deduplicates its messages, and writes each output idempotently by batch:
 rejects, published messages, quarantine or change log, and staged landing
-rows.  Landing re-writes every window the batch touched from the staged rows
-of all its batches, so a window fills up over its batches and a replayed
-batch leaves the same files as one clean run.  Spark's checkpoint records
-which batches committed; a restart resumes at the first uncommitted one.
+rows, which ``landing`` writes as text once their window has closed.  Spark's
+checkpoint records which batches committed; a restart resumes at the first
+uncommitted one.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from sluice.session import path_exists
 from sluice.sinks import files
 from sluice.sinks.kafka import check_sink
 from sluice.sinks.kafka import publish as kafka_publish
+from sluice.streaming.landing import land_batch
 from sluice.streaming.registry import RegistryStore
 
 Publisher = Callable[[DataFrame, int], None]
@@ -66,19 +66,11 @@ def _with_batch(df: DataFrame, batch: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch).cast("bigint"))
 
 
-def _stage_and_land(landed: DataFrame, outputs: Outputs, batch: int) -> None:
-    """Stage this batch's landed lines, then rewrite every window it touched."""
-    stage = outputs.path("staged")
-    staged = landed.select("label", "window_start", "line").withColumn("window", files.window_millis()).withColumn(
-        "batch", F.lit(batch).cast("bigint")
-    )
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window", "batch").parquet(stage)
-    touched = [r.window for r in staged.select("window").distinct().collect()]
-    if not touched:
-        return
-    spark = landed.sparkSession
-    lines = spark.read.parquet(stage).where(F.col("window").isin(touched))
-    files.land_text(lines.withColumn("window_start", F.timestamp_millis("window")), outputs.path("landed"))
+def _land(landed: DataFrame, parsed: DataFrame, outputs: Outputs, batch: int, seconds: int, headers: DataFrame | None = None) -> None:
+    """Stage this batch's landed lines and land the windows that its messages close."""
+    arrived = parsed.agg(F.max(F.unix_millis("arrival_ts"))).first()[0]
+    lines = landed.select(*MESSAGE_KEY, "label", "window_start", F.col("row_text").alias("line"))
+    land_batch(lines, arrived, outputs.root.rstrip("/"), batch, seconds, headers)
 
 
 def clean_fixed_batch(batch_df: DataFrame, batch: int, catalog: DataFrame, outputs: Outputs, publish: Publisher, seconds: int = WINDOW_SECONDS) -> None:
@@ -91,11 +83,10 @@ def clean_fixed_batch(batch_df: DataFrame, batch: int, catalog: DataFrame, outpu
         )
         files.write_rejects(rejects, outputs.path("rejects"), batch)
         publish(out.where(F.col("outcome") != OUTCOME_REJECTED).select(*MESSAGE_KEY, "message"), batch)
-        q = quarantined(out)
+        q = quarantined(out, "event_type")
         if q.take(1):
             files.write_quarantine(q, outputs.path("quarantine"), batch)
-        landed = out.where(F.col("outcome") == OUTCOME_LANDED).select("label", "window_start", F.col("row_text").alias("line"))
-        _stage_and_land(landed, outputs, batch)
+        _land(out.where(F.col("outcome") == OUTCOME_LANDED), parsed, outputs, batch, seconds)
         out.unpersist()
     finally:
         parsed.unpersist()
@@ -122,7 +113,7 @@ def clean_evolving_batch(batch_df: DataFrame, batch: int, store: RegistryStore,
         files.write_rejects(rejects, outputs.path("rejects"), batch)
         aligned = out.where(F.col("outcome") == "landed")
         publish(aligned.select(*MESSAGE_KEY, "message"), batch)
-        _stage_and_land(aligned.select("label", "window_start", F.col("row_text").alias("line")), outputs, batch)
+        _land(aligned, parsed, outputs, batch, seconds, E.file_headers(registry))
         out.unpersist()
         state.unpersist()
     finally:

@@ -14,7 +14,7 @@ from sluice.plans.fixed import fixed_outcomes
 from sluice.plans.silver import parse_messages
 from sluice.sinks.files import read_landed, read_quarantine
 from sluice.sources.tables import AD_LOGS_SCHEMA, event_schemas
-from sluice.streaming import jobs
+from sluice.streaming import jobs, landing
 from sluice.streaming.registry import RegistryStore
 
 GROUPS = 4
@@ -75,6 +75,7 @@ def test_evolving_stream_equals_batch(spark, batch_files, tmp_path):
         jobs.clean_evolving_batch(df, epoch, store, outputs, publish)
 
     _run(spark, folder, str(tmp_path / "ckpt"), fn)
+    landing.close_all(spark, outputs.root)
 
     raw = spark.read.parquet(folder)
     parsed = parse_messages(raw)
@@ -119,6 +120,7 @@ def test_fixed_stream_equals_batch(spark, batch_files, tmp_path, data_root):
         jobs.clean_fixed_batch(df, epoch, catalog, outputs, publish)
 
     _run(spark, folder, str(tmp_path / "ckpt"), fn)
+    landing.close_all(spark, outputs.root)
     out = fixed_outcomes(parse_messages(spark.read.parquet(folder)), catalog)
     landed = out.where(F.col("outcome") == "landed").groupBy(
         "label", F.unix_millis("window_start").alias("w"), "row_text"
