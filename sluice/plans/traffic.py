@@ -322,6 +322,12 @@ def sample_by_type(spark: SparkSession, root: str, fraction: float = 0.01, seed:
     return chosen.unionByName(least).dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "log_id", "label", "value")
 
 
+def timely_records(recs: DataFrame, ahead_seconds: int = 300) -> DataFrame:
+    """Records with a readable client time that is not far ahead of their arrival."""
+    timed = parsed_times(recs).where(F.col("event_ts").isNotNull())
+    return timed.where(seconds_between(F.col("event_ts"), F.col("arrival_ts")) <= ahead_seconds)
+
+
 def event_time_counts(spark: SparkSession, root: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = 600, ahead_seconds: int = 300) -> DataFrame:
     """Event-time window counts as a watermarked stream would emit them.
 
@@ -330,8 +336,7 @@ def event_time_counts(spark: SparkSession, root: str, seconds: int = WINDOW_SECO
     or before it is dropped.  Per-batch maxima are few (one row per batch),
     so the running watermark is a small window over batches.
     """
-    recs = parsed_times(records(spark, root)).where(F.col("event_ts").isNotNull())
-    recs = recs.where(seconds_between(F.col("event_ts"), F.col("arrival_ts")) <= ahead_seconds)
+    recs = timely_records(records(spark, root), ahead_seconds)
     per_batch = recs.groupBy("batch_id").agg(F.max("event_ts").alias("_bmax"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = materialize(

@@ -9,16 +9,19 @@ its watermark, and raised drift alerts are kept in a stored table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.defaults import WINDOW_SECONDS
-from sluice.functions.time import ctime_to_timestamp, seconds_between, window_start
+from sluice.defaults import MESSAGE_KEY, WINDOW_SECONDS
+from sluice.functions.time import ctime_to_timestamp, seconds_between
 from sluice.operators import conform as C
 from sluice.operators import parse as P
 from sluice.plans.device_history import merge_profiles, profile_states, profiles
 from sluice.session import path_exists
+from sluice.streaming.jobs import Outputs, first_batch
 
 
 def readable(raw: DataFrame) -> DataFrame:
@@ -52,80 +55,19 @@ def dedupe(raw: DataFrame, horizon: str = "12 hours") -> DataFrame:
     return raw.withWatermark("arrival_ts", horizon).dropDuplicatesWithinWatermark(["log_id"])
 
 
-def count_event_time_batch(
-    batch_df: DataFrame, epoch: int, state_root: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = 600, ahead_seconds: int = 300
-) -> None:
-    """Add one micro-batch to event-time window counts kept under ``state_root``.
+def count_event_times(raw: DataFrame, seconds: int = WINDOW_SECONDS, delay_seconds: int = 600, ahead_seconds: int = 300) -> DataFrame:
+    """Messages per event-time window and label, each window once when the watermark passes its end.
 
-    The watermark of batch ``epoch`` is the greatest event time of the
-    records of earlier batches minus ``delay_seconds``; a record whose window
-    ends at or before it is dropped.  Each batch stores its greatest event
-    time and its partial counts under its own epoch, so a replay rewrites
-    them and a restart continues from what was stored.
+    For append mode.  The first aggregation holds each message once, however
+    often its topic repeats it; the second counts them.
     """
-    spark = batch_df.sparkSession
-    recs = readable(P.distinct_messages(batch_df)).withColumn(
-        "event_ts", ctime_to_timestamp(F.try_element_at("fields", F.lit("ctime")))
-    )
+    recs = readable(raw).withColumn("event_ts", ctime_to_timestamp(F.try_element_at("fields", F.lit("ctime"))))
     recs = recs.where(F.col("event_ts").isNotNull() & (seconds_between(F.col("event_ts"), F.col("arrival_ts")) <= ahead_seconds))
-    marks_root, counts_root = f"{state_root}/marks", f"{state_root}/counts"
-    mark = _previous_mark(spark, marks_root, epoch)
-    start = window_start(F.col("event_ts"), seconds)
-    end = start + F.expr(f"INTERVAL {seconds} SECONDS")
-    delay = F.expr(f"INTERVAL {delay_seconds} SECONDS")
-    kept = recs if mark is None else recs.where(end > F.lit(mark) - delay)
-    partial = kept.groupBy(start.alias("window_start"), P.evolving_label(F.col("event_type")).alias("label")).agg(
-        F.count(F.lit(1)).alias("counted")
-    )
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    partial.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").options(**dynamic).partitionBy("epoch").parquet(counts_root)
-    # Marks are cumulative: each batch stores the greatest event time so far,
-    # so the next batch reads one row instead of every earlier batch.
-    batch_max = recs.agg(F.max("event_ts")).first()[0]
-    new_mark = max([m for m in (mark, batch_max) if m is not None], default=None)
-    marks = spark.createDataFrame([(new_mark, epoch)], "max_event_ts timestamp, epoch bigint")
-    marks.write.mode("overwrite").options(**dynamic).partitionBy("epoch").parquet(marks_root)
-    if new_mark is None:
-        return
-    # Emit the windows this batch's watermark closes: they end after the old
-    # watermark and at or before the new one, and no later record can enter them.
-    window_end = F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")
-    closing = spark.read.parquet(counts_root).where((F.col("epoch") <= epoch) & (window_end <= F.lit(new_mark) - delay))
-    if mark is not None:
-        closing = closing.where(window_end > F.lit(mark) - delay)
-    emitted = closing.groupBy("window_start", "label").agg(F.sum("counted").alias("counted"))
-    emitted.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").options(**dynamic).partitionBy("epoch").parquet(
-        f"{state_root}/emitted"
-    )
-
-
-def _previous_mark(spark, marks_root: str, epoch: int):
-    """The greatest event time stored by batches before ``epoch``."""
-    previous = f"{marks_root}/epoch={epoch - 1}"
-    if path_exists(spark, previous):
-        return spark.read.parquet(previous).select(F.max("max_event_ts")).first()[0]
-    if path_exists(spark, marks_root):
-        return spark.read.parquet(marks_root).where(F.col("epoch") < epoch).select(F.max("max_event_ts")).first()[0]
-    return None
-
-
-def emitted_windows(spark, state_root: str) -> DataFrame:
-    """Every window emitted so far, with the batch that closed it."""
-    return spark.read.parquet(f"{state_root}/emitted")
-
-
-def event_time_counts(spark, state_root: str, seconds: int = WINDOW_SECONDS, delay_seconds: int = 600, closed_only: bool = True) -> DataFrame:
-    """Window counts from the stored partial counts.
-
-    With ``closed_only`` only windows the current watermark has passed are
-    returned: those are final and will not change.
-    """
-    counts = spark.read.parquet(f"{state_root}/counts").groupBy("window_start", "label").agg(F.sum("counted").alias("counted"))
-    if not closed_only:
-        return counts
-    mark = spark.read.parquet(f"{state_root}/marks").select(F.max("max_event_ts")).scalar()
-    end = F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")
-    return counts.where(end <= mark - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+    timed = recs.select(*MESSAGE_KEY, "event_ts", P.evolving_label(F.col("event_type")).alias("label")).withWatermark("event_ts", f"{delay_seconds} seconds")
+    length = f"{seconds} seconds"
+    single = timed.groupBy(F.window("event_ts", length).alias("w"), "label", *MESSAGE_KEY).agg(F.count("*").alias("copies"))
+    counts = single.groupBy(F.window(F.window_time("w"), length).alias("w"), "label").agg(F.count("*").alias("counted"))
+    return counts.select(F.col("w.start").alias("window_start"), "label", "counted")
 
 
 # Sessions split after strictly more than the gap: a session window of the gap
@@ -157,6 +99,23 @@ def update_profiles(batch_df: DataFrame, epoch: int, root: str) -> None:
         parsed.unpersist()
 
 
+def start_profiles(raw: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the device profiles below ``root`` up to date; a new checkpoint adds to what earlier ones stored."""
+    return _numbered(raw, root, checkpoint, trigger, lambda df, batch: update_profiles(df, batch, f"{root}/states"))
+
+
+def start_drift_alerts(raw: DataFrame, catalog: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Raise each drift alert once below ``root``, also across checkpoints."""
+    return _numbered(raw, root, checkpoint, trigger, lambda df, batch: raise_drift_alerts(df, batch, catalog, f"{root}/alerts"))
+
+
+def _numbered(raw: DataFrame, root: str, checkpoint: str, trigger: dict | None, update: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Start ``update`` for every micro-batch, with numbers that no earlier checkpoint used below ``root``."""
+    first = first_batch(raw.sparkSession, Outputs(root), checkpoint)
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda df, epoch: update(df, first + epoch))
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
 def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The profile of every device from all batches stored so far."""
     return profiles(merge_profiles(spark.read.parquet(root)))

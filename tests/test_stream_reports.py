@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sluice.plans import traffic
+from sluice.plans.event_time import stream_event_time_counts
 from sluice.sources.tables import AD_LOGS_SCHEMA, event_schemas
 from sluice.streaming import jobs
 from sluice.streaming import reports as R
@@ -44,45 +45,40 @@ def _epoch(t):
     return f"{t.timestamp():.3f}"
 
 
-def test_event_time_stream_drops_late_windows_like_batch(spark, tmp_path):
+def test_stream_emits_closed_windows_once_across_restarts(spark, tmp_path):
     t0 = BASE
-    # Made-up batches: batch 1 moves the watermark past the first windows,
-    # batch 2 brings records for a window that has already closed.
+    at = lambda **k: t0 + dt.timedelta(**k)
+    # Made-up batches: the second moves the watermark past the first window, to which the third brings a late record.
     batches = [
-        [(t0, _line(_epoch(t0))), (t0, _line(_epoch(t0 + dt.timedelta(seconds=20))))],
-        [(t0 + dt.timedelta(minutes=20), _line(_epoch(t0 + dt.timedelta(minutes=20))))],
-        [(t0 + dt.timedelta(minutes=21), _line(_epoch(t0 + dt.timedelta(seconds=30)))),
-         (t0 + dt.timedelta(minutes=21), _line(_epoch(t0 + dt.timedelta(minutes=15))))],
-        [(t0 + dt.timedelta(minutes=22), _line(_epoch(t0 + dt.timedelta(hours=2))))],
+        [(t0, _line(_epoch(t0))), (t0, _line(_epoch(at(seconds=20))))],
+        [(at(minutes=20), _line(_epoch(at(minutes=20))))],
+        [(at(minutes=21), _line(_epoch(at(seconds=30)))), (at(minutes=21), _line(_epoch(at(minutes=15))))],
+        [(at(hours=2), _line(_epoch(at(hours=2)))), (at(hours=2), _line("x"))],
     ]
-    folder = tmp_path / "in"
-    folder.mkdir()
-    _write_batches(str(folder), batches)
-    stream = jobs.read_file_stream(spark, str(folder), AD_LOGS_SCHEMA)
-    state = str(tmp_path / "state")
+    (tmp_path / "ad_logs.parquet").mkdir()
+    _write_batches(str(tmp_path / "ad_logs.parquet"), batches)
+    got = stream_event_time_counts(spark, str(tmp_path)).collect()
+    window = lambda m: (t0 + dt.timedelta(minutes=m)).replace(tzinfo=None)
+    assert sorted((r.window_start, r.on_time, r.included) for r in got) == [(window(0), 2, 3), (window(15), 1, 1), (window(20), 1, 1)]
+    # Spark may still count a late record that arrives right after the watermark has moved.
+    assert all(r.on_time <= r.streamed <= r.included for r in got)
 
-    def run(df, epoch):
-        R.count_event_time_batch(df, epoch, state)
 
-    q = stream.writeStream.foreachBatch(run).option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
-    q.awaitTermination()
-    everything = {(r.window_start, r.label): r.counted for r in R.event_time_counts(spark, state, closed_only=False).collect()}
-    streamed = {(r.window_start, r.label): r.counted for r in R.event_time_counts(spark, state).collect()}
+def test_stream_counts_lie_between_those_on_time_and_all(spark, data_root):
+    rows = stream_event_time_counts(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert rows and all(r.on_time <= r.streamed <= r.included for r in rows)
 
-    table_root = tmp_path / "tables"
-    table_root.mkdir()
-    spark.read.parquet(str(folder)).write.parquet(str(table_root / "ad_logs.parquet"))
-    batch = {(r.window_start, r.label): r.counted for r in traffic.event_time_counts(spark, str(table_root)).collect()}
-    assert (t0.replace(tzinfo=None), "App.Essential") in batch
-    assert batch[(t0.replace(tzinfo=None), "App.Essential")] == 2
-    assert everything == batch
-    emitted = R.emitted_windows(spark, state).collect()
-    assert len(emitted) == len({(r.window_start, r.label) for r in emitted})
-    assert {(r.window_start, r.label): r.counted for r in emitted} == streamed
-    # Closed windows are those the final watermark has passed.
-    assert streamed and all(batch[k] == n for k, n in streamed.items())
-    assert (dt.datetime(2026, 11, 2, 18, 15), "App.Essential") in batch
-    assert (dt.datetime(2026, 11, 2, 20, 0), "App.Essential") not in streamed
+
+def test_new_checkpoint_keeps_profiles_and_alerts(spark, data_root, tmp_path):
+    catalog = event_schemas(spark, os.path.join(data_root, "sf0.001"))
+    for name, device, key in (("one", "a1", "zz"), ("two", "b2", "zz"), ("three", "c3", "yy")):
+        (tmp_path / name).mkdir()
+        _write_batches(str(tmp_path / name), [[(BASE, _line(_epoch(BASE), extra=f',"androidID":"{device}","{key}":"1"'))]])
+        stream = lambda: jobs.read_file_stream(spark, str(tmp_path / name), AD_LOGS_SCHEMA)
+        R.start_profiles(stream(), str(tmp_path / "profiles"), str(tmp_path / f"{name}-p"), {"availableNow": True}).awaitTermination()
+        R.start_drift_alerts(stream(), catalog, str(tmp_path / "drift"), str(tmp_path / f"{name}-d"), {"availableNow": True}).awaitTermination()
+    assert {r.androidID for r in R.current_profiles(spark, str(tmp_path / "profiles/states")).collect()} == {"a1", "b2", "c3"}
+    assert sorted(r.field_key for r in spark.read.parquet(str(tmp_path / "drift/alerts")).where("field_key != 'androidID'").collect()) == ["yy", "zz"]
 
 
 def test_drift_alerts_raised_once(spark, data_root, tmp_path):
