@@ -24,6 +24,8 @@ from sluice.llm import hashing
 BLOCKS, RADIUS = 4, 96
 #: So many benchmark items travel with the tasks at once; more are searched in several passes.
 ITEMS_PER_PASS = 20_000
+#: Running sums take 1 KB a shingle, so a task holds at most so many of them.
+SUMS_AT_ONCE = 1 << 16
 _SEEDS = np.arange(1, BLOCKS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,8 +72,9 @@ class ItemIndex:
             return
         owners = self.owners[np.concatenate([np.arange(a, b) for a, b in zip(left, right) if a < b])]
         longest = max(len(self.items[i]) for i in np.unique(owners))
-        low = max(0, hits.min() - longest)
-        sums = _bit_sums(values[low : hits.max() + longest])
+        low, high = max(0, hits.min() - longest), hits.max() + longest
+        # Sums serve all items of a short text; in a long one each item computes them where it needs them.
+        sums = _bit_sums(values[low:high]) if high - low <= SUMS_AT_ONCE else None
         for item in np.unique(owners):
             own = self.items[item]
             size = min(len(own), len(values))
@@ -80,7 +83,12 @@ class ItemIndex:
             np.add.at(opening, np.maximum(at - size + 1, 0), 1)
             np.add.at(opening, at + 1, -1)
             start = np.flatnonzero(np.cumsum(opening)[: len(values) - size + 1] > 0)
-            apart = np.bitwise_count(_fingerprints(sums, start - low, start - low + size) ^ self.prints[item]).astype(np.int32)
+            if sums is not None:
+                prints = _fingerprints(sums, start - low, start - low + size)
+            else:
+                parts = np.split(start, np.flatnonzero(np.diff(start // SUMS_AT_ONCE)) + 1)
+                prints = np.concatenate([_fingerprints(_bit_sums(values[p[0] : p[-1] + size]), p - p[0], p - p[0] + size) for p in parts])
+            apart = np.bitwise_count(prints ^ self.prints[item]).astype(np.int32)
             near = start[(apart.min(axis=1) <= RADIUS // BLOCKS) & (apart.sum(axis=1) <= RADIUS)]
             found = [(similarity(values[s : s + size], own), -s) for s in near]
             if found and max(found)[0] >= self.least:

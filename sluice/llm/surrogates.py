@@ -5,8 +5,9 @@ class (vowel or consonant of its script), a digit one of ten, an address octet
 one with as many digits.  A keyed permutation without fixed points moves that
 number within all numbers of this format.  So equal entities get equal
 surrogates in every document, different ones never share one, nothing has to
-be looked up or kept, and letter case, punctuation, card check digits and the
-ending that marks a name's gender stay as they are.
+be looked up or kept, and letter case, punctuation and card check digits stay as
+they are.  Common names move within the names of their own gender and language;
+others keep the ending that marks their gender.
 """
 
 from __future__ import annotations
@@ -22,21 +23,71 @@ from pyspark.sql import functions as F
 
 from sluice.llm.tables import with_field
 
-#: Letters that replace each other: vowels and consonants of Latin, Greek and Cyrillic script.
-_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "äöü", "âêîôû", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгдзклмнпрстфхцчшщ")
+#: Letters that replace each other: vowels, frequent and rare consonants of Latin, Greek and Cyrillic script.
+_CLASSES = ("aeiou", "bcdfghklmnprst", "jqvwxyz", "áéíóú", "àèìòù", "äöü", "âêîôû", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгдзклмнпрстфхцчшщ")
+#: First and last letters of scripts without vowels or letter case: Hebrew, Arabic, Devanagari, Kana, Han and Hangul.
+_SCRIPTS = ("את", "ؠي", "कह", "ぁん", "ァン", "一龥", "가힣")
 _LETTER = {letter: (letters, k) for letters in _CLASSES for k, letter in enumerate(letters)}
-_TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme)\.|(?:Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа|Κύριος|Κυρία)\b"
-_NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+for _first, _last in _SCRIPTS:
+    _letters = "".join(map(chr, range(ord(_first), ord(_last) + 1)))
+    _LETTER |= {letter: (_letters, k) for k, letter in enumerate(_letters)}
+
+#: Common given names by language and gender, and family names; each is replaced by another of its line.
+GIVEN = (
+    "James John Robert Michael David Richard Joseph Thomas Daniel Matthew Anthony Steven Andrew Kevin Brian George Edward Peter",
+    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Emily Anna Laura Helen Emma Alice Julia",
+    "Hans Klaus Jürgen Wolfgang Stefan Andreas Markus Tobias Lukas Felix Johannes Friedrich",
+    "Ursula Monika Petra Sabine Katrin Heike Anja Claudia Birgit Greta Lena Johanna",
+    "Jean Pierre Michel Philippe Jacques Antoine Nicolas Julien Luc François Étienne Olivier",
+    "Marie Nathalie Isabelle Sylvie Camille Chloé Élodie Céline Margaux Aurélie Hélène Sophie",
+    "José Juan Carlos Luis Javier Miguel Pedro Diego Fernando Alejandro Pablo Jorge",
+    "María Carmen Lucía Isabel Elena Sofía Marta Paula Ana Raquel Beatriz Inés",
+    "Иван Алексей Дмитрий Сергей Николай Михаил Павел Андрей",
+    "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана",
+    "Γιώργος Δημήτρης Νίκος Κώστας Γιάννης",
+    "Μαρία Ελένη Κατερίνα Σοφία Άννα",
+)
+FAMILY = (
+    "Smith Johnson Williams Brown Jones Miller Davis Wilson Anderson Taylor Moore Jackson Martin Lee Thompson White Harris Clark",
+    "Müller Schmidt Schneider Fischer Weber Meyer Wagner Becker Schulz Hoffmann",
+    "Dubois Moreau Laurent Lefebvre Leroy Roux Fournier Girard Bonnet Dupont",
+    "García Rodríguez Martínez López González Pérez Sánchez Ramírez Torres Flores",
+)
+#: Han family names, as the first sign of a name.
+HAN_FAMILY = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗"
+_KNOWN = {name: (line.split(), k) for line in (*FAMILY, *GIVEN) for k, name in enumerate(line.split())}
+
+_TITLES = (
+    r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme)\.|(?:Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа|Κύριος|Κυρία"
+    r"|[Mm]y name is|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут)\b"
+)
+_NAME = r"(?:[一-龥]{2,3}|[^\W\d_a-zà-ÿа-яα-ω一-龥][^\W\d_]+)"
+_MORE = rf"(?:[ -]{_NAME})"
+_ANY_GIVEN = "|".join(name for line in GIVEN for name in line.split())
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]*[A-Za-z0-9_%+-])?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
-    "card": re.compile(r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])"),
-    "phone": re.compile(r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"),
+    "card": re.compile(r"(?<![\w.+-])\d{4}(?:[ -]?\d){8,14}\d(?![\w-])"),
+    # With a country code any grouping is a number; without one, groups of 3, 3 and 4 digits, or these in one piece.
+    "phone": re.compile(r"(?<![\w.-])(?:\+\d{1,3}(?:[ ./-]{0,2}\(?\d{1,5}\)?){2,6}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|[2-9]\d{9})(?![\w-])"),
     "social": re.compile(r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "address": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
-    "name": re.compile(rf"(?:{_TITLES})\s+({_NAME}(?:[ -]{_NAME})*)"),
+    "name": re.compile(rf"(?:{_TITLES})\s*({_NAME}{_MORE}*)|\b((?:{_ANY_GIVEN}){_MORE}{{1,3}})|([{HAN_FAMILY}][一-龥]{{1,2}}?)(?=先生|女士|小姐)"),
 }
 
 
+def check_digit(digits: list[int]) -> int:
+    """The last digit that makes a card number sound, given those before it."""
+    return -sum(sum(divmod(2 * d, 10)) if k % 2 == 0 else d for k, d in enumerate(reversed(digits))) % 10
+
+
+def _sound(kind: str, value: str) -> bool:
+    """Whether a match may be what its pattern looks for, by its number of digits and their check."""
+    digits = [int(c) for c in value if c.isdigit()] if kind in ("card", "phone") else []
+    if kind == "card":
+        return len(digits) == 16 or 13 <= len(digits) <= 19 and check_digit(digits[:-1]) == digits[-1]
+    return kind != "phone" or 8 <= len(digits) <= 15
+
+
 class Permutation:
     """Keyed permutations of the numbers below any size, without fixed points."""
 
@@ -94,23 +145,33 @@ class Replacer:
             out[at] = letters[k].upper() if text[at].isupper() else letters[k]
         return "".join(out)
 
+    def _renamed(self, word: str) -> str:
+        """Another name of the same line, or for an unlisted one another spelling that no line has."""
+        if word in _KNOWN:
+            names, k = _KNOWN[word]
+            return names[self._moved(names[0], [k], [len(names)])[0]]
+        new = word
+        while True:
+            new = self._spelled("name", new, int(new[-1].lower() in "aeiouаяыαη" or len(new) > 3 and new[-1] < "א"))
+            if new not in _KNOWN:
+                return new
+
     def surrogate(self, kind: str, value: str) -> str:
         if kind == "email":
             return self._spelled(kind, value, len(value) - value.rindex("."))
         if kind == "name":
-            return re.sub(r"[^\W\d_]+", lambda word: self._spelled(kind, word[0], 1), value)
+            return re.sub(r"[^\W\d_]+", lambda word: self._renamed(word[0]), value)
         if kind == "address":
             ranges = {1: (0, 10), 2: (10, 90), 3: (100, 156)}
             parts = [(int(x), *ranges[len(x)]) for x in value.split(".")]
             moved = self._moved(kind, [x - low for x, low, _ in parts], [size for *_, size in parts])
             return ".".join(str(low + k) for (_, low, _), k in zip(parts, moved))
         digits = [int(c) for c in value if c.isdigit()]
-        country = len(digits) - 10 if kind == "phone" else 0
+        country = (len(digits) - 10 if len(digits) > 10 else 2 * value.startswith("+")) if kind == "phone" else 0
         own = digits[country:]
         if kind == "card":
-            check = lambda d: -sum(sum(divmod(2 * x, 10)) if k % 2 == 0 else x for k, x in enumerate(d)) % 10
-            moved = self._moved(kind, own[:-1], [10] * 15)
-            moved.append((own[-1] - check(own[:-1]) + check(moved)) % 10)
+            moved = self._moved(kind, own[:-1], [10] * (len(own) - 1))
+            moved.append((own[-1] - check_digit(own[:-1]) + check_digit(moved)) % 10)
         else:
             low = [int(k == 0 and d > 0) for k, d in enumerate(own)]
             sizes = [(9 if d else 1) if k == 0 else 10 for k, d in enumerate(own)]
@@ -125,9 +186,11 @@ class Replacer:
             if kind == "email" and "@" not in text:
                 continue
             for match in pattern.finditer(text):
-                found.append((*match.span(1 if kind == "name" else 0), kind))
+                if not _sound(kind, match[0]):
+                    continue
+                found.append((*match.span(match.lastindex or 0), kind))
                 if kind == "name":
-                    names.update(re.findall(r"[^\W\d_]{3,}", match[1]))
+                    names.update(re.findall(r"[^\W\d_]{3,}", match[match.lastindex]))
         if names:  # later mentions without a title
             found += [(*m.span(), "name") for m in re.finditer(r"[^\W\d_]+", text) if m[0] in names]
         order, kept, taken = {kind: k for k, kind in enumerate(PATTERNS)}, [], 0
@@ -138,18 +201,20 @@ class Replacer:
         return kept
 
     def __call__(self, text: str) -> tuple[str, int]:
-        parts, at, spans = [], 0, self.entities(text)
-        for start, end, kind in spans:
-            parts += [text[at:start], self.surrogate(kind, text[start:end])]
+        parts, at, changed = [], 0, 0
+        for start, end, kind in self.entities(text):
+            new = self.surrogate(kind, text[start:end])
+            changed += new != text[start:end]
+            parts += [text[at:start], new]
             at = end
-        return "".join([*parts, text[at:]]), len(spans)
+        return "".join([*parts, text[at:]]), changed
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """``docs`` with every entity in ``text_col`` replaced, and the number of replacements.
 
     Null texts stay null with 0 replacements; texts without personal data stay
-    as they are.  A column that already has the name ``count_col`` is replaced.
+    as they are, and equal rows get equal results.  A column that already has the name ``count_col`` is replaced.
     """
     kept = docs.drop(count_col)
     at = kept.columns.index(text_col)

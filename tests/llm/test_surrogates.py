@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from sluice.llm.surrogates import PATTERNS, Permutation, Replacer, collisions, replace_personal_data
+from sluice.llm.surrogates import GIVEN, PATTERNS, Permutation, Replacer, collisions, replace_personal_data
 
 KEY = b"a made-up key"
 
@@ -32,7 +32,34 @@ def test_types_and_formats():
 def test_names_keep_gender_ending_script_and_coreference():
     text, n = Replacer(KEY)("Mrs. Maria Lopez met Госпожа Анна. Later Lopez left.")
     name, last = re.match(r"Mrs\. (\w+) (\w+) met", text).groups()
-    assert n == 3 and name[-1] == "a" and name != "Maria" and f"Later {last} left." in text and re.search(r"Госпожа [А-Я][а-я]{2}а\.", text)
+    assert n == 3 and name[-1] == "a" and name != "Maria" and f"Later {last} left." in text and re.search(r"Госпожа (\w+)\.", text)[1] in set(GIVEN[9].split()) - {"Анна"}
+
+
+GIVEN_NAMES = "Anna John Laura Pierre Sabine Carlos Lucía Ольга Дмитрий Ελένη".split()
+NUMBERS = ["+33 1 23 45 67 89", "+49 30 1234567", "+44 20 7946 0958", "+1 (202) 555-0143", "5551234567", "555.234.9876", "3782 822463 10005", "4111111111111111", "6304000000000000004"]
+
+
+def test_finds_nine_of_ten_entities():
+    sentences = [f"yesterday {name} {last} called." for name in GIVEN_NAMES for last in ("Lee", "Okafor", "Wrzesniewski")]
+    sentences += [f"{title} {name} called." for title, name in (("Mr.", "王小明"), ("Frau", "Özdemir"), ("Dr.", "דוד"), ("Mme.", "Nguyen"), ("My name is", "Tariq Aziz"))]
+    sentences += ["昨天王小明先生来了", *(f"call or charge {n} now" for n in NUMBERS)]
+    replacer = Replacer(KEY)
+    found = [replacer(text) for text in sentences]
+    assert all((new != text) == (n > 0) for text, (new, n) in zip(sentences, found))
+    assert sum(n > 0 for _, n in found) >= 0.9 * len(sentences)
+    assert len({new for new, _ in found}) == len(found)
+
+
+def test_leaves_other_numbers_and_words_alone():
+    for text in ("On 2026-11-02 18:00 we sold 1793642400 of 12345678901234 units, 3.14159 each", "Summer in Paris. Anna slept", "version 10.2.3 of A4 paper, +5 points", "№ 1234567"):
+        assert Replacer(KEY)(text) == (text, 0)
+
+
+def test_common_names_stay_readable_and_keep_their_gender():
+    replacer = Replacer(KEY)
+    for line in GIVEN:
+        names = line.split()
+        assert sorted(replacer.surrogate("name", n) for n in names) == sorted(names) and all(replacer.surrogate("name", n) != n for n in names)
 
 
 def test_documents(spark, sf001):
