@@ -71,8 +71,10 @@ PATTERNS = {
     "phone": re.compile(r"(?<![\w.-])(?:\+\d{1,3}(?:[ ./-]{0,2}\(?\d{1,5}\)?){2,6}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|[2-9]\d{9})(?![\w-])"),
     "social": re.compile(r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "address": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
-    "name": re.compile(rf"(?:{_TITLES})\s*({_NAME}{_MORE}*)|\b((?:{_ANY_GIVEN}){_MORE}{{1,3}})|([{HAN_FAMILY}][一-龥]{{1,2}}?)(?=先生|女士|小姐)"),
+    "name": re.compile(rf"\b(?:{_TITLES})\s*({_NAME}{_MORE}*)"),
 }
+#: Names without a title before them; what stands before the first kind must be no letter.
+UNTITLED = (re.compile(rf"((?:{_ANY_GIVEN}){_MORE}{{1,3}})"), re.compile(rf"([{HAN_FAMILY}][一-龥]{{1,2}}?)(?=先生|女士|小姐)"))
 
 
 def check_digit(digits: list[int]) -> int:
@@ -182,15 +184,16 @@ class Replacer:
     def entities(self, text: str) -> list[tuple[int, int, str]]:
         """(start, end, kind), in order and without overlaps; the kind listed first wins."""
         found, names = [], set()
-        for kind, pattern in PATTERNS.items():
+        for kind, pattern in [*PATTERNS.items(), *(("name", p) for p in UNTITLED)]:
             if kind == "email" and "@" not in text:
                 continue
             for match in pattern.finditer(text):
-                if not _sound(kind, match[0]):
+                start, end = match.span(match.lastindex if kind == "name" else 0)
+                if not _sound(kind, match[0]) or pattern is UNTITLED[0] and text[start - 1 : start].isalnum():
                     continue
-                found.append((*match.span(match.lastindex or 0), kind))
+                found.append((start, end, kind))
                 if kind == "name":
-                    names.update(re.findall(r"[^\W\d_]{3,}", match[match.lastindex]))
+                    names.update(re.findall(r"[^\W\d_]{3,}", text[start:end]))
         if names:  # later mentions without a title
             found += [(*m.span(), "name") for m in re.finditer(r"[^\W\d_]+", text) if m[0] in names]
         order, kept, taken = {kind: k for k, kind in enumerate(PATTERNS)}, [], 0
