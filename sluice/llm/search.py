@@ -22,7 +22,8 @@ from sluice.llm.tables import written
 
 #: Queries with about so many distinct terms together search the corpus at once; more take several passes.
 TERMS_PER_PASS = 2_000_000
-BLOCK_DOCS = 256
+#: Documents indexed at once, and those of one block.
+SHARD_DOCS, BLOCK_DOCS = 2048, 256
 K1, B = 1.2, 0.75
 #: Terms in at least this share of a shard's documents are scored by a dense product.
 DENSE_SHARE = 0.04
@@ -139,18 +140,24 @@ def _search(shared: object, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, queries, rarity, average = shared.value
         top = Top(queries.count, k)
-        for batch in batches:
-            ids, lengths, docs, terms, times = batch.column(0).to_numpy(), np.zeros(len(batch), np.int64), [], [], []
-            for row, n, of, words, count in hashing.counted_words(batch.column(1)):
-                known, at = _known(queries.terms, words)
-                lengths[row : row + len(n)] = n
-                docs.append(row + of[known]), terms.append(at[known]), times.append(count[known])
-            doc, term, count = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (docs, terms, times))
+
+        def shard(ids: np.ndarray, lengths: np.ndarray, doc: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
             score = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / average))
             order = np.argsort(lengths, kind="stable")
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
             _search_shard(queries, top, ids[order], (rank[doc], term, score))
+
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for low in range(0, len(batch), SHARD_DOCS):
+                part = batch.column(1).slice(low, SHARD_DOCS)
+                lengths, docs, terms, times = np.zeros(len(part), np.int64), [], [], []
+                for row, n, of, words, count in hashing.counted_words(part):
+                    known, at = _known(queries.terms, words)
+                    lengths[row : row + len(n)] = n
+                    docs.append(row + of[known]), terms.append(at[known]), times.append(count[known])
+                shard(ids[low : low + SHARD_DOCS], lengths, *(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (docs, terms, times)))
         query, place = np.nonzero(top.score > 0)
         yield pa.RecordBatch.from_arrays([pa.array(names[query]), pa.array(top.doc[query, place]), pa.array(top.score[query, place])], ["query", "doc_id", "score"])
 
