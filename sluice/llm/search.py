@@ -24,6 +24,8 @@ from sluice.llm.tables import written
 TERMS_PER_PASS = 2_000_000
 #: Documents indexed at once, and those of one block.
 SHARD_DOCS, BLOCK_DOCS = 2048, 256
+#: Open queries scored at once in a block.
+QUERIES_AT_ONCE = 1024
 K1, B = 1.2, 0.75
 #: Terms in at least this share of a shard's documents are scored by a dense product.
 DENSE_SHARE = 0.04
@@ -56,7 +58,7 @@ class Queries:
     """A set of queries as (query, term, weight) triples sorted by query."""
 
     def __init__(self, count: int, query: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: np.ndarray):
-        self.count, self.query, self.term, self.weight, self.terms = count, query, term, weight, terms
+        self.count, self.query, self.term, self.weight, self.terms = count, query.astype(np.int32, copy=False), term.astype(np.int32, copy=False), weight, terms
 
     def split(self, dense: np.ndarray) -> tuple[np.ndarray, Queries]:
         """Weights of the ``dense`` terms, one row per query, and the queries without these terms."""
@@ -123,16 +125,17 @@ def _search_shard(queries: Queries, top: Top, ids: np.ndarray, postings: tuple[n
         if not len(chosen):
             continue
         low, high = b * BLOCK_DOCS, min((b + 1) * BLOCK_DOCS, len(ids))
-        scores = weights[chosen] @ matrix[low:high].T
-        # Only the postings of queries that the bounds leave open are added up.
-        row, wanted = np.cumsum(opened) - 1, opened[query]
-        query, at, weight = query[wanted], at[wanted], queries.weight[hit[wanted]]
-        n = times[at]
-        posting = np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        flat = np.repeat(row[query] * (high - low), n) + doc[posting] - low
-        scores += np.bincount(flat, np.repeat(weight, n) * score[posting], scores.size).reshape(scores.shape)
-        top.add(chosen, np.round(scores, 6), ids[low:high])
-        added += len(posting)
+        # Only the postings of queries that the bounds leave open are added up, for a part of these at a time.
+        for some in np.split(chosen, range(QUERIES_AT_ONCE, len(chosen), QUERIES_AT_ONCE)):
+            scores = weights[some] @ matrix[low:high].T
+            own = slice(*np.searchsorted(query, [some[0], some[-1] + 1]))
+            own = np.flatnonzero(opened[query[own]]) + own.start
+            n = times[at[own]]
+            posting = np.repeat(first[at[own]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            flat = np.repeat(np.searchsorted(some, query[own]) * (high - low), n) + doc[posting] - low
+            scores += np.bincount(flat, np.repeat(queries.weight[hit[own]], n) * score[posting], scores.size).reshape(scores.shape)
+            top.add(some, np.round(scores, 6), ids[low:high])
+            added += len(posting)
     return added
 
 

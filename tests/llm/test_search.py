@@ -38,6 +38,7 @@ def same(got, expected):
 
 def test_equals_all_scores(spark, sf001, monkeypatch):
     monkeypatch.setattr(search, "TERMS_PER_PASS", 500)
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 3)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     rows = [tuple(r) for r in docs.collect()]
     queries = docs.where("doc_id % 50 = 0")
