@@ -77,13 +77,18 @@ class Top:
         self.k, self.score, self.doc = k, np.full((queries, k), -1.0), np.full((queries, k), np.iinfo(np.int64).max)
 
     def add(self, queries: np.ndarray, scores: np.ndarray, docs: np.ndarray) -> None:
-        better = np.flatnonzero((scores >= self.score[queries, -1:]).any(axis=1) & (scores > 0).any(axis=1))
-        if len(better):
-            rows = queries[better]
-            score = np.concatenate([self.score[rows], np.where(scores[better] > 0, scores[better], -1.0)], axis=1)
-            doc = np.concatenate([self.doc[rows], np.broadcast_to(docs, (len(rows), len(docs)))], axis=1)
-            best = np.lexsort((doc, -score))[:, : self.k]
-            self.score[rows], self.doc[rows] = np.take_along_axis(score, best, 1), np.take_along_axis(doc, best, 1)
+        # Only documents that may enter a query's list are sorted, side by side from the left.
+        row, column = np.nonzero((scores >= self.score[queries, -1:]) & (scores > 0))
+        if not len(row):
+            return
+        better, first, n = np.unique(row, return_index=True, return_counts=True)
+        at = np.repeat(np.arange(len(better)), n), np.arange(len(row)) - np.repeat(first, n)
+        score, doc = np.full((len(better), n.max()), -1.0), np.full((len(better), n.max()), np.iinfo(np.int64).max)
+        score[at], doc[at] = scores[row, column], docs[column]
+        rows = queries[better]
+        score, doc = np.concatenate([self.score[rows], score], axis=1), np.concatenate([self.doc[rows], doc], axis=1)
+        best = np.lexsort((doc, -score))[:, : self.k]
+        self.score[rows], self.doc[rows] = np.take_along_axis(score, best, 1), np.take_along_axis(doc, best, 1)
 
 
 def _search_shard(queries: Queries, top: Top, ids: np.ndarray, postings: tuple[np.ndarray, np.ndarray, np.ndarray]) -> int:
@@ -188,6 +193,6 @@ def search_top(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
         rarity = np.log(1 + (size - frequency + 0.5) / (frequency + 0.5))
         shared = spark.sparkContext.broadcast((numbers, Queries(len(numbers), query, term, times.astype(float), terms), rarity, max(length, 1) / max(size, 1)))
         found = found.unionByName(written(texts.mapInArrow(_search(shared, k), "query long, doc_id long, score double"), "found"))
-    found = found.join(asked.select("query", "query_id"), "query").select("query_id", "doc_id", "score")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.join(asked.select("query", "query_id"), "query").select("query_id", "doc_id", "score", "rank")
