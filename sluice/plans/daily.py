@@ -13,6 +13,7 @@ from sluice.operators.parse import evolving_label, first_deliveries
 from sluice.plans.evolving import learned_registry
 from sluice.plans.reports import parsed_times
 from sluice.plans.silver import messages, records
+from sluice.session import path_exists, subfolders
 
 
 def daily_rows(recs: DataFrame, registry: DataFrame, ahead_seconds: int = 300) -> DataFrame:
@@ -48,8 +49,25 @@ def clashing_columns(registry: DataFrame) -> DataFrame:
     return named.where(F.size("names") > 1).select("event_type", "names")
 
 
-def write_daily_tables(rows: DataFrame, root: str) -> None:
-    """Write one folder per event type with one partition per date; a rerun replaces the dates that it covers."""
+def write_daily_tables(rows: DataFrame, root: str) -> str:
+    """Write all rows as a new version below ``root``: one folder per event type with one partition per date.
+
+    A rerun replaces all earlier output, also for types and dates that have no
+    rows any more, and readers see the old version until the new one is complete.
+    Returns the new folder.
+    """
+    path = f"{root}/version={max(_versions(rows.sparkSession, root, complete=False), default=0) + 1}"
     labelled = rows.withColumn("label", evolving_label(F.col("event_type")))
-    out = labelled.hint("rebalance", "label", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    out.partitionBy("label", "event_date").parquet(root)
+    labelled.hint("rebalance", "label", "event_date").write.partitionBy("label", "event_date").parquet(path)
+    return path
+
+
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    names = subfolders(spark, root) if path_exists(spark, root) else []
+    found = [int(name.partition("=")[2]) for name in names if name.startswith("version=")]
+    return [v for v in found if not complete or path_exists(spark, f"{root}/version={v}/_SUCCESS")]
+
+
+def read_daily_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the latest complete version."""
+    return spark.read.parquet(f"{root}/version={max(_versions(spark, root))}")

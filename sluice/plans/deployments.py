@@ -12,12 +12,20 @@ from sluice.sources.settings import load_settings, validate_settings
 from sluice.sources.tables import event_schemas
 
 
+#: Seconds from 1970 to the end of the year 9999.
+LONGEST_WINDOW = 253_402_300_799
+
+
 def sound_deployments(spark: SparkSession, root: str) -> DataFrame:
-    """(deployment, source_topic, seconds, out_topic) per input topic of every deployment without settings problems."""
+    """(deployment, source_topic, seconds, out_topic) per input topic of every deployment without settings problems.
+
+    One whose windows would end after the year 9999 is left out.
+    """
     named = lambda s: F.max(F.when(F.col("setting") == s, F.col("value")))
     settings = load_settings(spark, root).groupBy("deployment").agg(
-        named("topics").alias("topics"), named("writeFileWindowLength").cast("int").alias("seconds"), named("topicForOutPut").alias("out_topic")
+        named("topics").alias("topics"), named("writeFileWindowLength").try_cast("bigint").alias("seconds"), named("topicForOutPut").alias("out_topic")
     )
+    settings = settings.where(F.col("seconds") <= LONGEST_WINDOW)
     sound = settings.join(validate_settings(spark, root).select("deployment"), "deployment", "left_anti")
     topics = F.array_distinct(F.transform(F.split("topics", ","), lambda t: F.regexp_replace(t, r"^\s+|\s+$", "")))
     return sound.select("deployment", F.explode(topics).alias("source_topic"), "seconds", "out_topic")

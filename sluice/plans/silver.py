@@ -1,11 +1,13 @@
 """Parsed messages as a written table: the input of every report and job.
 
-Copies of a message are removed first, then each raw line is parsed and
-flattened once and written as Parquet below the cluster's checkpoint folder.
-Reports read that table, so the parse runs once per input instead of once per
-report, filters on parsed columns reach the Parquet scan, and a lost executor
-costs a re-read instead of a re-parse.  Within one session the table is reused
-while the input files stay the same in name, size and time of change.
+Each raw line is parsed and flattened once and written as Parquet below the
+cluster's checkpoint folder.  Reports read that table, so filters on parsed
+columns reach the Parquet scan, and a lost executor costs a re-read instead of a
+re-parse.  Within one session a later call parses only files that were added
+since; if a file was replaced or removed, all are parsed anew.
+
+Copies of a message are found from the message keys alone: raw lines are neither
+sorted nor shuffled, as only the few repeated keys are looked up for them.
 """
 
 from __future__ import annotations
@@ -13,29 +15,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.defaults import MESSAGE_KEY
 from sluice.operators import parse as P
-from sluice.session import path_exists, scratch_path
-from sluice.sources.tables import ad_logs, file_signature
+from sluice.operators.joins import lookup_join
+from sluice.session import materialize, path_exists, scratch_path
+from sluice.sources.tables import ad_logs, read_files, table_files
+
+#: Per application and folder: the state of the input files, and the folder with their list and parsed rows.
+_WRITTEN: dict[tuple, tuple[tuple, str]] = {}
+#: More new files than that are not listed one by one; all are parsed anew.
+MOST_NEW_FILES = 10_000
+_OTHER_KEY = [f"_{c}" for c in MESSAGE_KEY]
 
-_WRITTEN: dict[tuple, str] = {}
+
+def _parsed(distinct: DataFrame) -> DataFrame:
+    parsed = P.flatten_args(P.parse_logs(distinct))
+    return parsed.withColumn("event_type", P.event_type(F.col("fields")))
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Distinct messages with reason, outer, args, fields and event_type."""
-    parsed = P.flatten_args(P.parse_logs(P.distinct_messages(raw)))
-    return parsed.withColumn("event_type", P.event_type(F.col("fields")))
+    return _parsed(P.distinct_messages(raw))
+
+
+def single_copies(raw: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per message of a table read from Parquet files, without those that ``known`` already has."""
+    columns = raw.columns
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = raw.select("*", place.alias("_place"))
+    renamed = [F.col(c).alias(k) for c, k in zip(MESSAGE_KEY, _OTHER_KEY)]
+    repeated = placed.groupBy(*renamed).agg(F.min("_place").alias("_first"), F.count("*").alias("_copies")).where("_copies > 1").drop("_copies")
+    found = lookup_join(placed, materialize(repeated, "repeated"), MESSAGE_KEY, _OTHER_KEY, null_safe=True)
+    found = found.where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(*columns)
+    if known is None:
+        return found
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(MESSAGE_KEY, _OTHER_KEY)]
+    seen = known.select(*renamed).join(raw.select(*MESSAGE_KEY).distinct(), same, "left_semi")
+    return lookup_join(found, materialize(seen, "seen"), MESSAGE_KEY, _OTHER_KEY, "left_anti", null_safe=True)
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     """All distinct messages of ``<root>/ad_logs``, rejected ones included, parsed."""
-    raw = ad_logs(spark, root)
-    key = (spark.sparkContext.applicationId, root, file_signature(raw))
-    path = _WRITTEN.get(key)
-    if path is None or not path_exists(spark, path):
+    name, files = (spark.sparkContext.applicationId, root), table_files(spark, root, "ad_logs")
+    state = tuple(files.agg(F.coalesce(F.bit_xor("file"), F.lit(0)), F.count("file")).first())
+    before, path = _WRITTEN.get(name, (None, ""))
+    if before == state and path_exists(spark, path):
+        return spark.read.parquet(f"{path}/rows")
+    raw, known = ad_logs(spark, root), None
+    if before is not None and path_exists(spark, path):
+        listed = spark.read.parquet(f"{path}/files")
+        added = files.join(listed, "file", "left_anti")
+        if listed.join(files, "file", "left_anti").isEmpty() and added.count() <= MOST_NEW_FILES:
+            raw, known, files = read_files(raw, [r.path for r in added.collect()], root, "ad_logs"), spark.read.parquet(f"{path}/rows"), added
+    if known is None:
         path = scratch_path(spark, "messages")
-        parse_messages(raw).write.parquet(path)
-        _WRITTEN[key] = path
-    return spark.read.parquet(path)
+    rows = _parsed(single_copies(raw, known))
+    files = materialize(files.select("file"), "files")
+    rows.write.mode("append").parquet(f"{path}/rows")
+    files.write.mode("append").parquet(f"{path}/files")
+    _WRITTEN[name] = state, path
+    return spark.read.parquet(f"{path}/rows")
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:

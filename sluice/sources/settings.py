@@ -8,7 +8,7 @@ cleaner starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.sources.tables import job_settings
@@ -54,6 +54,16 @@ def load_settings(spark: SparkSession, root: str) -> DataFrame:
     return effective_settings(job_settings(spark, root).dropDuplicates(["deployment", "line_no"]))
 
 
+def _is_multiple(number: Column, of: Column) -> Column:
+    """Whether one whole number in digits is a multiple of another, however many digits they have."""
+    whole = "decimal(38,0)"
+    of = F.regexp_replace(of, "^0+", "")
+    small = F.when(F.length(of) <= 36, of).cast(whole)
+    rest = F.aggregate(F.split(number, ""), F.lit(0).cast(whole), lambda rest, digit: ((rest * 10 + digit.cast("int")) % small).cast(whole))
+    # Beyond 36 digits only the number itself is taken for a multiple.
+    return F.when(small.isNull(), F.regexp_replace(number, "^0+", "") == of).otherwise(rest == 0)
+
+
 def settings_problems(settings: DataFrame, deployments: DataFrame) -> DataFrame:
     """(deployment, problem) for every missing, malformed or unsafe setting of the ``deployments``."""
     wanted = sorted(set(REQUIRED) | set(INTEGERS))
@@ -69,13 +79,7 @@ def settings_problems(settings: DataFrame, deployments: DataFrame) -> DataFrame:
     problems = [F.when(~present(s), F.lit(f"missing:{s}")) for s in REQUIRED]
     problems += [F.when(present(s) & ~F.col(s).rlike(POSITIVE_WHOLE), F.lit(f"not_integer:{s}")) for s in INTEGERS]
     both_ok = F.col("batchDuration").rlike(POSITIVE_WHOLE) & F.col("writeFileWindowLength").rlike(POSITIVE_WHOLE)
-    problems.append(
-        F.when(
-            both_ok
-            & (F.col("writeFileWindowLength").cast("decimal(38,0)") % F.col("batchDuration").cast("decimal(38,0)") != 0),
-            F.lit("window_not_multiple"),
-        )
-    )
+    problems.append(F.when(both_ok & ~_is_multiple(F.col("writeFileWindowLength"), F.col("batchDuration")), F.lit("window_not_multiple")))
     topics = F.transform(F.split(F.coalesce("topics", F.lit("")), ","), lambda t: F.regexp_replace(t, BLANKS, ""))
     problems.append(
         F.when(

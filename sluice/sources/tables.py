@@ -20,15 +20,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def file_signature(table: DataFrame) -> tuple[int, int]:
-    """A number that changes when a file of ``table`` is added, removed or replaced, and how many files hold rows.
-
-    Tasks hash the name, size and time of change of the files that they read,
-    so no list of files comes to the driver.
-    """
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = table.select(file.alias("file")).distinct()
-    return tuple(files.agg(F.coalesce(F.bit_xor("file"), F.lit(0)), F.count("file")).first())
+def table_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """(path, file) for each file of a table; ``file`` is another number once the file is replaced.  Contents are not read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{name}.parquet")
+    return listed.select("path", F.xxhash64("path", "length", "modificationTime").alias("file"))
+
+
+def read_files(table: DataFrame, paths: list[str], root: str, name: str) -> DataFrame:
+    """Some files of ``table``, with its columns."""
+    whole = f"{root.rstrip('/')}/{name}.parquet"
+    reader = table.sparkSession.read.schema(table.schema)
+    return (reader if len(paths) == 1 and paths[0].endswith(whole) else reader.option("basePath", whole)).parquet(*paths)
 
 
 def ad_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from sluice.plans import daily, deployments, device_history, evolving, fixed, reports, traffic
 from sluice.sources.settings import load_settings, validate_settings
 from sluice.streaming.reports import current_profiles, update_profiles
@@ -103,9 +105,10 @@ def test_daily_type_tables(spark, tables, first_copies, client_times, learned, t
         columns = [c for c, _ in learned[fields.get("do")] if c != "do"]
         want[log_id] = (fields.get("do"), time.date(), columns, [fields.get(c) for c in columns])
     rows = daily.daily_type_tables(spark, tables)
-    for _ in range(2):
-        daily.write_daily_tables(rows, str(tmp_path))
-    for got in (rows.collect(), spark.read.parquet(str(tmp_path)).collect()):
+    # The rerun must also clear a date that has no rows any more.
+    daily.write_daily_tables(rows.unionByName(rows.limit(3).withColumn("event_date", F.lit(dt.date(2020, 1, 1)))), str(tmp_path))
+    daily.write_daily_tables(rows, str(tmp_path))
+    for got in (rows.collect(), daily.read_daily_tables(spark, str(tmp_path)).collect()):
         assert len(got) == len(want)
         assert {r.log_id: (r.event_type, r.event_date, r.columns, r.cells) for r in got} == want
 

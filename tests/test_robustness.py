@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from sluice.functions.time import ctime_millis
 from sluice.operators.joins import lookup_join
-from sluice.plans import reports, silver, traffic
+from sluice.plans import deployments, reports, silver, traffic
 from sluice.sinks import files
 from sluice.sinks.kafka import SinkIsSource, check_sink
 from sluice.sources.kafka import project_kafka_record
 from sluice.sources.settings import validate_settings
-from sluice.sources.tables import AD_LOGS_SCHEMA, event_schemas
+from sluice.sources.tables import AD_LOGS_SCHEMA, ad_logs, event_schemas, job_settings
 from sluice.streaming import jobs
 from sluice.streaming.registry import RegistryStore
 
@@ -94,3 +94,40 @@ def test_sink_on_a_shared_broker_is_refused():
 def test_deployment_with_comments_only_lacks_every_setting(spark, tmp_path):
     spark.createDataFrame([("d", 1, "# nothing yet")], "deployment string, line_no int, line string").write.parquet(str(tmp_path / "job_settings.parquet"))
     assert validate_settings(spark, str(tmp_path)).count() == 10
+
+
+def test_only_new_files_are_parsed(spark, tmp_path, monkeypatch):
+    (tmp_path / "ad_logs.parquet").mkdir()
+
+    def write(name, offsets, **args):
+        rows = [(o, "t", 0, o, "d", line(0, **args), START, 20000) for o in offsets]
+        pq.write_table(spark.createDataFrame(rows, AD_LOGS_SCHEMA).toArrow(), tmp_path / "ad_logs.parquet" / name)
+
+    parsed = []
+    monkeypatch.setattr(silver, "_parsed", lambda rows, plain=silver._parsed: parsed.append(rows.count()) or plain(rows))
+    found = lambda: sorted((r.kafka_offset, r.fields["k"]) for r in silver.messages(spark, str(tmp_path)).collect())
+    write("a.parquet", [0, 1, 1, 2], k="old")
+    assert found() == [(0, "old"), (1, "old"), (2, "old")] == found()
+    write("b.parquet", [2, 3, 3], k="new")
+    assert found() == [(0, "old"), (1, "old"), (2, "old"), (3, "new")]
+    assert parsed == [3, 1]
+    write("a.parquet", [0], k="newer")
+    assert found() == [(0, "newer"), (2, "new"), (3, "new")]
+    assert parsed == [3, 1, 3]
+
+
+def test_raw_lines_are_not_sorted(spark, data_root):
+    plan = silver.single_copies(ad_logs(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("length, batch, problems", [("10000000000", "5", []), ("9" * 40, "5", ["window_not_multiple"]), ("5" * 40, "5", []), ("5" * 41, "5" * 40, ["window_not_multiple"]), ("0" + "5" * 40, "5" * 40, [])])
+def test_long_numbers_in_settings(spark, data_root, tmp_path, length, batch, problems):
+    """One deployment's odd window length is judged by itself and leaves the others alone."""
+    lines = job_settings(spark, f"{data_root}/sf0.001").where("deployment = 'fixed-prod'")
+    odd = lines.withColumn("deployment", F.lit("odd")).withColumn("line", F.when(F.col("line").startswith("writeFileWindowLength"), f"writeFileWindowLength={length}").when(F.col("line").startswith("batchDuration"), f"batchDuration={batch}").otherwise(F.col("line")))
+    lines.unionByName(odd).write.parquet(str(tmp_path / "job_settings.parquet"))
+    for name in ("ad_logs", "event_schemas"):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    assert [r.problem for r in validate_settings(spark, str(tmp_path)).where("deployment = 'odd'").collect()] == problems
+    assert {r.deployment for r in deployments.start_cleaners(spark, str(tmp_path)).collect()} == {"fixed-prod"} | ({"odd"} if len(length) == 11 else set())
