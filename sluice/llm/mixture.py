@@ -14,7 +14,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import written
+from sluice.llm.tables import free_prefix, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a group are dealt into so many parts by a seeded hash, so no task orders a whole group.
@@ -108,8 +108,9 @@ def mix_sources(
     # The number tells repeated rows apart; it is written, so it stays the same in every later read.
     place = F.struct(part.alias("part"), draw.alias("draw"), size.alias("size"), F.monotonically_increasing_id().alias("number"))
     sources = F.coalesce(sources, F.array(F.lit(None).cast("string")))
-    kept = written(docs.withColumns({"_sources": sources, "_key": F.to_json(sources), "_place": place}).drop("size", "source_size", "target", "taken"), "sizes")
-    rows = kept.select(F.col("_key").alias("key"), F.col("_sources").alias("sources"), F.col("_place").alias("place"), "_place.part", "_place.size")
+    own = free_prefix(docs)
+    kept = written(docs.withColumns({f"{own}sources": sources, f"{own}key": F.to_json(sources), f"{own}place": place}).drop("size", "source_size", "target", "taken"), "sizes")
+    rows = kept.select(F.col(f"{own}key").alias("key"), F.col(f"{own}sources").alias("sources"), F.col(f"{own}place").alias("place"), f"{own}place.part", f"{own}place.size")
 
     found = rows.groupBy("key").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
     groups = {r.key: (r.sources, r["size"]) for r in found}
@@ -135,8 +136,8 @@ def mix_sources(
     # Middles grow with the place, so the last place with one more copy decides for all: texts stay where they are.
     middle = F.col("before") + F.col("upto") - F.col("size") / 2
     last = placed.where((middle <= F.col("extra")) & (F.col("copies") < repeats)).groupBy("key").agg(F.max("place").alias("_last"))
-    plan = plan.join(last, "key", "left").select(F.col("key").alias("_key"), "source_size", "target", F.col("copies").alias("_copies"), "_last")
-    copies = F.col("_copies") + F.coalesce(F.col("_place") <= F.col("_last"), F.lit(False)).cast("long")
-    size = F.col("_place.size")
-    columns = [c for c in kept.columns if c not in ("_sources", "_key", "_place")]
-    return kept.join(F.broadcast(plan), "_key").select(*columns, size.alias("size"), "source_size", "target", (copies * size).alias("taken"))
+    plan = plan.join(last, "key", "left").select(F.col("key").alias(f"{own}key"), "source_size", "target", F.col("copies").alias(f"{own}copies"), F.col("_last").alias(f"{own}last"))
+    copies = F.col(f"{own}copies") + F.coalesce(F.col(f"{own}place") <= F.col(f"{own}last"), F.lit(False)).cast("long")
+    size = F.col(f"{own}place.size")
+    columns = [c for c in kept.columns if not c.startswith(own)]
+    return kept.join(F.broadcast(plan), f"{own}key").select(*columns, size.alias("size"), "source_size", "target", (copies * size).alias("taken"))

@@ -24,6 +24,14 @@ def with_field(schema: StructType, name: str, kind: str) -> StructType:
     return StructType([*schema.fields, *StructType().add(name, kind).fields])
 
 
+def free_prefix(df: DataFrame) -> str:
+    """Underscores with which no column of ``df`` begins, for names of further columns."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, label): the least node reachable over the links ``a``, ``b``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from sluice.llm.mixture import mix_sources, route_tokens, share_targets
@@ -21,6 +22,30 @@ def test_flow_gives_way_for_sources_without_other_documents():
     assert route_tokens(groups, {"b": 900.0, "a": 0.0}) == {"ab": 300, "a": 0}
 
 
+def cheapest(groups, targets):
+    """(most tokens, least cost) over all ways to take whole tokens, by trying them all."""
+    subsets = [set(s) for n in range(len(targets) + 1) for s in itertools.combinations(targets, n)]
+    cost = lambda taken, size: sum(k // size for k in range(taken))
+    best = (0, 0)
+    for taken in itertools.product(*(range(3 * size + 1) for _, size in groups.values())):
+        own = list(zip(taken, groups.values()))
+        # Tokens fit if no set of sources must hold more than its targets.
+        if all(sum(t for t, (sources, _) in own if set(sources) <= some) <= sum(targets[s] for s in some) for some in subsets):
+            best = min(best, (-sum(taken), sum(cost(t, size) for t, (_, size) in own)))
+    return -best[0], best[1]
+
+
+def test_flow_has_least_cost():
+    rng = random.Random(11)
+    for _ in range(150):
+        groups = {k: (rng.sample("abc", rng.randint(1, 3)), rng.randint(1, 3)) for k in range(rng.randint(1, 4))}
+        targets = {s: rng.randint(0, 8) for s in "abc"}
+        taken = route_tokens(groups, {s: float(t) for s, t in targets.items()})
+        cost = sum(sum(max(0.0, taken[k] - n * size) for n in (1, 2)) for k, (_, size) in groups.items())
+        most, least = cheapest(groups, targets)
+        assert abs(sum(taken.values()) - most) < 1e-6 and abs(cost - least) < 1e-6
+
+
 def test_sources_come_near_their_targets(spark):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["hot"] * 8 + ["b", "c", None, "é"])) for i in range(4000)]

@@ -41,3 +41,9 @@ def test_rows_that_share_an_id_are_judged_singly(spark, sf001):
     assert {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()} == {(7, clean), (None, other)}
     docs = spark.createDataFrame([(1, clean), (2, near), (2, other), (None, near), (None, passage), (None, passage)], schema)
     assert sorted(r.text for r in corpus_pipeline.keep_one_of_similar(spark, docs, sf001).collect()) == sorted([clean, other, passage])
+
+
+def test_columns_with_clashing_names_stay(spark, sf001):
+    docs = spark.createDataFrame([(1, "some words of text", "en", "a", 18, "k", 1.0, "r")], "doc_id long, text string, lang string, source string, n_chars int, _key string, _score double, _replaced string")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert [r[:8] for r in stage(spark, docs, sf001).collect()] == docs.collect()
