@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import leaks, mixture, quality, queries, similar, surrogates
-from sluice.llm.tables import written
+from sluice.llm.tables import free_prefix, written
 
 
 def _key() -> Column:
@@ -19,33 +19,36 @@ def _key() -> Column:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier, learned from all labels, rejects."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality.score_quality(docs, model, score_col="_score")
-    return scored.where(F.col("_score") >= queries.GOOD_QUALITY).drop("_score")
+    score = f"{free_prefix(docs)}score"
+    return quality.score_quality(docs, model, score_col=score).where(F.col(score) >= queries.GOOD_QUALITY).drop(score)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the least id of every group of near duplicates; a document without an id stays if its group has none with one."""
-    keyed = docs.withColumn("_key", _key())
-    first = similar.link_similar(keyed, id_col="_key").where("_key = component_id").select("_key").distinct()
-    return keyed.join(first, "_key", "left_semi").drop("_key").dropDuplicates(["doc_id", "text"])
+    key = f"{free_prefix(docs)}key"
+    keyed = docs.withColumn(key, _key())
+    first = similar.link_similar(keyed, id_col=key).where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(first, key, "left_semi").drop(key).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    keyed = docs.withColumn("_key", _key())
-    found = leaks.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key")
-    leaked = written(found.select("_key").distinct(), "leaked")
-    return keyed.join(leaked, "_key", "left_anti").drop("_key")
+    key = f"{free_prefix(docs)}key"
+    keyed = docs.withColumn(key, _key())
+    found = leaks.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=key)
+    leaked = written(found.select(key).distinct(), "leaked")
+    return keyed.join(leaked, key, "left_anti").drop(key)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by surrogates of the same format."""
-    replaced = surrogates.replace_personal_data(docs, queries.surrogate_key(), count_col="_replaced").drop("_replaced")
+    count = f"{free_prefix(docs)}replaced"
+    replaced = surrogates.replace_personal_data(docs, queries.surrogate_key(), count_col=count).drop(count)
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that the training mix takes; ``copies`` says how often each is to be read."""
+    """Keeps the documents that the training mix takes; ``copies`` says how often each is to be read and replaces a column of that name."""
     return mixture.mix_sources(docs).where("taken > 0").withColumn("copies", (F.col("taken") / F.col("size")).cast("int"))
 
 
