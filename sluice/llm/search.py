@@ -24,6 +24,8 @@ from sluice.llm.tables import written
 TERMS_PER_PASS = 2_000_000
 #: Documents indexed at once, and those of one block.
 SHARD_DOCS, BLOCK_DOCS = 2048, 256
+#: One document in so many is searched before the others.
+FIRST_PART = 8
 #: Open queries scored at once in a block.
 QUERIES_AT_ONCE = 1024
 K1, B = 1.2, 0.75
@@ -73,12 +75,18 @@ class Queries:
 class Top:
     """The k best (score, document) of every query so far; equal scores keep the smaller id."""
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, queries: int, k: int, floor: np.ndarray | None = None):
+        self.floor = np.full(queries, -1.0) if floor is None else floor
         self.k, self.score, self.doc = k, np.full((queries, k), -1.0), np.full((queries, k), np.iinfo(np.int64).max)
 
+    @property
+    def least(self) -> np.ndarray:
+        """What a document must score for each query: its k-th best score so far, or one known from elsewhere."""
+        return np.maximum(self.score[:, -1], self.floor)
+
     def add(self, queries: np.ndarray, scores: np.ndarray, docs: np.ndarray) -> None:
         # Only documents that may enter a query's list are sorted, side by side from the left.
-        row, column = np.nonzero((scores >= self.score[queries, -1:]) & (scores > 0))
+        row, column = np.nonzero((scores >= self.least[queries, None]) & (scores > 0))
         if not len(row):
             return
         better, first, n = np.unique(row, return_index=True, return_counts=True)
@@ -125,7 +133,7 @@ def _search_shard(queries: Queries, top: Top, ids: np.ndarray, postings: tuple[n
         hit = np.flatnonzero(at >= 0)
         query, at = queries.query[hit], at[hit]
         limit = bound[:, b] + np.bincount(query, queries.weight[hit] * greatest[at], queries.count)
-        opened = (limit > 0) & (limit + 1e-6 >= top.score[:, -1])
+        opened = (limit > 0) & (limit + 1e-6 >= top.least)
         chosen = np.flatnonzero(opened)
         if not len(chosen):
             continue
@@ -144,10 +152,10 @@ def _search_shard(queries: Queries, top: Top, ids: np.ndarray, postings: tuple[n
     return added
 
 
-def _search(shared: object, k: int):
+def _search(shared: object, floor: object, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, queries, rarity, average = shared.value
-        top = Top(queries.count, k)
+        top = Top(queries.count, k, floor.value)
 
         def shard(ids: np.ndarray, lengths: np.ndarray, doc: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
             score = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / average))
@@ -172,6 +180,16 @@ def _search(shared: object, k: int):
     return search
 
 
+def _floors(found: DataFrame, numbers: np.ndarray, k: int) -> np.ndarray:
+    """The k-th best score found for each query, -1 where there are fewer; one number per query comes to the driver."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).select("query", "score").toArrow()
+    floor, at = np.full(len(numbers), -1.0), np.searchsorted(numbers, best["query"].to_numpy())
+    known = numbers[np.minimum(at, len(numbers) - 1)] == best["query"].to_numpy()
+    floor[at[known]] = best["score"].to_numpy()[known]
+    return floor
+
+
 def search_top(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(query_id, doc_id, score, rank): the k best documents by BM25 for the whole text of each query.
 
@@ -192,7 +210,14 @@ def search_top(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
         size, length = (int(n[place == x].sum()) for x in (-1, -2))
         rarity = np.log(1 + (size - frequency + 0.5) / (frequency + 0.5))
         shared = spark.sparkContext.broadcast((numbers, Queries(len(numbers), query, term, times.astype(float), terms), rarity, max(length, 1) / max(size, 1)))
-        found = found.unionByName(written(texts.mapInArrow(_search(shared, k), "query long, doc_id long, score double"), "found"))
+        # One part of the documents is searched first: its k-th best scores are a floor for all others, so few of these leave their task.
+        floor, first = np.full(len(numbers), -1.0), F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_PART)) == 0
+        for part in (first, ~first):
+            search = _search(shared, spark.sparkContext.broadcast(floor), k)
+            best = written(texts.where(part).mapInArrow(search, "query long, doc_id long, score double"), "found")
+            found = found.unionByName(best)
+            if part is first:
+                floor = _floors(best, numbers, k)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.join(asked.select("query", "query_id"), "query").select("query_id", "doc_id", "score", "rank")
