@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.defaults import WINDOW_SECONDS
+from sluice.defaults import MESSAGE_KEY, WINDOW_SECONDS
 from sluice.functions.time import window_start
 from sluice.operators.parse import evolving_label
 from sluice.plans import traffic
 from sluice.plans.silver import records
 from sluice.session import scratch_path
-from sluice.sources.tables import ad_logs
 from sluice.streaming.replay import replay
 from sluice.streaming.reports import count_event_times
 
@@ -28,8 +27,10 @@ def stream_event_time_counts(spark: SparkSession, root: str, seconds: int = WIND
         counts = count_event_times(stream, seconds, delay_seconds)
         return counts.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).format("parquet").start(out)
 
-    replay(ad_logs(spark, root), start)
-    recs = traffic.timely_records(records(spark, root))
+    # The stored messages are parsed already, so the stream does not parse them again.
+    parsed = records(spark, root)
+    replay(parsed.select(*MESSAGE_KEY, "batch_id", "arrival_ts", "event_type", "fields"), start)
+    recs = traffic.timely_records(parsed)
     newest = recs.agg(F.max("event_ts")).first()[0]
     begin = window_start(F.col("event_ts"), seconds)
     included = recs.groupBy(begin.alias("window_start"), evolving_label(F.col("event_type")).alias("label")).agg(F.count(F.lit(1)).alias("included"))

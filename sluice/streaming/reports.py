@@ -55,13 +55,13 @@ def dedupe(raw: DataFrame, horizon: str = "12 hours") -> DataFrame:
     return raw.withWatermark("arrival_ts", horizon).dropDuplicatesWithinWatermark(["log_id"])
 
 
-def count_event_times(raw: DataFrame, seconds: int = WINDOW_SECONDS, delay_seconds: int = 600, ahead_seconds: int = 300) -> DataFrame:
+def count_event_times(recs: DataFrame, seconds: int = WINDOW_SECONDS, delay_seconds: int = 600, ahead_seconds: int = 300) -> DataFrame:
     """Messages per event-time window and label, each window once when the watermark passes its end.
 
-    For append mode.  The first aggregation holds each message once, however
+    For append mode, over readable messages (see ``readable``).  The first aggregation holds each message once, however
     often its topic repeats it; the second counts them.
     """
-    recs = readable(raw).withColumn("event_ts", ctime_to_timestamp(F.try_element_at("fields", F.lit("ctime"))))
+    recs = recs.withColumn("event_ts", ctime_to_timestamp(F.try_element_at("fields", F.lit("ctime"))))
     recs = recs.where(F.col("event_ts").isNotNull() & (seconds_between(F.col("event_ts"), F.col("arrival_ts")) <= ahead_seconds))
     timed = recs.select(*MESSAGE_KEY, "event_ts", P.evolving_label(F.col("event_type")).alias("label")).withWatermark("event_ts", f"{delay_seconds} seconds")
     length = f"{seconds} seconds"
