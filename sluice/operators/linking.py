@@ -6,9 +6,9 @@ square.  Components are found by min-label propagation with pointer jumping:
 every round a node takes the least label among itself and its neighbours,
 then the label of its label.  Labels only decrease, so the loop ends, at the
 least identifier of each component.  Every round's labels are written under
-the checkpoint folder, which keeps the lineage one round long.  Joins to the
-label table go through the size-checked lookup join, so a hub identifier
-with many neighbours is split over tasks.
+the checkpoint folder, which keeps the lineage one round long.  The label table
+has a row per identifier and so grows with the log: it is joined by a shuffle
+unless Spark finds it small, and never sent whole through the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import fits_broadcast, lookup_join
 from sluice.session import materialize
 
 
@@ -31,18 +30,18 @@ def star_edges(ids: DataFrame, col: str = "ids") -> DataFrame:
 
 def components(ids: DataFrame, col: str = "ids") -> DataFrame:
     """(node, label) with label the least identifier of the node's component."""
+    ids = materialize(ids.select(col).distinct(), "identifiers")
     nodes = ids.select(F.explode(col).alias("node")).distinct()
     edges = materialize(star_edges(ids, col), "edges")
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "labels")
-    small = fits_broadcast(labels)
     while True:
         lookup = labels.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        seen = lookup_join(edges, lookup, ["dst"], ["_n"], how="inner", small_enough=small)
+        seen = edges.join(lookup, F.col("dst") == F.col("_n"))
         from_neighbours = seen.groupBy(F.col("src").alias("node")).agg(F.min("_l").alias("_nl"))
         stepped = labels.join(from_neighbours, "node", "left").select(
             "node", "label", F.least("label", F.coalesce("_nl", "label")).alias("_step")
         )
-        jumped = lookup_join(stepped, lookup, ["_step"], ["_n"], small_enough=small).select(
+        jumped = stepped.join(lookup, F.col("_step") == F.col("_n"), "left").select(
             "node", "label", F.least("_step", F.coalesce("_l", "_step")).alias("new_label")
         )
         step = materialize(jumped, "labels-step")

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from sluice.functions.text import csv_line
+from sluice.operators import linking
 from sluice.operators.linking import components
 from sluice.operators.sketches import heavy_hitters
 from sluice.operators.stats import exact_quantile
@@ -21,6 +22,15 @@ from sluice.sources.settings import effective_settings, settings_problems
 from sluice.sources.tables import event_schemas
 
 
+def test_labels_do_not_pass_through_the_driver(spark, monkeypatch):
+    """However many identifiers there are, no join asks for a copy of all labels in every task."""
+    plans, write = [], linking.materialize
+    monkeypatch.setattr(linking, "materialize", lambda df, name: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, name))[1])
+    got = components(spark.createDataFrame([(["a", "b"],), (["b", "c"],), (["d"],)], "ids array<string>")).collect()
+    assert {r.node: r.label for r in got} == {"a": "a", "b": "a", "c": "a", "d": "d"}
+    assert any("Join" in p for p in plans) and not any("broadcast" in p for p in plans)
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(7)
     sets = [[f"n{rng.randrange(60)}" for _ in range(rng.randrange(1, 4))] for _ in range(80)]
