@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import parse as P
+from sluice.plans import silver
 from sluice.sources.tables import AD_LOGS_SCHEMA, ad_logs
 from tests import oracle
 
@@ -94,3 +97,18 @@ def test_line_holding_the_number_mark_still_parses(spark):
     row = P.parse_logs(df).collect()[0]
     assert row.reason is None
     assert row.args == {"k": "", "n": "2.50", "o": '{"x":3}'}
+
+
+def test_a_single_file_is_parsed_by_many_tasks(spark, tmp_dir):
+    """Lines are dealt evenly before parsing; arguments come back whole, also those that an outer field hides."""
+    line = '{"ctime":"1.5","n":7,"uri_args":{"do":"A","n":1.50,"x":-2e3}}'
+    rows = [(i, "t", 0, i, "k", line, datetime(2026, 1, 1), 1) for i in range(200)]
+    spark.createDataFrame(rows, AD_LOGS_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/ad_logs.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parsed = silver.messages(spark, tmp_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(parsed.inputFiles()) > 1 and parsed.count() == 200
+    row = parsed.first()
+    assert row.args == {"do": "A", "n": "1.50", "x": "-2e3"} and row.fields == {"do": "A", "x": "-2e3", "ctime": "1.5", "n": "7"}
