@@ -62,3 +62,15 @@ def test_skipped_blocks_cost_nothing():
     top = search.Top(1, 5)
     added = search._search_shard(queries, top, docs, (rare, np.zeros(len(rare), np.int64), score))
     assert top.doc[0].tolist() == rare[:5].tolist() and added == search.BLOCK_DOCS // 32
+
+
+def test_tasks_return_only_what_may_rank(spark, monkeypatch):
+    """More tasks do not mean more rows: what earlier parts found keeps the rest out."""
+    counts, write = [], search.written
+    monkeypatch.setattr(search, "written", lambda df, name: (out := write(df, name), name == "found" and counts.append(out.count()))[0])
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{w}" for w in rng.integers(0, 60, 12))) for i in range(6400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(64)
+    queries = [r for r in rows if r[0] % 800 == 0]
+    assert same(search.search_top(docs, docs.where("doc_id % 800 = 0")).collect(), plain(rows, queries, 10))
+    assert sum(counts) < len(queries) * 10 * 64 / 2
