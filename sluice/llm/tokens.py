op6_token_counts: cut each distinct word into pre-tokens once

Symptom: Counting tokens took 845 CPU seconds per GB of text, nearly all of it in Python tasks.
Evidence: On 8,000 documents, cutting whole texts into pre-tokens took 18 of 28 CPU seconds, although most words repeat.
Fix: Texts are split at single spaces first, and only words not seen before are cut into pre-tokens. Tokenizers whose pre-tokens may span words still get whole texts. A task remembers half as many entries as before, so its memory does not grow.
Effect: at 0.6 GB of input CPU 852 -> 570 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7632 -> 4231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 189 -> 104 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 352 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,9 @@
 
 A tokenizer file first cuts a text into pre-tokens and then splits each
 pre-token on its own.  So the number of pieces is worked out once per distinct
-pre-token and joined to every document's pre-token frequencies.
+pre-token and joined to every document's pre-token frequencies.  Cutting into
+pre-tokens costs most, so where words can be cut on their own, each distinct word
+is cut once.
 """
 
 from __future__ import annotations
@@ -16,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Texts are cut between words after so many characters, which bounds memory for very long ones.
 CUT = 1 << 20
-#: A task forgets its piece counts beyond so many distinct pre-tokens and counts anew.
-KNOWN = 1 << 20
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+#: A task forgets its piece counts beyond so many distinct words and pre-tokens and counts anew.
+KNOWN = 1 << 19
+#: Longer words, such as whole texts of a script without spaces, are not remembered.
+LONGEST_WORD = 40
+#: A single space between words.  It starts with the space, which ``re`` finds faster than a look behind.
+_GAP = re.compile(r" (?<=\S )(?=\S)")
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -41,8 +47,10 @@ class PieceCounter:
         tokenizer.no_padding()
         # Every read of these attributes makes a new wrapper, which costs more than splitting a pre-token.
         self.normalizer, self.pre_tokenizer, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
-        self.tokenizer, self.pieces = tokenizer, {}
+        self.tokenizer, self.pieces, self.words = tokenizer, {}, {}
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        # These pre-tokens never reach across a single space between words; a normalizer or another pattern might.
+        self.by_word = self.normalizer is None and isinstance(self.pre_tokenizer, ByteLevel) and self.pre_tokenizer.use_regex
 
     def __call__(self, text: str) -> int:
         return sum(map(self._part, _parts(text)))
@@ -50,15 +58,30 @@ class PieceCounter:
     def _part(self, text: str) -> int:
         if self.pre_tokenizer is None or any(s in text for s in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False))
-        if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
-        frequencies = Counter(token for token, _ in self.pre_tokenizer.pre_tokenize_str(text))
-        if len(self.pieces) > KNOWN:
+        if len(self.pieces) + len(self.words) > KNOWN:
             self.pieces.clear()
-        for token in frequencies:
+            self.words.clear()
+        if not self.by_word:
+            return self._cut(text if self.normalizer is None else self.normalizer.normalize_str(text))
+        first, *others = _GAP.split(text)
+        total = self._cut(first)
+        for word, n in Counter(others).items():
+            pieces = self.words.get(word)
+            if pieces is None:
+                pieces = self._cut(f" {word}")
+                if len(word) <= LONGEST_WORD:
+                    self.words[word] = pieces
+            total += n * pieces
+        return total
+
+    def _cut(self, text: str) -> int:
+        """Pieces of a text by its pre-tokens."""
+        total = 0
+        for token, _ in self.pre_tokenizer.pre_tokenize_str(text):
             if token not in self.pieces:
                 self.pieces[token] = len(self.model.tokenize(token))
-        return sum(n * self.pieces[token] for token, n in frequencies.items())
+            total += self.pieces[token]
+        return total
 
 
 @lru_cache(2)
