@@ -112,3 +112,22 @@ def test_a_single_file_is_parsed_by_many_tasks(spark, tmp_dir):
     assert len(parsed.inputFiles()) > 1 and parsed.count() == 200
     row = parsed.first()
     assert row.args == {"do": "A", "n": "1.50", "x": "-2e3"} and row.fields == {"do": "A", "x": "-2e3", "ctime": "1.5", "n": "7"}
+
+
+def test_lines_are_shuffled_only_if_cores_would_idle(spark, tmp_dir):
+    """A table with a part for each core is parsed in place; repeated, missing and unreadable lines are kept as ever."""
+    line = '{"ctime":"1","uri_args":{"do":"A"}}'
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(i, "t", 0, i // 2, "k", line, datetime(2026, 1, 1), 1) for i in range(8 * cores)]
+    rows += [(-1, "t", 1, 0, None, None, datetime(2026, 1, 1), 1), (-2, "t", 1, 1, "k", "", datetime(2026, 1, 1), 1)]
+    table = spark.createDataFrame(rows, AD_LOGS_SCHEMA)
+
+    def exchanges(parts):
+        table.repartition(parts).write.parquet(f"{tmp_dir}/{parts}/ad_logs.parquet")
+        raw = ad_logs(spark, f"{tmp_dir}/{parts}")
+        return silver._spread(raw, raw)._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    assert exchanges(cores - 1) == 1 and exchanges(cores) == 0
+    parsed = [silver.messages(spark, f"{tmp_dir}/{parts}").select("kafka_partition", "kafka_offset", "reason", "args") for parts in (cores - 1, cores)]
+    few, many = (sorted(map(str, p.collect())) for p in parsed)
+    assert few == many and len(many) == 4 * cores + 2
