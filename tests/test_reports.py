@@ -7,6 +7,7 @@ import io
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from sluice.plans import traffic
 from sluice.plans.devices import declared_fields, identifier_sets, labelled_and_unlabelled, predict_types, type_model
 from sluice.plans.silver import records
 from sluice.sources.settings import effective_settings, settings_problems
-from sluice.sources.tables import event_schemas
+from sluice.sources.tables import AD_LOGS_SCHEMA, event_schemas
 
 
 def test_labels_do_not_pass_through_the_driver(spark, monkeypatch):
@@ -190,3 +191,18 @@ def test_first_per_group_matches_sorting(spark):
         got = sorted((r.g, r.t, r.i) for r in first_per_group(df, "g", ["t", "i"], n).collect())
         want = sorted(x for g in range(4) for x in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))[:n])
         assert got == want
+
+
+def test_volume_anomalies_count_messages_once(spark, tmp_dir):
+    """A sudden peak is found; what follows reads the few window counts, not the messages again."""
+    counts = [1, 2] * 6 + [10]
+    times = [datetime(2026, 1, 1) + timedelta(seconds=150 * w) for w, n in enumerate(counts) for _ in range(n)]
+    line = '{"ctime":"1","uri_args":{"do":"%s"}}'
+    rows = [(i, "t", 0, i, "k", line % "A", t, 1) for i, t in enumerate(times)]
+    # Copies of the last message, one without a time, an unreadable line, and a type that appears late.
+    rows += [rows[-1]] * 5 + [(-1, "t", 1, 0, "k", line % "A", None, 1), (-2, "t", 1, 1, "k", None, times[0], 1)]
+    rows += [(-3, "t", 1, 2, None, line % "B", times[-1] + timedelta(seconds=300), 1)]
+    spark.createDataFrame(rows, AD_LOGS_SCHEMA).write.parquet(f"{tmp_dir}/ad_logs.parquet")
+    found = traffic.volume_anomalies(spark, tmp_dir)
+    assert not any("sluice-messages-" in f for f in found.inputFiles())
+    assert [(r.label, r["count"], r.mean, round(r.sd, 9), round(r.z, 9)) for r in found.collect()] == [("A", 10, 1.5, 0.5, 17.0)]
